@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_distinct_where(
-    rows: DataFrame, keys: Sequence[str], value: str, conditions: Mapping[str, Column]
-) -> DataFrame:
-    """Per group and named condition, the distinct non-null values of the rows that meet it.
+def count_distinct_where(rows: DataFrame, keys: Sequence[str], value: str, conditions: Mapping[str, str]) -> DataFrame:
+    """Per group and named SQL condition, the distinct non-null values of the rows that meet it.
 
     One ``count_distinct`` per condition would copy every row once per condition. Here each value
     gets one flag per condition in a first aggregation, which also spreads a heavy group by value,
     and a second one counts the flags.
     """
-    flags = rows.groupBy(*keys, value).agg(*(F.bool_or(met).alias(name) for name, met in conditions.items()))
+    flags = (F.expr(f"bool_or({met}) AS {name}") for name, met in conditions.items())
     counts = (F.expr(f"count_if({name} AND {value} IS NOT NULL) AS {name}") for name in conditions)
-    return flags.groupBy(*keys).agg(*counts)
+    return rows.groupBy(*keys, value).agg(*flags).groupBy(*keys).agg(*counts)
 
 
 def compare_rows(left: DataFrame, right: DataFrame, by: str) -> DataFrame:

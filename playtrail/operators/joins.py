@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.sizes import fits_broadcast
+
 # A key with fewer rows than this is not worth splitting, whatever share of the table it holds.
 MIN_ROWS_PER_SPLIT = 50_000
 
@@ -15,7 +18,7 @@ MIN_ROWS_PER_SPLIT = 50_000
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Inner or left join on equally named columns; with ``nulls_match``, null equals null."""
+    """Inner, left, semi or anti join on equally named columns; with ``nulls_match``, null equals null."""
     if not nulls_match:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
@@ -32,6 +35,59 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return join_on(rows, stored.select(*keys), keys, "left_anti", nulls_match=True)
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``; null equals null."""
+    return join_on(rows, wanted.select(*keys), keys, "left_semi", nulls_match=True)
+
+
+class SkewedFacts:
+    """The left side of one or more joins, in which a single key may hold a large share of the rows.
+
+    While either side is within Spark's broadcast threshold, the join is left as it is. Otherwise one
+    narrow pass counts the keys, the rows of heavy keys get a salt, and only their lookup rows are
+    repeated for each salt. Adaptive execution cannot be relied on for this, since it does not split
+    a join whose partitioning is shared with an aggregation.
+
+    If ``rows`` is costly to compute, ``measured_on`` gives a cheaper frame with the same heavy keys.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], measured_on: DataFrame | None = None):
+        self.rows = rows
+        self.keys = list(keys)
+        self.measured_on = rows if measured_on is None else measured_on
+
+    def join(self, lookup: DataFrame, how: str = "inner", *, nulls_match: bool = False) -> DataFrame:
+        """The same rows as :func:`join_on` gives."""
+        if self._is_small or fits_broadcast(lookup) or self._splits is None:
+            return join_on(self.rows, lookup, self.keys, how, nulls_match=nulls_match)
+        # The input partition spreads even identical rows, and unlike rand() it is the same on a retry.
+        salted = self.rows.withColumn("_salt", F.spark_partition_id() % self._splits)
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._splits - 1)))
+        return join_on(salted, repeated, [*self.keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.rows)
+
+    @cached_property
+    def _splits(self) -> Column | None:
+        """Into how many parts each row's key is to be split, or None if no key is heavy.
+
+        Keys are counted by hash bucket, which keeps the count's shuffle small. A bucket is heavy if it
+        exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
+        """
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(16 * partitions))
+        sizes = self.measured_on.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+        fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(MIN_ROWS_PER_SPLIT))).scalar()
+        heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
+        if not heavy:
+            return None
+        # Parts of a quarter share stay small even where several of them land in one partition.
+        parts = ", ".join(f"{row.bucket}L, {math.ceil(4 * row.shares)}" for row in heavy)
+        return F.coalesce(F.try_element_at(F.expr(f"map({parts})"), bucket), F.lit(1))
+
+
 def spread_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -41,45 +97,5 @@ def spread_join(
     nulls_match: bool = False,
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join in which one key may hold a large share of ``facts``.
-
-    A lookup within Spark's broadcast threshold is joined as it is: the facts are then not shuffled.
-    Otherwise one narrow pass counts the keys, the facts of heavy keys get a salt, and only their
-    lookup rows are repeated for each salt. Adaptive execution cannot be relied on for this, since it
-    does not split a join that has an aggregation directly below it.
-
-    If ``facts`` is costly to compute, ``measured_on`` gives a cheaper frame with the same heavy keys.
-    """
-    if fits_broadcast(lookup):
-        return join_on(facts, lookup, keys, how, nulls_match=nulls_match)
-    splits = _splits(facts if measured_on is None else measured_on, keys)
-    if splits is None:
-        return join_on(facts, lookup, keys, how, nulls_match=nulls_match)
-    # The input partition spreads even identical rows, and unlike rand() it is the same on a retry.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % splits)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it broadcast ``rows`` of its own accord."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def _splits(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts each row's key is to be split, or None if no key is heavy.
-
-    Keys are counted by hash bucket, which keeps the count's shuffle tiny. A bucket is heavy if it
-    exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(64 * partitions))
-    sizes = facts.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
-    fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(MIN_ROWS_PER_SPLIT))).scalar()
-    heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
-    if not heavy:
-        return None
-    # Parts of a quarter share stay small even where several of them land in one partition.
-    parts = ", ".join(f"{row.bucket}L, {math.ceil(4 * row.shares)}" for row in heavy)
-    return F.coalesce(F.try_element_at(F.expr(f"map({parts})"), bucket), F.lit(1))
+    """A single join of :class:`SkewedFacts`."""
+    return SkewedFacts(facts, keys, measured_on).join(lookup, how, nulls_match=nulls_match)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.functions.text import experiment_name, string_param, surrogate_key
 from playtrail.sources.schemas import LABELS, RAW_TABLES, SOCIAL_FEED, ddl, parse_schema, require_schema
-from playtrail.sources.scope import WHOLE_HISTORY, Scope
+from playtrail.sources.scope import WHOLE_HISTORY, Scope, from_day
 from playtrail.storage.locations import Location
 
 # The first days with usable data: of the play feeds, of the third play feed and of the social feed.
@@ -58,16 +58,23 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 class RawTables:
-    """The raw tables under ``data_dir``, each a Parquet file or folder named ``<table>.parquet``."""
+    """The raw tables under ``data_dir``, each a Parquet file or folder named ``<table>.parquet``.
+
+    A table's files are listed once, so all steps of a run see the same deliveries.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, play_sources: Sequence[PlaySource] = PLAY_SOURCES):
         self.spark = spark
         self.folder = Location(spark, data_dir)
         self.play_sources = tuple(play_sources)
+        self._tables: dict[str, DataFrame] = {}
+        self._play_events: dict[date | None, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """Every row of a raw table, read with its declared schema."""
-        return self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(self._location(name).path)
+        if name not in self._tables:
+            self._tables[name] = self._read(self._location(name), ddl(RAW_TABLES[name]))
+        return self._tables[name]
 
     def check_schema(self, name: str) -> None:
         """Raise ``SchemaMismatch`` unless the table's files hold the declared columns and types."""
@@ -76,21 +83,20 @@ class RawTables:
 
     def play_events(self, scope: Scope = WHOLE_HISTORY) -> DataFrame:
         """All play sources as one table, with a key per session and channel and experiment fields."""
-        return self.play_deliveries(scope).select(
-            "feed",
-            surrogate_key("play_session_id", "channel").alias("id"),
-            *COMMON_COLUMNS,
-            experiment_name("event").alias("ab_test"),
-            string_param("_params", "event").alias("ab_group"),
-        )
-
-    def play_deliveries(self, scope: Scope = WHOLE_HISTORY) -> DataFrame:
-        """All play sources under the common column names, still with their raw ``_params``."""
-        return union_all([self._harmonised(source, scope) for source in self.play_sources])
+        if scope.since not in self._play_events:
+            deliveries = union_all([self._harmonised(source, scope) for source in self.play_sources])
+            self._play_events[scope.since] = deliveries.withColumns(
+                {
+                    "id": surrogate_key("play_session_id", "channel"),
+                    "ab_test": experiment_name("event"),
+                    "ab_group": string_param("_params", "event"),
+                }
+            )
+        return self._play_events[scope.since].where(scope.admits("date"))
 
     def social_events(self, scope: Scope = WHOLE_HISTORY) -> DataFrame:
         """The social feed from its floor on."""
-        return self.table(SOCIAL_FEED).where(scope.admits("date", SOCIAL_FLOOR))
+        return self.table(SOCIAL_FEED).where(from_day("date", scope.first_day(SOCIAL_FLOOR)) & scope.admits("date"))
 
     def labels(self) -> DataFrame:
         """The acquisition labels, which are always read whole."""
@@ -101,11 +107,14 @@ class RawTables:
             f"CAST({source.columns.get(name, name)} AS {kind}) AS {name}" for name, kind in COMMON_COLUMNS.items()
         ]
         rows = self.table(source.table).selectExpr(f"{source.feed} AS feed", *columns, "_params")
-        return rows.where(scope.admits("date", source.floor))
+        return rows.where(from_day("date", scope.first_day(source.floor)))
 
     def _location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
+    def _read(self, location: Location, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(location.path)
+
 
 class RawStreams(RawTables):
     """The same tables as streams: every file that lands in a table's folder is a new delivery.
@@ -118,12 +127,11 @@ class RawStreams(RawTables):
         super().__init__(spark, data_dir)
         self.max_bytes_per_trigger = max_bytes_per_trigger
 
-    def table(self, name: str) -> DataFrame:
-        location = self._location(name)
+    def _read(self, location: Location, schema: str) -> DataFrame:
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r".$", r"[\g<0>]", location.path) if location.is_file() else location.path
         return (
-            self.spark.readStream.schema(ddl(RAW_TABLES[name]))
+            self.spark.readStream.schema(schema)
             .option("maxBytesPerTrigger", self.max_bytes_per_trigger)
             .option("maxFileAge", "36500d")
             .parquet(path)

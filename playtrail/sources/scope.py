@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Scope:
-    """Limits on a day column. The default admits a source's whole history, from its own floor.
+    """Limits on the feeds' day of arrival. The default admits each feed's history from its own floor.
 
     ``since`` takes the place of that floor, ``until`` hides later days, and ``days`` admits only
     the listed ones. All of them become literals, so Spark prunes partitions and row groups.
@@ -22,18 +22,24 @@ class Scope:
     until: date | None = None
     days: tuple[date, ...] | None = None
 
-    def admits(self, column: str, floor: date) -> Column:
-        """The filter on ``column`` for a source whose history starts at ``floor``."""
-        conditions = [f"{column} >= DATE '{self.since or floor}'"]
-        if self.until is not None:
-            conditions.append(f"{column} <= DATE '{self.until}'")
-        admitted = F.expr(" AND ".join(conditions))
+    def first_day(self, floor: date) -> date:
+        """The first day to read of a source whose history starts at ``floor``."""
+        return self.since or floor
+
+    def admits(self, column: str) -> Column:
+        """The filter on ``column`` for ``until`` and ``days``."""
+        admitted = F.expr("true" if self.until is None else f"{column} <= DATE '{self.until}'")
         return admitted if self.days is None else admitted & on_days(column, self.days)
 
 
 WHOLE_HISTORY = Scope()
 
 
+def from_day(column: str, first: date) -> Column:
+    """True where the date ``column`` is ``first`` or later."""
+    return F.expr(f"{column} >= DATE '{first}'")
+
+
 def on_days(column: str, days: Iterable[date | str | None]) -> Column:
     """True where the date ``column`` is one of ``days``; ``None`` stands for the null day."""
     days = list(days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
-    def glob(self, pattern: str) -> list[Location]:
+    def glob(self, pattern: str, at_most: int | None = None) -> list[Location]:
         """The files and folders below this one that match a Hadoop glob pattern."""
         matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        return [Location(self.spark, status.getPath().toString()) for status in matches]
+        return [Location(self.spark, status.getPath().toString()) for status in islice(matches, at_most)]
 
     def write_text(self, text: str = "") -> None:
         """Create or replace a small file, along with any missing parent folders."""

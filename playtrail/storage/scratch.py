@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.storage.locations import Location, OwnFolder
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to its own."""
@@ -21,15 +26,34 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new shared folder that lasts until the application ends, or the enclosing :func:`scratch_scope`."""
+    scope = _scope.get()
+    if scope is not None:
+        return OwnFolder(scope, "scratch")
+    folder = OwnFolder(shared_folder(spark), "playtrail")
+    folder.remove_at_exit()
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch folders when it ends, so that a long-lived job does not pile them up."""
+    folder = OwnFolder(shared_folder(spark), "playtrail")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, it
-    computes the rows once, and later steps can prune columns and know the true size. The files are
-    removed when the application ends.
+    computes the rows once, and later steps can prune columns and know the true size.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), "playtrail-scratch")
-    folder.remove_at_exit()
+    folder = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

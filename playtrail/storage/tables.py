@@ -11,10 +11,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import join_on
+from playtrail.operators.counts import compare_rows
+from playtrail.operators.joins import unseen
+from playtrail.operators.sizes import input_bytes
 from playtrail.sources.schemas import Schema, ddl, require_schema
 from playtrail.sources.scope import on_days
 from playtrail.storage.locations import Location, OwnFolder
@@ -25,6 +27,9 @@ Day = date | str | None
 FULL_BUILD = "full"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows computed from less input than this cannot make a day too large for one task.
+_SMALL_INPUT_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -45,9 +50,10 @@ class TableSpec:
         return (AppendableTable if self.appendable else DayTable)(warehouse / self.name, self)
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[Day]:
+def distinct_days(rows: DataFrame, day: Column | str) -> list[Day]:
     """The days that occur in a date column, as text: wrong clocks give years that Python lacks."""
-    return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+    days = rows.select(day).toDF("day").distinct()
+    return [row.day for row in days.selectExpr("CAST(day AS string) AS day").collect()]
 
 
 class DayTable:
@@ -57,97 +63,109 @@ class DayTable:
         self.location = location
         self.spec = spec
         self.spark = location.spark
+        self._listed: DataFrame | None = None
 
     def is_built(self) -> bool:
         """Whether any run has finished on this table; files of an interrupted build don't count."""
-        return bool(self.location.glob("_finished/*"))
+        return bool(self.location.glob("_finished/*", at_most=1))
 
     def has_finished(self, run: str) -> bool:
         return (self.location / "_finished" / run).exists()
 
-    def mark_finished(self, run: str) -> None:
-        (self.location / "_finished" / run).write_text()
-
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The stored rows, or those of ``days``, for which no other day's files are even listed."""
-        return self._scan(self._folders(days)).select(*self.spec.schema)
+        return self._scan(days).selectExpr(*self.spec.schema)
 
     def overwrite(self, rows: DataFrame, run: str = FULL_BUILD) -> None:
         """Make ``rows`` the whole table. Earlier rows and the record of earlier runs go."""
-        self._writer(rows, run).option("partitionOverwriteMode", "static").parquet(self.location.path)
-        self.mark_finished(run)
+        self._write(rows, FULL_BUILD, "static")
+        self._finish(run)
 
-    def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str = FULL_BUILD) -> None:
+    def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str) -> None:
         """Make each of ``days`` hold exactly its share of ``rows``, which may be nothing."""
-        self._replace(rows.where(on_days(self.spec.day, days)), run, self._leaves(days))
+        self._replace(rows.where(on_days(self.spec.day, days)), FULL_BUILD, self._leaves(days))
+        self._finish(run)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace all stored rows that match a row of ``keys`` by ``rows``; null keys match too.
+    def upsert(self, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], run: str) -> None:
+        """Take the stored rows ``outdated`` out of the table, identified by ``keys``, and put ``rows`` in.
 
-        Only days that lose or gain a row are rewritten. Their new content is staged first, so that a
-        failure while the partitions are swapped loses nothing: :meth:`recover` completes the swap.
-        Both frames are read twice, so cache them if they are costly.
+        Only days whose content changes are rewritten. It is staged first, so that a failure while the
+        partitions are swapped loses nothing: :meth:`recover` completes the swap. Both frames are read
+        twice, so materialize them if they are costly.
         """
-        self.recover()
         day = self.spec.day
-        outdated = join_on(self.read(), keys, keys.columns, "left_semi", nulls_match=True)
-        days = distinct_days(outdated.select(day).union(rows.select(day)), day)
+        days = distinct_days(compare_rows(outdated, rows, day).where("only_left + only_right > 0"), day)
         if not days:
+            self._finish(run)
             return
-        kept = join_on(self.read(days), keys, keys.columns, "left_anti", nulls_match=True)
         staging = OwnFolder(self.location / "_staged", "upsert")
-        kept.unionByName(rows).write.parquet((staging / "rows").path)
-        (staging / "days.json").write_text(json.dumps(days))
+        content = unseen(self.read(days), outdated, keys).unionByName(rows.where(on_days(day, days)))
+        content.write.parquet((staging / "rows").path)
+        (staging / "target.json").write_text(json.dumps({"days": days, "run": run}))
         (staging / "ready").write_text()
         self._publish(staging)
         staging.remove()
 
     def recover(self) -> None:
-        """Complete an upsert that stopped after its rows were staged."""
+        """Complete an upsert that stopped after its rows were staged. Call it before the next one reads."""
         for ready in self.location.glob("_staged/*/ready"):
-            if not (ready.parent / "published").exists():
-                self._publish(ready.parent)
+            self._publish(ready.parent)
 
     def _publish(self, staging: Location) -> None:
-        rows = self.spark.read.schema(ddl(self.spec.schema)).parquet((staging / "rows").path)
-        self.replace_days(rows, json.loads((staging / "days.json").read_text()))
-        (staging / "published").write_text()
+        target = json.loads((staging / "target.json").read_text())
+        if not self.has_finished(target["run"]):
+            rows = self.spark.read.schema(ddl(self.spec.schema)).parquet((staging / "rows").path)
+            self.replace_days(rows, target["days"], target["run"])
 
-    def _replace(self, rows: DataFrame, run: str, leaves: Iterable[Location]) -> None:
+    def _finish(self, run: str) -> None:
+        (self.location / "_finished" / run).write_text()
+
+    def _replace(self, rows: DataFrame, load: str, leaves: Iterable[Location]) -> None:
         """Overwrite the partitions that ``rows`` fall in, and empty the rest of ``leaves``."""
-        old_files = [file for leaf in leaves for file in leaf.glob("*.parquet")[:1]]
-        self._writer(rows, run).option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        old_files = [file for leaf in leaves for file in leaf.glob("*.parquet", at_most=1)]
+        self._write(rows, load, "dynamic")
         # Dynamic overwrite skips partitions that get no rows; they still hold their old files.
         for file in old_files:
             if file.exists():
                 nothing = self._no_rows().write.mode("overwrite").partitionBy(self.spec.day)
                 nothing.option("partitionOverwriteMode", "static").parquet(file.parent.path)
 
-    def _writer(self, rows: DataFrame, run: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, load: str, overwrite_mode: str) -> None:
         require_schema(rows, self.spec.schema, self.spec.name)
+        self._listed = None
+        rows = rows.selectExpr(*self.spec.schema)
+        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+            # Opening files is then the main cost, so the days are dealt out to all cores.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.day)
+        else:
+            # Rebalancing gives a small day one file and spreads a large day over many tasks.
+            rows = rows.hint("rebalance", self.spec.day)
         partitions = self._partition_schema()
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows = self._stamped(rows.select(*self.spec.schema).hint("rebalance", self.spec.day), run)
-        ordered = rows.sortWithinPartitions(*partitions, *self.spec.cluster_by)
-        return ordered.write.mode("overwrite").partitionBy(*partitions)
+        ordered = self._stamped(rows, load).sortWithinPartitions(*partitions, *self.spec.cluster_by)
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*partitions).parquet(self.location.path)
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date"}
 
-    def _stamped(self, rows: DataFrame, run: str) -> DataFrame:
+    def _stamped(self, rows: DataFrame, load: str) -> DataFrame:
         return rows
 
     def _leaves(self, days: Iterable[Day]) -> list[Location]:
         return self._folders(days)
 
-    def _folders(self, days: Iterable[Day] | None) -> list[Location]:
-        if days is None:
-            folders = [self.location]
-        else:
-            folders = [self.location / f"{self.spec.day}={day or _NULL_PARTITION}" for day in days]
+    def _folders(self, days: Iterable[Day]) -> list[Location]:
+        folders = [self.location / f"{self.spec.day}={day or _NULL_PARTITION}" for day in days]
         return [folder for folder in folders if folder.exists()]
 
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+    def _scan(self, days: Iterable[Day] | None) -> DataFrame:
+        if days is not None:
+            return self._scan_folders(self._folders(days))
+        if self._listed is None:
+            self._listed = self._scan_folders([self.location] if self.location.exists() else [])
+        return self._listed
+
+    def _scan_folders(self, folders: Sequence[Location]) -> DataFrame:
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(ddl({**self.spec.schema, **self._partition_schema()}))
@@ -155,41 +173,31 @@ class DayTable:
 
     def _no_rows(self) -> DataFrame:
         columns = {**self.spec.schema, **self._partition_schema()}
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
 class AppendableTable(DayTable):
     """A table laid out as ``<day>=.../load=<run>/``, so that adding rows is safe to repeat.
 
-    A run writes only folders that carry its own name. Started again after a failure, it overwrites
+    A run adds only folders that carry its own name. Started again after a failure, it overwrites
     what it left the first time instead of adding to it, and it never rewrites another run's files.
     """
 
-    def append(self, rows: DataFrame, run: str) -> None:
-        """Make ``rows`` all that ``run`` has added to the table."""
-        self._replace(rows, run, self._loaded_by(run))
-
-    def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str = FULL_BUILD) -> None:
-        """Make each of ``days`` hold exactly its share of ``rows``; rows of other days are added."""
-        self._replace(rows, run, [*self._leaves(days), *self._loaded_by(run)])
+    def append(self, rows: DataFrame, run: str, emptying: Sequence[Day] = ()) -> None:
+        """Make ``rows`` all that ``run`` has added; the days in ``emptying`` lose what they held before."""
+        earlier_attempt = self.location.glob(f"{self.spec.day}=*/load={run}")
+        self._replace(rows, run, [*self._leaves(emptying), *earlier_attempt])
+        self._finish(run)
 
     def read_before(self, run: str, days: Iterable[Day] | None = None) -> DataFrame:
-        """The stored rows without those that an earlier attempt of ``run`` left."""
-        return self._scan(self._folders(days)).where(F.col("load") != run).select(*self.spec.schema)
-
-    def read_load(self, run: str) -> DataFrame:
-        """The rows that ``run`` added."""
-        return self._scan(self._loaded_by(run)).select(*self.spec.schema)
-
-    def _loaded_by(self, run: str) -> list[Location]:
-        return self.location.glob(f"{self.spec.day}=*/load={run}")
+        """The stored rows without those that ``run`` has added, be it in an attempt that failed."""
+        return self._scan(days).where(F.col("load") != run).selectExpr(*self.spec.schema)
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date", "load": "string"}
 
-    def _stamped(self, rows: DataFrame, run: str) -> DataFrame:
-        return rows.withColumn("load", F.lit(run))
+    def _stamped(self, rows: DataFrame, load: str) -> DataFrame:
+        return rows.withColumn("load", F.lit(load))
 
     def _leaves(self, days: Iterable[Day]) -> list[Location]:
         return [load for folder in self._folders(days) for load in folder.glob("load=*")]
