@@ -69,6 +69,12 @@ def with_active_dates(players: DataFrame, events: DataFrame) -> DataFrame:
     return players.join(calendars, list(PLAYER), "left")
 
 
+def with_social_start(players: DataFrame, instances: DataFrame) -> DataFrame:
+    """Add ``is_social``: whether the player took part in a social session on the day they were acquired."""
+    social_days = active_days(instances).selectExpr(*PLAYER, "date AS acquisition_date", "true AS is_social")
+    return players.join(social_days, [*PLAYER, "acquisition_date"], "left").fillna({"is_social": False})
+
+
 def is_retained(age: Column | int) -> Column:
     """On rows of :func:`with_active_dates`: was the player active exactly ``age`` days after acquisition?"""
     return F.coalesce(F.array_contains("active_dates", F.date_add("acquisition_date", age)), F.lit(False))

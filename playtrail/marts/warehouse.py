@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Warehouse:
         self.location = scratch_folder(spark) if warehouse_dir is None else Location(spark, warehouse_dir)
         self.scope = scope
         self._tables: dict[str, DayTable] = {}
-        self._derived_instances: dict[Scope, DataFrame] = {}
+        self._derived: dict[tuple[str, Scope], DataFrame] = {}
 
     def as_of(self, day: date) -> Warehouse:
         """The same warehouse without the feed rows that arrived after ``day``."""
@@ -84,11 +85,15 @@ class Warehouse:
 
     def acquisitions(self) -> DataFrame:
         """The day on which each player was acquired on the social platform."""
-        return platform_acquisitions(self._stored_or(SESSION_PROPERTIES, lambda: sessions(self.play_events())))
+        table = self.table(SESSION_PROPERTIES)
+        if table.is_built():
+            return platform_acquisitions(table.read())
+        return self._derived_once("acquisitions", lambda: platform_acquisitions(sessions(self.play_events())))
 
     def all_instances(self, days: Sequence[date] | None = None) -> DataFrame:
         """The social instances, also those without a plausible date."""
-        return self._stored_or(SOCIAL_INSTANCES, self._derive_instances, days)
+        derive = partial(self._derived_once, "instances", lambda: social_instances(self.social_events()))
+        return self._stored_or(SOCIAL_INSTANCES, derive, days)
 
     def instances(self, days: Sequence[date] | None = None) -> DataFrame:
         return with_plausible_date(self.all_instances(days), self.scope)
@@ -118,8 +123,8 @@ class Warehouse:
             return table.read(days)
         return derive() if days is None else derive().where(on_days(spec.day, days))
 
-    def _derive_instances(self) -> DataFrame:
-        # Nearly every use reads the instances twice, for the visitors and for the creators.
-        if self.scope not in self._derived_instances:
-            self._derived_instances[self.scope] = materialize(social_instances(self.social_events()))
-        return self._derived_instances[self.scope]
+    def _derived_once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Keep a small result of a long scan, since a job often reads it for both visitors and creators."""
+        if (name, self.scope) not in self._derived:
+            self._derived[name, self.scope] = materialize(derive())
+        return self._derived[name, self.scope]
