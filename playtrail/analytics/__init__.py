@@ -1 +1 @@
-"""Exact reports on sessions, players, experiments, social sessions and campaigns."""
+"""Reports on sessions, players, experiments, social sessions and campaigns; exact, except in ``estimates``."""

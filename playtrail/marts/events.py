@@ -16,15 +16,15 @@ PLAY_EVENTS = TableSpec(
     day="date",
 )
 
-ENRICHED_EVENTS = TableSpec(
-    "events_enriched",
-    parse_schema(
-        """feed int, date date, time timestamp, play_session_id string, channel string, game string,
-        user_id string, event string, acquisition_date date, first_user_id string, first_country_code string,
-        first_entry_point string, session_ab_test string, session_ab_group string, micros_in_session bigint"""
-    ),
-    day="date",
+EVENT_COLUMNS = parse_schema(
+    """feed int, date date, time timestamp, play_session_id string, channel string, game string, user_id string,
+    event string"""
+)
+_SESSION_COLUMNS = parse_schema(
+    """acquisition_date date, first_user_id string, first_country_code string, first_entry_point string,
+    session_ab_test string, session_ab_group string, micros_in_session bigint"""
 )
+ENRICHED_EVENTS = TableSpec("events_enriched", {**EVENT_COLUMNS, **_SESSION_COLUMNS}, day="date")
 
 
 def enrich(events: DataFrame, properties: DataFrame) -> DataFrame:

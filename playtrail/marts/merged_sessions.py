@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playtrail.marts.properties import SESSION_PROPERTIES, across_channels, properties_of
+from playtrail.marts.properties import SESSION_PROPERTIES, across_channels, channel_summaries, properties_of
+from playtrail.operators.joins import matching
 from playtrail.sources.schemas import parse_schema
+from playtrail.storage.scratch import materialize
 
 MERGE_STATE = parse_schema(
     """user_seen_at timestamp, entry_point_seen_at timestamp, greatest_url string, greatest_test string,
@@ -32,12 +34,19 @@ def mergeable_properties(summaries: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The rows that the events behind both ``stored`` and ``summaries`` would give together.
+def revise_sessions(stored: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows of the sessions that ``events`` touch, and the rows that take their place.
 
     Merging the same events a second time changes nothing.
     """
-    reopened = stored.selectExpr(
+    summaries = materialize(channel_summaries(events))
+    outdated = materialize(matching(stored, summaries, ["play_session_id"]))
+    return outdated, materialize(mergeable_properties(summaries.unionByName(_reopened(outdated))).distinct())
+
+
+def _reopened(stored: DataFrame) -> DataFrame:
+    """Stored rows as the summaries that they were spelled out from."""
+    return stored.selectExpr(
         "id",
         "play_session_id",
         """struct(
@@ -57,4 +66,3 @@ def merge_sessions(stored: DataFrame, summaries: DataFrame) -> DataFrame:
         "greatest_test",
         "greatest_group",
     )
-    return mergeable_properties(summaries.unionByName(reopened)).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrail.marts.creators import SESSION_CREATORS, session_creators
 from playtrail.marts.instances import SOCIAL_SESSION, social_instances, with_plausible_date
-from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, merge_sessions, mergeable_properties
+from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, mergeable_properties, revise_sessions
 from playtrail.marts.players import PLAYER, USER_PROPERTIES, player_sessions, user_properties
 from playtrail.marts.properties import channel_summaries, once_per_session, platform_acquisitions
 from playtrail.marts.warehouse import Warehouse
@@ -77,9 +77,8 @@ def _all_sessions(house: Warehouse) -> DataFrame:
 def _merge_sessions(house: Warehouse, run: Run) -> None:
     table = house.table(MERGED_SESSIONS)
     with scratch_scope(house.spark):
-        summaries = materialize(channel_summaries(house.play_events(run.days)))
-        outdated = materialize(matching(table.read(), summaries, ["play_session_id"]))
-        revised = materialize(merge_sessions(outdated, summaries).withColumn("refreshed_on", F.lit(run.last_day)))
+        outdated, revised = revise_sessions(table.read(), house.play_events(run.days))
+        revised = revised.withColumn("refreshed_on", F.lit(run.last_day))
         owners = player_sessions(outdated.unionByName(revised)).select(*PLAYER).distinct()
         house.table(TOUCHED_PLAYERS).append(owners.withColumn("run_day", F.lit(run.last_day)), run.name)
         table.upsert(outdated, revised, ["play_session_id"], run.name)

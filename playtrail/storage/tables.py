@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.counts import compare_rows
-from playtrail.operators.joins import unseen
+from playtrail.operators.joins import matching, unseen
 from playtrail.operators.sizes import input_bytes
 from playtrail.sources.schemas import Schema, ddl, require_schema
 from playtrail.sources.scope import on_days
 from playtrail.storage.locations import Location, OwnFolder
+from playtrail.storage.scratch import materialize
 
 Day = date | str | None
 """A partition day: a date, its ISO text, or ``None`` for the rows whose day is null."""
@@ -67,10 +68,10 @@ class DayTable:
 
     def is_built(self) -> bool:
         """Whether any run has finished on this table; files of an interrupted build don't count."""
-        return bool(self.location.glob("_finished/*", at_most=1))
+        return (self.location / "_built").exists()
 
     def has_finished(self, run: str) -> bool:
-        return (self.location / "_finished" / run).exists()
+        return self.is_built() and (self.location / "_finished" / run).exists()
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The stored rows, or those of ``days``, for which no other day's files are even listed."""
@@ -93,6 +94,9 @@ class DayTable:
         partitions are swapped loses nothing: :meth:`recover` completes the swap. Both frames are read
         twice, so materialize them if they are costly.
         """
+        if not self.is_built():
+            self.overwrite(rows, run)
+            return
         day = self.spec.day
         days = distinct_days(compare_rows(outdated, rows, day).where("only_left + only_right > 0"), day)
         if not days:
@@ -119,6 +123,8 @@ class DayTable:
 
     def _finish(self, run: str) -> None:
         (self.location / "_finished" / run).write_text()
+        if not self.is_built():
+            (self.location / "_built").write_text()
 
     def _replace(self, rows: DataFrame, load: str, leaves: Iterable[Location]) -> None:
         """Overwrite the partitions that ``rows`` fall in, and empty the rest of ``leaves``."""
@@ -159,10 +165,12 @@ class DayTable:
         return [folder for folder in folders if folder.exists()]
 
     def _scan(self, days: Iterable[Day] | None) -> DataFrame:
+        if not self.is_built():
+            return self._no_rows()
         if days is not None:
             return self._scan_folders(self._folders(days))
         if self._listed is None:
-            self._listed = self._scan_folders([self.location] if self.location.exists() else [])
+            self._listed = self._scan_folders([self.location])
         return self._listed
 
     def _scan_folders(self, folders: Sequence[Location]) -> DataFrame:
@@ -185,14 +193,30 @@ class AppendableTable(DayTable):
 
     def append(self, rows: DataFrame, run: str, emptying: Sequence[Day] = ()) -> None:
         """Make ``rows`` all that ``run`` has added; the days in ``emptying`` lose what they held before."""
-        earlier_attempt = self.location.glob(f"{self.spec.day}=*/load={run}")
-        self._replace(rows, run, [*self._leaves(emptying), *earlier_attempt])
+        self._replace(rows, run, [*self._leaves(emptying), *self._added_by(run)])
         self._finish(run)
 
+    def append_unseen(self, rows: DataFrame, run: str) -> None:
+        """Add the distinct ``rows`` that are not stored yet, looking only at the days that they fall on."""
+        rows = rows.distinct()
+        if self.is_built():
+            rows = materialize(rows)
+            stored = self.read_before(run, distinct_days(rows, self.spec.day))
+            # Few rows are broadcast for the semi-join, and the stored days then need no shuffle.
+            rows = unseen(rows, matching(stored, rows, rows.columns), rows.columns)
+        self.append(rows, run)
+
+    def read_added(self, run: str) -> DataFrame:
+        """The rows that ``run`` has added."""
+        return self._scan_folders(self._added_by(run)).selectExpr(*self.spec.schema)
+
     def read_before(self, run: str, days: Iterable[Day] | None = None) -> DataFrame:
         """The stored rows without those that ``run`` has added, be it in an attempt that failed."""
         return self._scan(days).where(F.col("load") != run).selectExpr(*self.spec.schema)
 
+    def _added_by(self, run: str) -> list[Location]:
+        return self.location.glob(f"{self.spec.day}=*/load={run}")
+
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date", "load": "string"}
 
