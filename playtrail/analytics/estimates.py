@@ -29,6 +29,9 @@ QUANTILE_SKETCH_SIZE = 4096
 HOT_SHARE = 0.0015
 TRACKED_KEYS = 10_000
 
+# Where every task has a sketch for the same group, those of this many tasks are merged first.
+SKETCHES_PER_MERGE = 512
+
 
 def approx_active_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate daily, weekly and monthly users per game, and under a null game for all games together.
@@ -85,11 +88,18 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hot_keys(source: str, rows: DataFrame, *columns: str) -> DataFrame:
     # Twice as many places as there can be keys with the share, so the list cuts off none of them.
     places = int(2 / HOT_SHARE)
-    leaders = ", ".join(f"'{column}', approx_top_k({column}, {places}, {TRACKED_KEYS})" for column in columns)
+    sketches = (F.expr(f"approx_top_k_accumulate({column}, {TRACKED_KEYS}) AS {column}") for column in columns)
+    leaders = ", ".join(
+        f"'{column}', approx_top_k_estimate(approx_top_k_combine({column}, {TRACKED_KEYS}), {places})"
+        for column in columns
+    )
     return (
-        rows.selectExpr("count(*) AS source_rows", f"map({leaders}) AS leaders")
-        .selectExpr("source_rows", "explode(leaders) AS (key_name, keys)")
-        .selectExpr(f"'{source}' AS source", "key_name", "inline(keys) AS (key_value, row_estimate)", "source_rows")
+        rows.groupBy(_neighbouring_tasks())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(F.lit(source).alias("source"))
+        .agg(F.sum("rows").alias("source_rows"), F.expr(f"map({leaders}) AS leaders"))
+        .selectExpr("source", "source_rows", "explode(leaders) AS (key_name, keys)")
+        .selectExpr("source", "key_name", "inline(keys) AS (key_value, row_estimate)", "source_rows")
         .where(f"key_value IS NOT NULL AND row_estimate >= {HOT_SHARE} * source_rows")
     )
 
@@ -101,7 +111,10 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     players = of_players(RawTables(spark, data_dir).play_events())
     audience = F.theta_sketch_agg(_user_key(), DISTINCT_SKETCH_BITS)
-    audiences = materialize(players.groupBy("game").agg(audience.alias("audience")))
+    parts = players.groupBy("game", _neighbouring_tasks()).agg(audience.alias("part"))
+    audiences = materialize(
+        parts.groupBy("game").agg(F.theta_union_agg("part", DISTINCT_SKETCH_BITS).alias("audience"))
+    )
     pairs = (
         audiences.toDF("game_a", "audience_a")
         .withColumn("games", audiences.agg(F.collect_list("game")).scalar())
@@ -117,6 +130,10 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _neighbouring_tasks() -> Column:
+    return F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}")
+
+
 def _user_sketch() -> Column:
     return F.hll_sketch_agg(_user_key(), DISTINCT_SKETCH_BITS)
 

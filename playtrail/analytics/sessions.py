@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtrail.functions.dates import HOUR, MINUTE, micros_between, time_slot
+from playtrail.functions.dates import MINUTE, micros_between, time_slot
 from playtrail.marts.players import PLAYER, player_sessions
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.joins import spread_join
@@ -124,7 +124,7 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     pairs = (
-        with_next(entries, ["play_session_id"], "time", "event", time_slot("time", HOUR))
+        with_next(entries, ["play_session_id"], "time", "event", time_slot("time", 10 * MINUTE))
         .groupBy("event", "next_event")
         .agg(F.count("*").alias("transitions"), F.count_distinct("play_session_id").alias("sessions"))
     )

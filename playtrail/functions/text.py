@@ -24,17 +24,26 @@ def first_match(text: Column | str, pattern: Column) -> Column:
     return F.get(F.regexp_extract_all(text, pattern, 1), 0)
 
 
+def text_after(text: Column | str, marker: Column) -> Column:
+    """What follows the first ``marker`` in a text that contains it."""
+    return F.substr(text, F.position(marker, text) + F.length(marker))
+
+
 def experiment_name(event: Column | str) -> Column:
     """What follows the first ``ab_`` in an event name, up to the end of the line."""
-    return F.when(F.contains(event, F.lit("ab_")), first_match(event, F.lit(r"ab_([^\n]*)")))
+    marker = F.lit("ab_")
+    return F.when(F.contains(event, marker), F.substring_index(text_after(event, marker), "\n", 1))
 
 
 def string_param(params: Column | str, key: Column | str) -> Column:
     """VALUE from the first ``"key":"VALUE"`` in parameter text, or null.
 
     The text is searched, not parsed, because clients also send nested and truncated JSON. The key
-    differs from row to row, so a pattern is compiled only for the few rows that mention their key.
+    differs from row to row and compiling a pattern is slow, so that is done only for the rare text
+    in which the key's first mention has no complete value.
     """
     opening = F.concat(F.lit('"'), key, F.lit('":"'))
-    literal_opening = F.regexp_replace(opening, r"\p{Punct}", r"\\$0")
-    return F.when(F.contains(params, opening), first_match(params, F.concat(literal_opening, F.lit(r'([^"\n]*)"'))))
+    value = r'([^"\n]*)"'
+    at_first_mention = first_match(text_after(params, opening), F.lit(rf"\A{value}"))
+    anywhere = first_match(params, F.concat(F.regexp_replace(opening, r"\p{Punct}", r"\\$0"), F.lit(value)))
+    return F.when(F.contains(params, key) & F.contains(params, opening), F.coalesce(at_first_mention, anywhere))

@@ -30,5 +30,10 @@ def openers(instances: DataFrame) -> DataFrame:
 
 def session_creators(instances: DataFrame, acquisitions: DataFrame) -> DataFrame:
     """The openers among ``instances``, each with their ``id`` and the day they were acquired, if known."""
-    creators = spread_join(openers(instances), acquisitions, ["user_id", "game"], "left", measured_on=instances)
-    return with_creator_id(creators).selectExpr(*SESSION_CREATORS.schema)
+    return with_creator_details(openers(instances), acquisitions, measured_on=instances)
+
+
+def with_creator_details(creators: DataFrame, acquisitions: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
+    """Turn the instances that opened their sessions into rows of the creators table."""
+    dated = spread_join(creators, acquisitions, ["user_id", "game"], "left", measured_on=measured_on)
+    return with_creator_id(dated).selectExpr(*SESSION_CREATORS.schema)

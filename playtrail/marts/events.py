@@ -14,6 +14,7 @@ PLAY_EVENTS = TableSpec(
     "play_events",
     {"feed": "int", "id": "string", **COMMON_COLUMNS, "ab_test": "string", "ab_group": "string"},
     day="date",
+    in_day_order=True,
 )
 
 EVENT_COLUMNS = parse_schema(

@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playtrail.marts.properties import SESSION_PROPERTIES, across_channels, channel_summaries, properties_of
-from playtrail.operators.joins import matching
+from playtrail.marts.properties import (
+    PROPERTIES_KEY,
+    SESSION_PROPERTIES,
+    merge_summaries,
+    properties_of,
+    session_summaries,
+)
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.scratch import materialize
+from playtrail.storage.tables import DayTable
 
 MERGE_STATE = parse_schema(
     """user_seen_at timestamp, entry_point_seen_at timestamp, greatest_url string, greatest_test string,
@@ -20,12 +26,27 @@ MERGE_STATE = parse_schema(
 MERGEABLE_SCHEMA = {**SESSION_PROPERTIES.schema, **MERGE_STATE}
 
 
-def mergeable_properties(summaries: DataFrame) -> DataFrame:
-    """Rows of ``MERGEABLE_SCHEMA`` from summaries per session and channel."""
+def mergeable_properties(events: DataFrame) -> DataFrame:
+    """The session properties of ``events``, as rows of ``MERGEABLE_SCHEMA``."""
+    return _spelled_out(session_summaries(events))
+
+
+def revise_sessions(table: DayTable, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the sessions that ``events`` touch, and the rows that take their place.
+
+    Merging the same events a second time changes nothing.
+    """
+    if not table.is_built():
+        return table.read(), mergeable_properties(events)
+    summaries = materialize(session_summaries(events))
+    outdated = materialize(table.read_matching(summaries, ["play_session_id"]))
+    return outdated, _spelled_out(merge_summaries(summaries.unionByName(_reopened(outdated))))
+
+
+def _spelled_out(summaries: DataFrame) -> DataFrame:
     return properties_of(
-        across_channels(summaries),
-        "id",
-        "play_session_id",
+        summaries,
+        *PROPERTIES_KEY,
         "first_user.time AS user_seen_at",
         "first_entry.time AS entry_point_seen_at",
         "greatest_url",
@@ -34,16 +55,6 @@ def mergeable_properties(summaries: DataFrame) -> DataFrame:
     )
 
 
-def revise_sessions(stored: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``stored`` rows of the sessions that ``events`` touch, and the rows that take their place.
-
-    Merging the same events a second time changes nothing.
-    """
-    summaries = materialize(channel_summaries(events))
-    outdated = materialize(matching(stored, summaries, ["play_session_id"]))
-    return outdated, materialize(mergeable_properties(summaries.unionByName(_reopened(outdated))).distinct())
-
-
 def _reopened(stored: DataFrame) -> DataFrame:
     """Stored rows as the summaries that they were spelled out from."""
     return stored.selectExpr(

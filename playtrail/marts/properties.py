@@ -28,6 +28,7 @@ SESSION_PROPERTIES = TableSpec(
     day="acquisition_date",
     appendable=True,
 )
+PROPERTIES_KEY = ("id", "play_session_id")
 
 # The events that properties are taken from, besides those whose name starts like an enrolment's.
 PROPERTY_EVENTS = (
@@ -59,7 +60,6 @@ _SUMMARY = {
     "greatest_test": ("max", "ab_test"),
     "greatest_group": ("max", "ab_group"),
 }
-SUMMARY_COLUMNS = tuple(_SUMMARY)
 
 _PROPERTIES = (
     "first_event.date AS acquisition_date",
@@ -91,11 +91,11 @@ def describes_session() -> Column:
 
 def session_properties(events: DataFrame) -> DataFrame:
     """One row per play session and channel, each with the properties of the whole session."""
-    return properties_of(across_channels(channel_summaries(events)), "id", "play_session_id")
+    return properties_of(session_summaries(events), *PROPERTIES_KEY)
 
 
 def sessions(events: DataFrame) -> DataFrame:
-    """The same properties once per session, without ``id``; this takes a single shuffle."""
+    """The same properties once per session, without ``id``."""
     summaries = events.where(describes_session()).groupBy("play_session_id").agg(*_summarised())
     return properties_of(summaries, "play_session_id")
 
@@ -105,19 +105,24 @@ def once_per_session(properties: DataFrame) -> DataFrame:
     return top_ranked(properties, ["play_session_id"], ["acquisition_date", "id"]).drop("id", "rank")
 
 
+def session_summaries(events: DataFrame) -> DataFrame:
+    """Per ``id`` and ``play_session_id``, the summary of the whole session, in a single shuffle."""
+    channels = F.expr("collect_set(coalesce(channel, '')) AS channels")
+    summaries = events.where(describes_session()).groupBy("play_session_id").agg(channels, *_summarised())
+    return _keyed(summaries.withColumn("channel", F.explode("channels")))
+
+
 def channel_summaries(events: DataFrame) -> DataFrame:
     """Per ``id`` and ``play_session_id``, the summary of that channel's events alone."""
-    channel = F.coalesce("channel", F.lit("")).alias("channel_key")
-    summaries = events.where(describes_session()).groupBy("play_session_id", channel).agg(*_summarised())
-    key = surrogate_key("play_session_id", "channel_key").alias("id")
-    return summaries.select(key, "play_session_id", *SUMMARY_COLUMNS)
+    channel = F.expr("coalesce(channel, '') AS channel")
+    return _keyed(events.where(describes_session()).groupBy("play_session_id", channel).agg(*_summarised()))
 
 
-def across_channels(summaries: DataFrame) -> DataFrame:
-    """Give every row the merged summary of all rows of its session; other columns stay as they are."""
-    others = [name for name in summaries.columns if name not in _SUMMARY]
-    merged = [f"{pick}({name}) OVER (PARTITION BY play_session_id) AS {name}" for name, (pick, _) in _SUMMARY.items()]
-    return summaries.selectExpr(*others, *merged)
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Per ``id`` and ``play_session_id``, the merger of all summaries of that session."""
+    merged = (F.expr(f"{pick}({name}) AS {name}") for name, (pick, _) in _SUMMARY.items())
+    whole = summaries.groupBy("play_session_id").agg(F.collect_set("id").alias("ids"), *merged)
+    return whole.selectExpr("explode(ids) AS id", "play_session_id", *_SUMMARY)
 
 
 def properties_of(summaries: DataFrame, *keep: str) -> DataFrame:
@@ -139,3 +144,8 @@ def platform_acquisitions(properties: DataFrame) -> DataFrame:
 
 def _summarised() -> list[Column]:
     return [F.expr(f"{pick}({value}) AS {name}") for name, (pick, value) in _SUMMARY.items()]
+
+
+def _keyed(summaries: DataFrame) -> DataFrame:
+    keyed = summaries.withColumn("id", surrogate_key("play_session_id", "channel"))
+    return keyed.selectExpr(*PROPERTIES_KEY, *_SUMMARY)

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BITS_PER_MASK = 63
+
 
 def count_distinct_where(rows: DataFrame, keys: Sequence[str], value: str, conditions: Mapping[str, str]) -> DataFrame:
     """Per group and named SQL condition, the distinct non-null values of the rows that meet it.
 
-    One ``count_distinct`` per condition would copy every row once per condition. Here each value
-    gets one flag per condition in a first aggregation, which also spreads a heavy group by value,
-    and a second one counts the flags.
+    One ``count_distinct`` per condition would copy every row once per condition. Here a first
+    aggregation gives each value one bit per condition, which also spreads a heavy group by value,
+    and a second one counts the bits.
     """
-    flags = (F.expr(f"bool_or({met}) AS {name}") for name, met in conditions.items())
-    counts = (F.expr(f"count_if({name} AND {value} IS NOT NULL) AS {name}") for name in conditions)
-    return rows.groupBy(*keys, value).agg(*flags).groupBy(*keys).agg(*counts)
+    masks, counts = [], []
+    for number, part in enumerate(batched(conditions.items(), _BITS_PER_MASK)):
+        bits = " | ".join(f"IF({met}, {1 << bit}L, 0L)" for bit, (_, met) in enumerate(part))
+        masks.append(F.expr(f"IF({value} IS NULL, 0L, bit_or({bits})) AS _met{number}"))
+        counts += (F.expr(f"sum(getbit(_met{number}, {bit})) AS {name}") for bit, (name, _) in enumerate(part))
+    return rows.groupBy(*keys, value).agg(*masks).groupBy(*keys).agg(*counts)
 
 
 def compare_rows(left: DataFrame, right: DataFrame, by: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from playtrail.operators.sizes import fits_broadcast
 
 # A key with fewer rows than this is not worth splitting, whatever share of the table it holds.
-MIN_ROWS_PER_SPLIT = 50_000
+MIN_ROWS_SETTING = "spark.playtrail.skew.minRows"
+DEFAULT_MIN_ROWS = 50_000
 
 
 def join_on(
@@ -76,10 +77,12 @@ class SkewedFacts:
         Keys are counted by hash bucket, which keeps the count's shuffle small. A bucket is heavy if it
         exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
         """
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        settings = self.rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        min_rows = int(settings.get(MIN_ROWS_SETTING, None) or DEFAULT_MIN_ROWS)
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(16 * partitions))
         sizes = self.measured_on.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
-        fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(MIN_ROWS_PER_SPLIT))).scalar()
+        fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(min_rows))).scalar()
         heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
         if not heavy:
             return None

@@ -10,51 +10,15 @@ in full by the first run, from the feed rows up to that day. A day that has fini
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.marts.warehouse import Warehouse
-from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Chain, Run, in_order
-from playtrail.sources.scope import day_range
-
-DEFAULT_DAYS = day_range(date(2022, 4, 27), date(2022, 4, 30))
-DEFAULT_MISSED_DAYS = day_range(date(2022, 4, 21), date(2022, 4, 30))
-
-
-def run_chain(house: Warehouse, run: Run, chain: Chain = CHAIN) -> None:
-    """Apply one run to every table of ``chain``. Started again, it goes on where it stopped."""
-    in_order(house, chain, lambda step: step.apply(house, run))
-
-
-def run_each_day(house: Warehouse, days: Iterable[date], chain: Chain = CHAIN) -> DataFrame:
-    """Run ``chain`` once per day, and return the table of its last step."""
-    for day in days:
-        run_chain(house, Run([day]), chain)
-    return house.table(chain[-1][-1].spec).read()
-
-
-def marts_daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
-) -> DataFrame:
-    """Update all five marts day by day, and return the campaign metrics."""
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days)
-
-
-def marts_catch_up(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_MISSED_DAYS
-) -> DataFrame:
-    """Update all five marts for many missed days in a single run, and return the campaign metrics.
-
-    Missing tables are first built as they stood on the eve of the earliest of these days.
-    """
-    house = Warehouse(spark, data_dir, warehouse_dir)
-    run = Run(days)
-    in_order(house, CHAIN, lambda step: step.build_if_missing(house.as_of(run.eve)))
-    run_chain(house, run)
-    return house.table(METRICS.spec).read()
+from playtrail.plans.calendar import DEFAULT_DAYS
+from playtrail.plans.steps import CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, in_order, run_each_day
 
 
 def session_properties_daily(
@@ -81,7 +45,7 @@ def session_creators_daily(
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     in_order(house, [[PROPERTIES, INSTANCES]], lambda step: step.build_if_missing(house))
-    table, first = house.table(CREATORS.spec), Run(days[:1])
+    table, first = house.table(CREATORS.spec), Run([min(days)])
     if not table.is_built():
         table.overwrite(CREATORS.all_rows(house).where(F.col("date") <= first.last_day), first.name)
     return run_each_day(house, days, [[CREATORS]])

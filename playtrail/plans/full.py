@@ -4,64 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtrail.marts.events import ENRICHED_EVENTS, PLAY_EVENTS, enrich
 from playtrail.marts.players import USER_PROPERTIES
 from playtrail.marts.properties import SESSION_PROPERTIES
 from playtrail.marts.warehouse import Warehouse
-from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, MARTS, METRICS, PROPERTIES, Step, in_order
-from playtrail.sources.feeds import PLAY_SOURCES, PlaySource, union_all
-from playtrail.sources.scope import Scope
-
-DEVELOPMENT_SINCE = date(2022, 4, 24)
-DEVELOPMENT_FOLDER = "dev"
+from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Step, in_order
+from playtrail.sources.feeds import PLAY_SOURCES, PlaySource
 
 # The usual sources, except that the third one takes its rows from the second feed.
 REBOUND_SOURCES = tuple(replace(source, table="play_feed_2") if source.feed == 3 else source for source in PLAY_SOURCES)
 REBOUND_PROPERTIES = replace(SESSION_PROPERTIES, name="session_properties_rebound")
 
 
-def rebuild_marts(house: Warehouse) -> None:
-    """Replace all five marts, each built from the stored tables before it."""
-    in_order(house, CHAIN, lambda step: step.rebuild(house))
-
-
-def partition_summary(house: Warehouse) -> DataFrame:
-    """Rows and distinct sessions per stored mart and partition day."""
-    keyed = []
-    for spec in MARTS:
-        session = "play_session_id" if spec is SESSION_PROPERTIES else "social_session_id"
-        rows = house.table(spec).read()
-        keyed.append(rows.selectExpr(f"'{spec.name}' AS mart", f"{spec.day} AS day", f"{session} AS session"))
-    days = union_all(keyed).groupBy("mart", "day")
-    return days.agg(F.count("*").alias("row_count"), F.count_distinct("session").alias("sessions"))
-
-
-def marts_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the five marts from the raw tables, and report what each partition now holds."""
-    house = Warehouse(spark, data_dir, warehouse_dir)
-    rebuild_marts(house)
-    return partition_summary(house)
-
-
-def marts_dev_window(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date = DEVELOPMENT_SINCE
-) -> DataFrame:
-    """Build the five marts for development, from the days ``since`` on, and return the campaign metrics.
-
-    The tables go to the warehouse's ``dev`` folder, so the production tables are neither read nor changed.
-    """
-    folder = None if warehouse_dir is None else f"{warehouse_dir}/{DEVELOPMENT_FOLDER}"
-    house = Warehouse(spark, data_dir, folder, Scope(since=since))
-    rebuild_marts(house)
-    return house.table(METRICS.spec).read()
-
-
 def session_properties_full(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First-seen values, milestones and experiment of every play session, one row per channel."""
     house = Warehouse(spark, data_dir, warehouse_dir)

@@ -12,15 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.marts.creators import SESSION_CREATORS, session_creators
+from playtrail.concurrency import side_by_side
+from playtrail.marts.creators import SESSION_CREATORS, openers, with_creator_details
 from playtrail.marts.instances import SOCIAL_SESSION, social_instances, with_plausible_date
 from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, mergeable_properties, revise_sessions
 from playtrail.marts.players import PLAYER, USER_PROPERTIES, player_sessions, user_properties
-from playtrail.marts.properties import channel_summaries, once_per_session, platform_acquisitions
+from playtrail.marts.properties import once_per_session
 from playtrail.marts.warehouse import Warehouse
-from playtrail.operators.joins import matching, spread_join, unseen
-from playtrail.plans.daily import DEFAULT_DAYS, run_each_day
-from playtrail.plans.steps import Run, Step
+from playtrail.operators.joins import spread_join, unseen
+from playtrail.plans.calendar import DEFAULT_DAYS
+from playtrail.plans.steps import CREATORS, Run, Step, run_each_day
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.scratch import materialize, scratch_scope
 from playtrail.storage.tables import TableSpec
@@ -66,22 +67,24 @@ def session_creators_stable(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
 ) -> DataFrame:
     """Add creators only for social sessions that have none, so that later days never add further ones."""
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_SESSIONS], [_CREATORS]])
+    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_CREATORS]])
 
 
 def _all_sessions(house: Warehouse) -> DataFrame:
-    rows = mergeable_properties(channel_summaries(house.play_events()))
-    return rows.withColumn("refreshed_on", F.lit(None).cast("date"))
+    return mergeable_properties(house.play_events()).withColumn("refreshed_on", F.lit(None).cast("date"))
 
 
 def _merge_sessions(house: Warehouse, run: Run) -> None:
     table = house.table(MERGED_SESSIONS)
     with scratch_scope(house.spark):
-        outdated, revised = revise_sessions(table.read(), house.play_events(run.days))
+        outdated, revised = revise_sessions(table, house.play_events(run.days))
         revised = revised.withColumn("refreshed_on", F.lit(run.last_day))
         owners = player_sessions(outdated.unionByName(revised)).select(*PLAYER).distinct()
-        house.table(TOUCHED_PLAYERS).append(owners.withColumn("run_day", F.lit(run.last_day)), run.name)
-        table.upsert(outdated, revised, ["play_session_id"], run.name)
+        side_by_side(
+            house.spark,
+            lambda: house.table(TOUCHED_PLAYERS).append(owners.withColumn("run_day", F.lit(run.last_day)), run.name),
+            lambda: table.upsert(outdated, revised, ["play_session_id"], run.name),
+        )
 
 
 def _players(house: Warehouse, among: DataFrame | None = None) -> DataFrame:
@@ -98,31 +101,24 @@ def _all_players(house: Warehouse) -> DataFrame:
 
 def _merge_players(house: Warehouse, run: Run) -> None:
     table, log = house.table(MERGED_PLAYERS), house.table(TOUCHED_PLAYERS)
-    # A run that had to build the sessions in full has logged nobody, and may have changed anybody.
+    # Without a log, as after a full build of the sessions, anybody may have changed.
     touched = log.read([run.last_day]) if log.has_finished(run.name) else None
     columns = list(USER_PROPERTIES.schema)
     with scratch_scope(house.spark):
-        before = table.read() if touched is None else materialize(matching(table.read(), touched, PLAYER))
+        before = table.read() if touched is None else materialize(table.read_matching(touched, PLAYER))
         after = materialize(_players(house, touched))
         changed = unseen(after, before, columns).withColumn("changed_on", F.lit(run.last_day))
         table.upsert(unseen(before, after, columns), changed, PLAYER, run.name)
 
 
-def _instances(house: Warehouse, days: tuple[date, ...] | None = None) -> DataFrame:
-    return with_plausible_date(social_instances(house.social_events(days)))
-
-
-def _creators_among(house: Warehouse, instances: DataFrame) -> DataFrame:
-    return session_creators(instances, platform_acquisitions(house.table(MERGED_SESSIONS).read()))
-
-
 def _add_first_creators(house: Warehouse, run: Run) -> None:
-    # A session without a stored creator had no usable instance before, so the run's days hold them all.
+    # A session without a stored creator had no usable instance before, so the run's feed days hold them all.
     table = house.table(STABLE_CREATORS)
-    of_new_sessions = unseen(_instances(house, run.days), table.read_before(run.name), SOCIAL_SESSION)
-    table.append(_creators_among(house, of_new_sessions), run.name)
+    instances = with_plausible_date(social_instances(house.social_events(run.days)))
+    of_new_sessions = unseen(openers(instances), table.read_before(run.name), SOCIAL_SESSION)
+    table.append(with_creator_details(of_new_sessions, house.acquisitions()), run.name)
 
 
 _SESSIONS = Step(MERGED_SESSIONS, _all_sessions, _merge_sessions)
 _PLAYERS = Step(MERGED_PLAYERS, _all_players, _merge_players)
-_CREATORS = Step(STABLE_CREATORS, lambda house: _creators_among(house, _instances(house)), _add_first_creators)
+_CREATORS = Step(STABLE_CREATORS, CREATORS.all_rows, _add_first_creators)

@@ -17,15 +17,12 @@ from playtrail.marts.interactions import SESSION_INTERACTIONS
 from playtrail.marts.metrics import CAMPAIGN_METRICS, campaign_metrics
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.counts import compare_rows
-from playtrail.plans.daily import DEFAULT_DAYS, run_chain
-from playtrail.plans.full import partition_summary
-from playtrail.plans.steps import CHAIN, INTERACTIONS, Run, in_order
+from playtrail.plans.calendar import DEFAULT_BACKFILL_DAYS, DEFAULT_DAYS
+from playtrail.plans.chain import build_missing_marts, partition_summary
+from playtrail.plans.steps import CHAIN, INTERACTIONS, Run, run_chain
 from playtrail.sources.feeds import union_all
-from playtrail.sources.scope import day_range
 from playtrail.storage.scratch import materialize
-from playtrail.storage.tables import DayTable
-
-DEFAULT_BACKFILL_DAYS = day_range(date(2022, 4, 7), date(2022, 4, 13))
+from playtrail.storage.tables import DayTable, TableSpec
 
 
 def marts_backfill(
@@ -39,18 +36,23 @@ def marts_backfill(
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     run = Run(days)
-    in_order(house, CHAIN, lambda step: step.build_if_missing(house.as_of(run.last_day)))
-
-    from_raw = Warehouse(spark, data_dir)
-    interactions = materialize(from_raw.interactions(run.days))
-    repairs = (
-        (SOCIAL_INSTANCES, from_raw.all_instances(run.days)),
-        (SESSION_INTERACTIONS, interactions),
-        (CAMPAIGN_METRICS, materialize(campaign_metrics(interactions, from_raw.labels()))),
+    _, repairs = side_by_side(
+        spark,
+        lambda: build_missing_marts(house.as_of(run.last_day)),
+        lambda: _rows_of_full_build(Warehouse(spark, data_dir), run.days),
     )
     return union_all(side_by_side(spark, *(partial(_repair, house.table(spec), rows, run) for spec, rows in repairs)))
 
 
+def _rows_of_full_build(empty_house: Warehouse, days: Sequence[date]) -> list[tuple[TableSpec, DataFrame]]:
+    interactions = materialize(empty_house.interactions(days))
+    return [
+        (SOCIAL_INSTANCES, empty_house.all_instances(days)),
+        (SESSION_INTERACTIONS, interactions),
+        (CAMPAIGN_METRICS, materialize(campaign_metrics(interactions, empty_house.labels()))),
+    ]
+
+
 def _repair(table: DayTable, rows: DataFrame, run: Run) -> DataFrame:
     """Replace the run's days by ``rows``, and return the difference for each day, empty ones included."""
     calendar = table.spark.range(1).select(F.explode(F.lit(list(run.days))).alias(table.spec.day))

@@ -16,9 +16,10 @@ from playtrail.marts.instances import SOCIAL_INSTANCES, social_instances
 from playtrail.marts.interactions import SESSION_INTERACTIONS, session_interactions
 from playtrail.marts.metrics import CAMPAIGN_METRICS, campaign_metrics
 from playtrail.marts.properties import (
+    PROPERTIES_KEY,
     SESSION_PROPERTIES,
-    across_channels,
     channel_summaries,
+    merge_summaries,
     properties_of,
     session_properties,
 )
@@ -32,10 +33,14 @@ INTERACTIONS_LOOKBACK = 1
 
 
 class Run:
-    """One incremental run over some days. Its ``name`` is the same whenever these days are started."""
+    """One incremental run over some days. Its ``name`` is the same whenever these days are started.
 
-    def __init__(self, days: Iterable[date]):
+    With ``redo``, finished steps are applied again, in place of what they wrote the first time.
+    """
+
+    def __init__(self, days: Iterable[date], redo: bool = False):
         self.days = tuple(sorted(set(days)))
+        self.redo = redo
         if not self.days:
             raise ValueError("a run needs at least one day")
         self.eve = self.days[0] - timedelta(days=1)
@@ -67,7 +72,7 @@ class Step:
         table.recover()
         if not table.is_built():
             table.overwrite(self.all_rows(house), run.name)
-        elif not table.has_finished(run.name):
+        elif run.redo or not table.has_finished(run.name):
             self.update(house, run)
 
 
@@ -75,7 +80,7 @@ def _insert_unseen_sessions(house: Warehouse, run: Run) -> None:
     """Add the ids that are not stored yet, with properties from the run's rows of those ids alone."""
     table = house.table(SESSION_PROPERTIES)
     summaries = unseen(channel_summaries(house.play_events(run.days)), table.read_before(run.name), ["id"])
-    table.append(properties_of(across_channels(summaries), "id", "play_session_id"), run.name)
+    table.append(properties_of(merge_summaries(summaries), *PROPERTIES_KEY), run.name)
 
 
 def _reload_instances(house: Warehouse, run: Run) -> None:
@@ -122,3 +127,15 @@ def in_order(house: Warehouse, chain: Chain, action: Callable[[Step], None]) ->
     """Call ``action`` for every step, those of one group side by side. A failure stops all later groups."""
     for group in chain:
         side_by_side(house.spark, *(partial(action, step) for step in group))
+
+
+def run_chain(house: Warehouse, run: Run, chain: Chain = CHAIN) -> None:
+    """Apply one run to every table of ``chain``. Started again, it goes on where it stopped."""
+    in_order(house, chain, lambda step: step.apply(house, run))
+
+
+def run_each_day(house: Warehouse, days: Iterable[date], chain: Chain = CHAIN) -> DataFrame:
+    """Run ``chain`` once per day, and return the table of its last step."""
+    for day in sorted(days):
+        run_chain(house, Run([day]), chain)
+    return house.table(chain[-1][-1].spec).read()

@@ -16,9 +16,9 @@ from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION
 from playtrail.marts.metrics import SESSION_AGES
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.counts import compare_rows
-from playtrail.plans.daily import DEFAULT_DAYS, run_each_day
-from playtrail.plans.full import rebuild_marts
-from playtrail.plans.steps import MARTS
+from playtrail.plans.calendar import DEFAULT_DAYS
+from playtrail.plans.chain import rebuild_marts
+from playtrail.plans.steps import MARTS, run_each_day
 from playtrail.sources.feeds import union_all
 
 

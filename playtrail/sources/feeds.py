@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -11,7 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.functions.text import experiment_name, string_param, surrogate_key
-from playtrail.sources.schemas import LABELS, RAW_TABLES, SOCIAL_FEED, ddl, parse_schema, require_schema
+from playtrail.sources.schemas import (
+    LABELS,
+    PLAY_FEEDS,
+    RAW_TABLES,
+    SOCIAL_FEED,
+    SchemaMismatch,
+    ddl,
+    parse_schema,
+    require_schema,
+)
 from playtrail.sources.scope import WHOLE_HISTORY, Scope, from_day
 from playtrail.storage.locations import Location
 
@@ -42,6 +52,12 @@ class PlaySource:
     floor: date = PLAY_FLOOR
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        declared = PLAY_FEEDS.get(self.table, {})
+        missing = [name for name in COMMON_COLUMNS if self.columns.get(name, name) not in declared]
+        if missing:
+            raise SchemaMismatch(f"source {self.feed}: {self.table} declares no column for {', '.join(missing)}")
+
 
 PLAY_SOURCES = (
     PlaySource(1, "play_feed_1"),
@@ -52,6 +68,11 @@ PLAY_SOURCES = (
 )
 
 
+def parse_sources(toml: str) -> tuple[PlaySource, ...]:
+    """Read ``[[source]]`` tables, each with the fields of a :class:`PlaySource`."""
+    return tuple(PlaySource(**fields) for fields in tomllib.loads(toml)["source"])
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, repeats included, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.counts import compare_rows
 from playtrail.operators.joins import matching, unseen
-from playtrail.operators.sizes import input_bytes
+from playtrail.operators.sizes import fits_broadcast, input_bytes
 from playtrail.sources.schemas import Schema, ddl, require_schema
 from playtrail.sources.scope import on_days
 from playtrail.storage.locations import Location, OwnFolder
@@ -31,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Rows computed from less input than this cannot make a day too large for one task.
 _SMALL_INPUT_BYTES = 32 * 2**20
 
+# From this much input on, a day takes many files anyway, so each can be given its own cluster values.
+_LARGE_INPUT_BYTES = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -38,7 +41,7 @@ class TableSpec:
 
     ``cluster_by`` orders the rows within each file, so that filters on those columns skip row
     groups. An ``appendable`` table has a second partition level, ``load``, that names the run which
-    added the rows.
+    added the rows. Rows that come ``in_day_order``, as those of a feed do, are written without a shuffle.
     """
 
     name: str
@@ -46,6 +49,7 @@ class TableSpec:
     day: str
     cluster_by: tuple[str, ...] = ()
     appendable: bool = False
+    in_day_order: bool = False
 
     def open(self, warehouse: Location) -> DayTable:
         return (AppendableTable if self.appendable else DayTable)(warehouse / self.name, self)
@@ -77,6 +81,17 @@ class DayTable:
         """The stored rows, or those of ``days``, for which no other day's files are even listed."""
         return self._scan(days).selectExpr(*self.spec.schema)
 
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``, which must be cheap to read.
+
+        Where the join needs a shuffle, the key columns alone are searched first, and whole rows are
+        read only from the days that hold a match.
+        """
+        stored = self.read()
+        if not (fits_broadcast(wanted) or fits_broadcast(stored)):
+            stored = self.read(distinct_days(matching(stored, wanted, keys), self.spec.day))
+        return matching(stored, wanted, keys)
+
     def overwrite(self, rows: DataFrame, run: str = FULL_BUILD) -> None:
         """Make ``rows`` the whole table. Earlier rows and the record of earlier runs go."""
         self._write(rows, FULL_BUILD, "static")
@@ -91,13 +106,13 @@ class DayTable:
         """Take the stored rows ``outdated`` out of the table, identified by ``keys``, and put ``rows`` in.
 
         Only days whose content changes are rewritten. It is staged first, so that a failure while the
-        partitions are swapped loses nothing: :meth:`recover` completes the swap. Both frames are read
-        twice, so materialize them if they are costly.
+        partitions are swapped loses nothing: :meth:`recover` completes the swap. ``outdated`` is read
+        twice, so materialize it if it is costly.
         """
         if not self.is_built():
             self.overwrite(rows, run)
             return
-        day = self.spec.day
+        day, rows = self.spec.day, materialize(rows)
         days = distinct_days(compare_rows(outdated, rows, day).where("only_left + only_right > 0"), day)
         if not days:
             self._finish(run)
@@ -139,17 +154,20 @@ class DayTable:
     def _write(self, rows: DataFrame, load: str, overwrite_mode: str) -> None:
         require_schema(rows, self.spec.schema, self.spec.name)
         self._listed = None
-        rows = rows.selectExpr(*self.spec.schema)
-        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
-            # Opening files is then the main cost, so the days are dealt out to all cores.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.day)
-        else:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.hint("rebalance", self.spec.day)
         partitions = self._partition_schema()
-        ordered = self._stamped(rows, load).sortWithinPartitions(*partitions, *self.spec.cluster_by)
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*partitions).parquet(self.location.path)
+        stamped = self._stamped(self._dealt_out(rows.selectExpr(*self.spec.schema)), load)
+        writer = stamped.sortWithinPartitions(*partitions, *self.spec.cluster_by).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partitions).parquet(self.location.path)
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Give a small day one file, and spread a large day over many tasks."""
+        if self.spec.in_day_order:
+            return rows
+        size = input_bytes(rows)
+        if size <= _SMALL_INPUT_BYTES:
+            # Opening files is then the main cost, which rebalancing would leave to a single core.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.day)
+        return rows.hint("rebalance", self.spec.day, *(self.spec.cluster_by if size >= _LARGE_INPUT_BYTES else ()))
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date"}
@@ -181,7 +199,8 @@ class DayTable:
 
     def _no_rows(self) -> DataFrame:
         columns = {**self.spec.schema, **self._partition_schema()}
-        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
 
 
 class AppendableTable(DayTable):

@@ -53,7 +53,7 @@ def stream_social_bursts(
         )
         presence.append(stays.withColumn("day", utc_day("start_time")).select(*PRESENCE.schema), run)
         superseded, extents = _reached_bursts(bursts.read(), stays)
-        bursts.upsert(superseded, materialize(_with_users(extents, presence)), [*SOCIAL_SESSION, "start_time"], run)
+        bursts.upsert(superseded, _with_users(extents, presence), [*SOCIAL_SESSION, "start_time"], run)
 
     events = participation_events(RawStreams(spark, data_dir).social_events())
     timed = events.where("time IS NOT NULL AND game IS NOT NULL").select(*PARTICIPANT, "time")

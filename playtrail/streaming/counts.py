@@ -52,6 +52,7 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Each game's distinct sessions, users and purchases per hour of the events' own time."""
     table = Warehouse(spark, data_dir, warehouse_dir).table(HOURLY_ACTIVITY)
+    # An event that counts for nothing still gives its hour a row.
     members = (
         RawStreams(spark, data_dir)
         .play_events()
@@ -62,7 +63,7 @@ def stream_hourly_activity(
             "game",
             f"""stack(
                 3,
-                IF(play_session_id IS NOT NULL, 'sessions', NULL), play_session_id, NULL, NULL,
+                IF(play_session_id IS NOT NULL, 'sessions', 'uncounted'), play_session_id, NULL, NULL,
                 IF(user_id IS NOT NULL, 'users', NULL), NULL, user_id, NULL,
                 IF(event = '{PURCHASE}', 'purchases', NULL), play_session_id, user_id, time
             ) AS (measure, play_session_id, user_id, time)""",
@@ -155,6 +156,9 @@ def _add_counts(table: DayTable, new_members: DataFrame, measures: Sequence[str]
     """Add one to the column that each member's ``measure`` names; the table's other columns are its key."""
     keys = [name for name in table.spec.schema if name not in measures]
     counts = new_members.groupBy(*keys).agg(*(F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures))
+    if not table.is_built():
+        table.overwrite(counts, run)
+        return
     increments = materialize(counts)
     outdated = table.read(distinct_days(increments, table.spec.day))
     totals = increments.unionByName(outdated).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

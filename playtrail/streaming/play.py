@@ -62,7 +62,7 @@ def stream_session_properties(
     table = Warehouse(spark, data_dir, warehouse_dir).table(LIVE_SESSIONS)
 
     def merge(events: DataFrame, run: str) -> None:
-        outdated, revised = revise_sessions(table.read(), events)
+        outdated, revised = revise_sessions(table, events)
         table.upsert(outdated, revised, ["play_session_id"], run)
 
     events = RawStreams(spark, data_dir).play_events().where(describes_session()).drop("feed", "id", "_params")

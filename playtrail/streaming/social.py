@@ -68,16 +68,12 @@ def stream_session_creators(
 
     def merge(events: DataFrame, run: str) -> None:
         outdated, revised = _revise_instances(instances, events)
+        revised = materialize(revised)
         creators.recover()
         if not creators.has_finished(run):
-            incumbents = materialize(matching(creators.read(), revised, SOCIAL_SESSION))
-            withdrawn = materialize(matching(incumbents, unseen(outdated, revised, _INSTANCE), _INSTANCE))
-            rivals = incumbents.select(*_INSTANCE)
-            if not withdrawn.isEmpty():
-                rivals = rivals.union(matching(instances.read(), withdrawn, SOCIAL_SESSION).select(*_INSTANCE))
-            candidates = unseen(rivals.distinct(), outdated, _INSTANCE).union(revised.select(*_INSTANCE))
+            incumbents, candidates = _contest(creators, instances, outdated, revised)
             acquisitions = platform_acquisitions(SESSION_PROPERTIES.open(house.location).read())
-            elected = materialize(session_creators(with_plausible_date(candidates), acquisitions))
+            elected = session_creators(with_plausible_date(candidates), acquisitions)
             creators.upsert(incumbents, elected, SOCIAL_SESSION, run)
         instances.upsert(outdated, revised, _INSTANCE, run)
 
@@ -86,20 +82,41 @@ def stream_session_creators(
     return creators.read()
 
 
+def _contest(
+    creators: DayTable, instances: DayTable, outdated: DataFrame, revised: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored creators of the sessions with revised instances, and the instances that may open these now."""
+    newcomers = revised.select(*_INSTANCE)
+    if not creators.is_built():
+        return creators.read(), newcomers
+    incumbents = materialize(creators.read_matching(revised.select(*SOCIAL_SESSION).distinct(), SOCIAL_SESSION))
+    withdrawn = matching(incumbents, unseen(outdated, revised, _INSTANCE), _INSTANCE)
+    orphaned = materialize(withdrawn.select(*SOCIAL_SESSION).distinct())
+    rivals = incumbents.select(*_INSTANCE)
+    if not orphaned.isEmpty():
+        runners_up = spread_join(instances.read(), orphaned, SOCIAL_SESSION, "left_semi", nulls_match=True)
+        rivals = rivals.union(runners_up.select(*_INSTANCE)).distinct()
+    return incumbents, unseen(rivals, outdated, _INSTANCE).union(newcomers)
+
+
 def _revise_instances(table: DayTable, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored instances that ``events`` may displace or repeat, and the rows that take their place."""
-    firsts = materialize(first_of_feed_day(events))
     stored = table.read()
+    if not table.is_built():
+        return stored, _instances_of(events)
+    firsts = materialize(first_of_feed_day(events))
     # The first filter skips files by their statistics, the second skips partitions.
     displaceable = stored.where(F.col("last_feed_date") >= firsts.agg(F.min("date")).scalar())
     repeatable = stored.where(on_days("date", distinct_days(firsts, utc_day("time"))))
     outdated = materialize(matching(displaceable.union(repeatable), firsts, PARTICIPANT).distinct())
-
     earlier_firsts = outdated.withColumn("date", F.explode("feed_dates")).select(*firsts.columns)
-    revised = (
-        first_of_feed_day(firsts.union(earlier_firsts))
+    return outdated, _instances_of(firsts.union(earlier_firsts))
+
+
+def _instances_of(events: DataFrame) -> DataFrame:
+    return (
+        first_of_feed_day(events)
         .groupBy(*PARTICIPANT, "country_code", "time")
         .agg(F.sort_array(F.collect_list("date")).alias("feed_dates"), F.max("date").alias("last_feed_date"))
         .withColumn("date", utc_day("time"))
     )
-    return outdated, materialize(revised)
