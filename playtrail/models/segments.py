@@ -47,7 +47,7 @@ def segment_by_counts(rows: DataFrame, counts: Sequence[str], segments: int) ->
     by its rows. Every segment is used if there are that many distinct points.
     """
     points = materialize(rows.groupBy(*counts).count())
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return rows.withColumn("segment", F.lit(0))
     moments = rows.agg(*(F.expr(f"array(avg(log1p({name})), stddev_pop(log1p({name})))") for name in counts)).first()
     coordinates = (

@@ -29,8 +29,17 @@ def from_marts(data_dir: str, select: str) -> list[dict]:
     return run_sql(data_dir, f"WITH {plain_sql('marts')} FROM ({select})").to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(data_dir, plain_sql(name)))
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare ``result`` with the statement ``name``, and return the number of rows."""
+    expected = run_sql(data_dir, plain_sql(name))
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The columns of all rows in order, nulls first; instants are in UTC."""
+    table = rows.select(*columns).orderBy(*columns).toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

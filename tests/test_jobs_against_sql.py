@@ -42,7 +42,7 @@ def test_on_sample_tables(on_samples, name):
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_messy_tables_with_salted_joins(on_messy, name):
-    on_messy[name].result()
+    assert on_messy[name].result() > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
