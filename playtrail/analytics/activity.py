@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import week_start
+from playtrail.marts.interactions import by_others
 from playtrail.marts.players import PLAYER, active_days, of_players
-from playtrail.sources.feeds import RawTables
+from playtrail.marts.warehouse import Warehouse
+from playtrail.sources.feeds import PURCHASE, RawTables
 
 ACTIVE_SPANS = (1, 7, 28)
 
+# A player has lapsed after this many days without an event.
+LAPSE_DAYS = 7
+
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active users of each game, and their ratio ``stickiness``.
@@ -45,7 +50,9 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = weeks.withColumn("pause", F.datediff("week_start", previous_week)).groupBy("game", "week_start", "pause")
     # Every active user counts in their own week, and in the following one as someone who might leave.
     counted = stays.count().selectExpr(
-        "game", "pause", "stack(2, week_start, count, 0L, date_add(week_start, 7), 0L, count) AS (week_start, now, before)"
+        "game",
+        "pause",
+        "stack(2, week_start, count, 0L, date_add(week_start, 7), 0L, count) AS (week_start, now, before)",
     )
 
     def active_where(condition: str) -> Column:
@@ -61,3 +68,37 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum("before") - active_where("pause = 7")).alias("churned_users"),
         )
     )
+
+
+def lapsed_player_comebacks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What brings lapsed players back each week, and whether they then stay.
+
+    The ``prompt`` is ``social`` if they visited someone else's session that day, else ``notification``
+    if they opened one, else ``other``. ``stayed`` counts those who were active again within a week,
+    and ``undecided`` those who have not been but still have time.
+    """
+    house = Warehouse(spark, data_dir, warehouse_dir)
+    in_order = Window.partitionBy(*PLAYER).orderBy("date")
+    comebacks = (
+        of_players(house.play_events())
+        .groupBy(*PLAYER, "date")
+        .agg(
+            F.expr("bool_or(event = 'local_notification_open') AS was_notified"),
+            F.expr(f"bool_or(event = '{PURCHASE}') AS has_paid"),
+        )
+        .withColumns({"previous_date": F.lag("date").over(in_order), "next_date": F.lead("date").over(in_order)})
+        .where(F.datediff("date", "previous_date") > LAPSE_DAYS)
+        .withColumn("days_observed", F.datediff(house.last_play_day(), "date"))
+    )
+    social_days = by_others(house.visits()).selectExpr(*PLAYER, "date_interaction AS date", "true AS has_visited")
+    prompt = F.expr("CASE WHEN has_visited THEN 'social' WHEN was_notified THEN 'notification' ELSE 'other' END")
+    return (
+        comebacks.join(social_days.distinct(), [*PLAYER, "date"], "left")
+        .groupBy("game", week_start("date").alias("week_start"), prompt.alias("prompt"))
+        .agg(
+            F.count("*").alias("comebacks"),
+            F.count_if("has_paid").alias("purchased"),
+            F.count_if(F.datediff("next_date", "date") <= LAPSE_DAYS).alias("stayed"),
+            F.count_if(F.isnull("next_date") & (F.col("days_observed") < LAPSE_DAYS)).alias("undecided"),
+        )
+    )

@@ -27,9 +27,8 @@ def purchase_social_attribution(
     purchases = materialize(
         house.sessions()
         .where("first_purchase_time IS NOT NULL")
-        .selectExpr(
-            "play_session_id", "first_user_id AS user_id", "first_game AS game", "unix_micros(first_purchase_time) AS at"
-        )
+        .select("play_session_id", "first_user_id", "first_game", F.unix_micros("first_purchase_time"))
+        .toDF("play_session_id", *PLAYER, "at")
     )
     touches = materialize(_touches_near(participation_events(house.social_events()), purchases, lookback))
     # The least of these is the latest touch, and on a tie the least session id.

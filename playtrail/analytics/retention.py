@@ -7,13 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtrail.analytics.virality import recruits
-from playtrail.marts.metrics import paid_players
-from playtrail.marts.players import PLAYER, is_retained, retention_by_age, with_active_dates, with_social_start
+from playtrail.marts.players import retention_by_age, with_active_dates, with_social_start
 from playtrail.marts.properties import SOCIAL_CHANNEL
 from playtrail.marts.warehouse import Warehouse
 from playtrail.sources.schemas import parse_schema
-from playtrail.storage.scratch import materialize
 from playtrail.storage.tables import TableSpec
 
 COHORT_RETENTION = TableSpec(
@@ -63,26 +60,6 @@ def social_retention_lift(spark: SparkSession, data_dir: str, warehouse_dir: str
     return groups.withColumn("lift", F.try_divide(social_rate, F.try_divide("solo_retained", "solo_players")))
 
 
-def acquisition_source_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Compare paid, socially recruited and organic players by retention and purchases in their first week."""
-    house = Warehouse(spark, data_dir, warehouse_dir)
-    players = materialize(house.players().select(*PLAYER, "acquisition_date", "first_purchase_date"))
-    observed = players.where(F.datediff(house.last_play_day(), "acquisition_date") >= 7)
-    source = F.when(F.isnotnull("campaign_name"), "paid").when(F.isnotnull("recruiter"), "social").otherwise("organic")
-    return (
-        with_active_dates(observed, house.play_events())
-        .join(paid_players(house.labels()), list(PLAYER), "left")
-        .join(recruits(house, players).select(*PLAYER, "recruiter"), list(PLAYER), "left")
-        .groupBy("game", source.alias("source"), "campaign_name")
-        .agg(
-            F.count("*").alias("players"),
-            F.count_if(is_retained(1)).alias("retained_d1"),
-            F.count_if(is_retained(7)).alias("retained_d7"),
-            F.count_if(F.datediff("first_purchase_date", "acquisition_date") <= 7).alias("payers_d7"),
-        )
-    )
-
-
 def retention_curve_fit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a power law to each game's retention over its first two weeks, and project it to day 30."""
     house = Warehouse(spark, data_dir, warehouse_dir)

@@ -71,7 +71,7 @@ def social_session_decay(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
     live = (
         house.visits()
-        .where(F.col("session_age") <= MAX_DECAY_AGE)
+        .where((F.col("session_age") <= MAX_DECAY_AGE) & (F.col("date_interaction") <= last_day))
         .groupBy(*SOCIAL_SESSION, F.col("session_age").alias("age"))
         .agg(F.count_distinct("user_id").alias("users"))
         .groupBy("game", "age")

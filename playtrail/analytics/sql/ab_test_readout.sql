@@ -3,7 +3,8 @@ assigned AS (
     SELECT
         *,
         EXISTS (
-            FROM purchases p WHERE p.user_id = a.user_id AND p.game = a.game AND p.date - a.assigned_date BETWEEN 0 AND 7
+            FROM purchases p
+            WHERE p.user_id = a.user_id AND p.game = a.game AND p.date - a.assigned_date BETWEEN 0 AND 7
         ) AS bought
     FROM (${ab_assignments}) a
 ),

@@ -9,7 +9,7 @@ observed AS (
 )
 SELECT
     game,
-    CASE WHEN campaign_name IS NOT NULL THEN 'paid' WHEN recruiter IS NOT NULL THEN 'social' ELSE 'organic' END AS source,
+    CASE WHEN campaign_name NOTNULL THEN 'paid' WHEN recruiter NOTNULL THEN 'social' ELSE 'organic' END AS source,
     campaign_name,
     count(*) AS players, count(*) FILTER (on_day_1) AS retained_d1, count(*) FILTER (on_day_7) AS retained_d7,
     count(*) FILTER (has_paid) AS payers_d7

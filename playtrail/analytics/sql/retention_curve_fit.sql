@@ -1,5 +1,7 @@
 WITH ${marts},
-rates AS (SELECT game, age, avg(is_retained::INT) AS rate FROM (${player_ages range(1, 15)}) GROUP BY ALL HAVING rate > 0)
+rates AS (
+    SELECT game, age, avg(is_retained::INT) AS rate FROM (${player_ages range(1, 15)}) GROUP BY ALL HAVING rate > 0
+)
 SELECT
     game,
     count(rate)::INT AS points,

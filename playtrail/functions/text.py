@@ -47,3 +47,8 @@ def string_param(params: Column | str, key: Column | str) -> Column:
     at_first_mention = first_match(text_after(params, opening), F.lit(rf"\A{value}"))
     anywhere = first_match(params, F.concat(F.regexp_replace(opening, r"\p{Punct}", r"\\$0"), F.lit(value)))
     return F.when(F.contains(params, key) & F.contains(params, opening), F.coalesce(at_first_mention, anywhere))
+
+
+def whole_number_param(params: Column | str, key: str) -> Column:
+    """The first complete number of up to nine digits under ``key`` in parameter text, or null."""
+    return first_match(params, F.lit(rf'"\Q{key}\E": *([0-9]{{1,9}}) *[,}}]')).cast("bigint")

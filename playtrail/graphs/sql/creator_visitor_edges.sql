@@ -11,6 +11,7 @@ edges AS (
 SELECT
     *,
     EXISTS (
-        FROM edges back WHERE back.game = e.game AND back.user_id = e.session_creator AND back.session_creator = e.user_id
+        FROM edges back
+        WHERE back.game = e.game AND back.user_id = e.session_creator AND back.session_creator = e.user_id
     ) AS mutual
 FROM edges e

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.firsts import first_row
@@ -27,6 +27,16 @@ USER_PROPERTIES = TableSpec(
     cluster_by=("game",),
 )
 
+USER_PROPERTIES_HISTORY = TableSpec(
+    "user_properties_history",
+    parse_schema(
+        """user_id string, game string, valid_from date, valid_until date, country_code string, channel string,
+        app_version string"""
+    ),
+    day="valid_from",
+    cluster_by=("game",),
+)
+
 
 def of_players(rows: DataFrame) -> DataFrame:
     """The rows that name both a user and a game."""
@@ -58,6 +68,17 @@ def user_properties(owned_sessions: DataFrame) -> DataFrame:
     return players.select(*PLAYER, "first_session.*", "sessions", "last_session_date", "first_purchase_date")
 
 
+def attribute_history(owned_sessions: DataFrame) -> DataFrame:
+    """One row per player of :func:`player_sessions` and span of days whose last sessions agree."""
+    attributes = F.expr("struct(first_country_code, first_channel, first_app_version) AS attributes")
+    closing = F.max(F.struct("acquisition_time", "play_session_id", attributes))["attributes"]
+    days = owned_sessions.groupBy(*PLAYER, F.expr("acquisition_date AS valid_from")).agg(closing.alias("attributes"))
+    in_order = Window.partitionBy(*PLAYER).orderBy("valid_from")
+    changes = days.withColumn("before", F.lag("attributes").over(in_order)).where("attributes IS DISTINCT FROM before")
+    spans = changes.select(*PLAYER, "valid_from", F.lead("valid_from").over(in_order), "attributes.*")
+    return spans.toDF(*USER_PROPERTIES_HISTORY.schema)
+
+
 def active_days(events: DataFrame) -> DataFrame:
     """One row per player and ``date`` on which they have an event, however many that is."""
     return of_players(events).select(*PLAYER, "date").distinct()

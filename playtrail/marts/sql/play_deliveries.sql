@@ -7,7 +7,8 @@ SELECT
     regexp_extract_all(event, 'ab_([^\n]*)', 1)[1] AS ab_test,
     CASE WHEN contains(_params, '"' || event || '":"')
         THEN regexp_extract_all(_params, '"' || regexp_escape(event) || '":"([^"\n]*)"', 1)[1]
-    END AS ab_group
+    END AS ab_group,
+    _params
 FROM (
     SELECT 1 AS feed, * REPLACE (user_id::VARCHAR AS user_id) FROM play_feed_1
     UNION ALL BY NAME

@@ -41,7 +41,8 @@ def social_causal_effect(spark: SparkSession, data_dir: str, warehouse_dir: str
         .withColumn("is_paid", F.isnotnull("campaign_name"))
         .withColumn("fold", F.pmod(F.xxhash64(*PLAYER), F.lit(_FOLDS)))
     )
-    effects = adjusted_effect(materialize(players), "is_social", "returned", (*ENGAGEMENT, "is_paid"), BACKGROUND, "game")
+    numbers = (*ENGAGEMENT, "is_paid")
+    effects = adjusted_effect(materialize(players), "is_social", "returned", numbers, BACKGROUND, "game")
     return effects.withColumnsRenamed({"units": "players", "treated": "social_players"})
 
 

@@ -9,7 +9,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.marts.events import ENRICHED_EVENTS, PLAY_EVENTS, enrich
-from playtrail.marts.players import USER_PROPERTIES
+from playtrail.marts.players import USER_PROPERTIES, USER_PROPERTIES_HISTORY, attribute_history, player_sessions
 from playtrail.marts.properties import SESSION_PROPERTIES
 from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Step, in_order
@@ -27,7 +27,10 @@ def session_properties_full(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def session_properties_rebound_feed(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, sources: Sequence[PlaySource] = REBOUND_SOURCES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sources: Sequence[PlaySource] = REBOUND_SOURCES,
 ) -> DataFrame:
     """Session properties from another list of sources, stored beside the usual table.
 
@@ -78,6 +81,16 @@ def user_properties_full(spark: SparkSession, data_dir: str, warehouse_dir: str
     return house.store(USER_PROPERTIES, house.players())
 
 
+def user_properties_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each player's country, channel and release over time, where the user properties keep only the first.
+
+    A day takes the values of its last session. A row holds from ``valid_from`` up to the day before
+    ``valid_until``, which is null while it still holds.
+    """
+    house = Warehouse(spark, data_dir, warehouse_dir)
+    return house.store(USER_PROPERTIES_HISTORY, attribute_history(player_sessions(house.sessions())))
+
+
 def _from_stored_inputs(house: Warehouse, step: Step) -> DataFrame:
     """Rebuild one mart from the stored tables before it, building those first where they are missing."""
     earlier_groups = list(takewhile(lambda group: step not in group, CHAIN))

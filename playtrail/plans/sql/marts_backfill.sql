@@ -1,4 +1,6 @@
-WITH old_rows AS (WITH ${marts_as_of 2022-04-13} SELECT mart, day, content, count(*) AS m FROM (${mart_rows}) GROUP BY ALL),
+WITH old_rows AS (
+    WITH ${marts_as_of 2022-04-13} SELECT mart, day, content, count(*) AS m FROM (${mart_rows}) GROUP BY ALL
+),
 new_rows AS (WITH ${marts} SELECT mart, day, content, count(*) AS n FROM (${mart_rows}) GROUP BY ALL),
 repaired AS (
     SELECT

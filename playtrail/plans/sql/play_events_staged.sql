@@ -1,2 +1,2 @@
-FROM (${play_deliveries})
-WHERE date >= CASE feed WHEN 3 THEN DATE '2022-04-01' ELSE DATE '2020-09-10' END
+SELECT * EXCLUDE (_params)
+FROM (${floored_deliveries})

@@ -37,7 +37,9 @@ CAMPAIGN_REACH = TableSpec(
 )
 SESSION_WINDOWS = TableSpec(
     "live_session_windows",
-    parse_schema("window_start timestamp, game string, social_session_id string, users bigint, events bigint, day date"),
+    parse_schema(
+        "window_start timestamp, game string, social_session_id string, users bigint, events bigint, day date"
+    ),
     day="day",
 )
 

@@ -16,7 +16,7 @@ from playtrail.marts.properties import PROPERTY_EVENTS, SOCIAL_CHANNEL
 from playtrail.sources.feeds import PURCHASE
 from playtrail.sources.schemas import PLAY_FEEDS, RAW_TABLES
 
-_ARROW_TYPES = {"date": pa.date32(), "timestamp": pa.timestamp("us", "UTC"), "string": pa.string(), "bigint": pa.int64()}
+_ARROW_TYPES = {"date": pa.date32(), "timestamp": pa.timestamp("us", "UTC"), "string": pa.utf8(), "bigint": pa.int64()}
 
 
 def day(number: int) -> date:
@@ -64,11 +64,16 @@ def messy_tables(seed: int = 7, rows: int = 400) -> dict[str, list[dict]]:
     tables["acquisition_labels"] = [draw.label() for _ in range(rows // 3)]
     for table in tables.values():
         repeats = draw.choices(table, k=len(table) // 10)
-        table += repeats + [{**row, "date": row["date"] + timedelta(1)} for row in repeats[::2] if "date" in row]
+        table += repeats + [{**row, "date": _later(row["date"], 1)} for row in repeats[::2] if "date" in row]
         draw.shuffle(table)
     return tables
 
 
+def _later(start: date, days: int) -> date:
+    """The feeds end on the first of May, so only a clock that runs ahead can name a later day."""
+    return min(start + timedelta(days), date(2022, 5, 1))
+
+
 class _Messy(random.Random):
     """Users 1 to 59 start one after the other in the course of April; user 0 floods every day."""
 
@@ -85,6 +90,9 @@ class _Messy(random.Random):
         '{"outer":{"EVENT":"nested"}}',
         '{"EVENT":"two\nlines","EVENT":"second"}',
         '{"EVENT":"cut off',
+        '{"price_cents":99}',
+        '{"price_cents": 499,"sku":"gems"}',
+        '{"price_cents":1.5}',
         "{}",
         "[1]",
         "",
@@ -150,14 +158,14 @@ class _Messy(random.Random):
     def _moment(self, user: int) -> dict:
         """Times lie on a grid of half hours or a microsecond beside it, so that gaps fall on the limits."""
         age = self.choice([0, 0, 0, 1, 1, 2, 3, 7, 8, 14]) if user else self.randrange(31)
-        happened = min(day(1) + timedelta(user // 2 + age), date(2022, 5, 1))
+        happened = _later(day(1), user // 2 + age)
         if self.random() < 0.005:
             happened = self.choice(self._FLOORS) - timedelta(self.randrange(2))
         clock = timedelta(minutes=30 * self.choice([0, 1, 2, 3, 5, 24, 46, 47]), microseconds=self.random() < 0.2)
         time = datetime.combine(happened, datetime.min.time(), UTC) + clock
         wrong_clocks = [datetime(1969, 12, 31, 23, tzinfo=UTC) + clock, time + timedelta(hours=36)]
         delay = self.choice([1, 1, 2, 9]) if self.random() < 0.15 else 0
-        return {"date": happened + timedelta(delay), "time": self._mostly([time], wrong_clocks, 0.05)}
+        return {"date": _later(happened, delay), "time": self._mostly([time], wrong_clocks, 0.05)}
 
     def _mostly(self, usual: Sequence, rare: Sequence = (), odds: float = 0.06) -> object:
         return self.choice([None, *rare] if self.random() < odds else usual)

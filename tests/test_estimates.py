@@ -32,9 +32,8 @@ def crowded_dir(tmp_path_factory):
 def assert_close_counts(result, data_dir, select, measures):
     """The keys are exact, and no count is off by more than 5% or 2."""
     keys = [name for name in result.columns if name not in measures]
-    found, exact = (
-        {tuple(row[key] for key in keys): row for row in rows} for rows in (result.collect(), from_marts(data_dir, select))
-    )
+    found = {tuple(row[key] for key in keys): row for row in result.collect()}
+    exact = {tuple(row[key] for key in keys): row for row in from_marts(data_dir, select)}
     assert found.keys() == exact.keys()
     for key, row in exact.items():
         for name in measures:
@@ -98,8 +97,8 @@ def test_hot_keys_miss_no_flood_and_report_no_trickle(spark, crowded_dir, monkey
     monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 2)
     found = {row[:3]: row[3:] for row in estimates.approx_hot_keys(spark, crowded_dir).collect()}
     assert ("play", "play_session_id", "stuck") in found
-    for source, table, session in (("play", "play_rows", "play_session_id"), ("social", "social_feed", "social_session_id")):
-        for column in (session, "user_id"):
+    for source, table in (("play", "play_rows"), ("social", "social_feed")):
+        for column in (f"{source}_session_id", "user_id"):
             counts = from_marts(crowded_dir, f"SELECT {column} AS key, count(*) AS n FROM {table} GROUP BY ALL")
             total = sum(row["n"] for row in counts)
             for row in filter(lambda row: row["key"] is not None, counts):

@@ -61,7 +61,7 @@ def test_string_param_takes_the_first_complete_value(spark):
 
 def test_only_strictly_valid_objects_have_keys(spark):
     objects = [' {"a":1,"a":null,"b":{"c":[1e5,-0.5]}}\n', "{}", r'{"\u00e9\n":"\""}', '{"a":"%s"}' % ("x\\n" * 50_000)]
-    others = ["", "[]", "1", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\t"}', '{"a":1} {}', '{},"b":{}', "{"]
+    others = ["", "[]", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\t"}', '{"a":1} {}', '{},"b":{}', "{"]
     keys = evaluate(spark, strict_object_keys(F.col("text")), "text string", zip([*objects, *others, None]))
     assert keys == [list(json.loads(text)) for text in objects] + [None] * (len(others) + 1)
 

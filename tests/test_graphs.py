@@ -58,7 +58,8 @@ def test_forests_are_climbed_to_any_depth(spark):
 
 
 def test_pagerank_converges_on_cycles_chains_and_dead_ends(spark):
-    edges = [(node, node + 1, 1) for node in range(30)] + [(30, 10, 3), (30, 31, 1), (40, 41, 1), (41, 40, 1), (5, 40, 2)]
+    edges = [(node, node + 1, 1) for node in range(30)]
+    edges += [(30, 10, 3), (30, 31, 1), (40, 41, 1), (41, 40, 1), (5, 40, 2)]
     ranks = pagerank(materialize(spark.createDataFrame(edges, "source int, target int, weight int")))
     assert dict(values(ranks, "node", "rank")) == pytest.approx(exact_ranks(edges), rel=1e-7)
 

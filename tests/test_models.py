@@ -38,12 +38,16 @@ EXACT_COLUMNS = {
 }
 
 # The least area under the ROC curve, and the greatest distance between mean score and rate.
-ACCURACY = {"return_prediction": (0.58, 0.08), "purchase_propensity": (0.67, 0.03), "session_virality_model": (0.75, 0.08)}
+ACCURACY = {
+    "return_prediction": (0.58, 0.08),
+    "purchase_propensity": (0.67, 0.03),
+    "session_virality_model": (0.75, 0.08),
+}
 
 
 @pytest.fixture(scope="module")
 def on_messy(ahead, shuffling_spark, messy_dir):
-    return ahead("test_no_odd_row_is_lost_or_mislabelled", lambda name: JOBS[name](shuffling_spark, messy_dir).collect())
+    return ahead("test_no_row_is_lost_or_mislabelled", lambda name: JOBS[name](shuffling_spark, messy_dir).collect())
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +56,7 @@ def on_samples(ahead, spark, samples):
 
 
 @pytest.mark.parametrize("name", EXACT_COLUMNS)
-def test_no_odd_row_is_lost_or_mislabelled(on_messy, messy_dir, name):
+def test_no_row_is_lost_or_mislabelled(on_messy, messy_dir, name):
     rows = on_messy[name].result()
     expected = [tuple(row.values()) for row in from_marts(messy_dir, EXACT_COLUMNS[name])]
     assert sorted(row[:-1] for row in rows) == sorted(expected)
@@ -118,5 +122,6 @@ def test_the_social_effect_covers_every_observed_platform_player(spark, messy_di
         SELECT game, count(*) AS players FROM players
         WHERE first_channel = 'anonymous_channel' AND acquisition_date + 7 <= (FROM last_day) GROUP BY ROLLUP (game)"""
     rows = JOBS["social_causal_effect"](spark, messy_dir).collect()
-    assert {row.game: row.players for row in rows} == {row["game"]: row["players"] for row in from_marts(messy_dir, observed)}
+    expected = {row["game"]: row["players"] for row in from_marts(messy_dir, observed)}
+    assert {row.game: row.players for row in rows} == expected
     assert all((row.effect is None) == (row.social_players in (0, row.players)) for row in rows)

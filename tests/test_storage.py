@@ -32,7 +32,8 @@ def rows(spark):
     """Rows from words such as ``1a``: the day of the month, or 0 for a null day, and the key."""
 
     def build(words):
-        return spark.createDataFrame([(int(n) and day(int(n)) or None, key) for n, key in words.split()], ddl(NOTES.schema))
+        parsed = [(None if number == "0" else day(int(number)), key) for number, key in words.split()]
+        return spark.createDataFrame(parsed, ddl(NOTES.schema))
 
     return build
 
