@@ -116,10 +116,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.groupBy("game").agg(F.theta_union_agg("part", DISTINCT_SKETCH_BITS).alias("audience"))
     )
     pairs = (
-        audiences.toDF("game_a", "audience_a")
-        .withColumn("games", audiences.agg(F.collect_list("game")).scalar())
-        .withColumn("game_b", F.explode("games"))
+        audiences.select(F.col("game").alias("game_a"), audiences.agg(F.collect_list("game")).scalar().alias("games"))
+        .select("game_a", F.explode("games").alias("game_b"))
         .where("game_a < game_b")
+        .repartition(spark.sparkContext.defaultParallelism, "game_a", "game_b")
+        .join(audiences.toDF("game_a", "audience_a"), "game_a")
         .join(audiences.toDF("game_b", "audience_b"), "game_b")
     )
     return pairs.select(

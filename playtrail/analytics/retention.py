@@ -48,7 +48,7 @@ def social_retention_lift(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     on_platform = house.players().where(F.col("first_channel") == SOCIAL_CHANNEL)
-    players = with_social_start(with_active_dates(on_platform, house.play_events()), house.all_instances())
+    players = with_social_start(with_active_dates(on_platform, house.play_events()), house.participations())
     cohorts = retention_by_age(players, ["game", "is_social"], LIFT_AGES, house.last_play_day())
     groups = cohorts.groupBy("game", "age").agg(
         F.expr("sum(IF(is_social, players, 0)) AS social_players"),

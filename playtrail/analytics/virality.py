@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import week_start
-from playtrail.marts.instances import SOCIAL_SESSION
+from playtrail.marts.instances import SOCIAL_SESSION, with_plausible_date
 from playtrail.marts.players import PLAYER, of_players
 from playtrail.marts.properties import SOCIAL_CHANNEL
 from playtrail.marts.warehouse import Warehouse
@@ -17,17 +17,19 @@ from playtrail.storage.scratch import materialize
 
 def recruits(house: Warehouse, players: DataFrame) -> DataFrame:
     """The rows of ``social_recruits``, given the user properties."""
-    instances = of_players(house.instances())
+    instances = with_plausible_date(house.participations())
     first_visit = first_row(F.col("time").alias("joined_at"), "social_session_id", "date")
     newcomers = (
-        instances.groupBy(*PLAYER)
+        of_players(instances)
+        .groupBy(*PLAYER)
         .agg(first_visit.alias("first_visit"))
         .select(*PLAYER, "first_visit.*")
         .join(players.select(*PLAYER, "acquisition_date"), list(PLAYER))
         .where("date = acquisition_date")
     )
-    host = first_row("time", "user_id").alias("host")
-    hosts = of_players(house.openers()).groupBy(*SOCIAL_SESSION).agg(host)
+    # The least of the creators who tie; a session that only an unknown user opened recruits nobody.
+    host = first_row("time", F.isnull("user_id"), "user_id").alias("host")
+    hosts = instances.groupBy(*SOCIAL_SESSION).agg(host).where("host.user_id IS NOT NULL")
     return (
         spread_join(newcomers, hosts, SOCIAL_SESSION, measured_on=instances)
         .where("host.time < joined_at")

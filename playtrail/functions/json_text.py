@@ -20,9 +20,11 @@ def strict_object_keys(text: Column) -> Column:
     Spark's parser checks the structure, but it accepts single quotes and raw control characters and
     ignores whatever follows the first object. The token pattern rules out the former. For the
     latter, the text is parsed as one member of an outer object, followed by a member named after the
-    text's own hash: the parser reaches that name only if the text was a single complete value.
+    text's own hash: the parser reaches that name only if the text was a single complete value. Most
+    texts end with their only closing brace, and are spared that second parse.
     """
     end_mark = F.md5(text)
     wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"'), end_mark, F.lit('":0}'))
-    is_one_value = F.json_object_keys(wrapped) == F.array(F.lit("text"), end_mark)
+    closes_once = F.instr(text, "}") == F.length(text)
+    is_one_value = closes_once | (F.json_object_keys(wrapped) == F.array(F.lit("text"), end_mark))
     return F.when(text.rlike(_TOKENS_IN_BRACES) & is_one_value, F.array_distinct(F.json_object_keys(text)))

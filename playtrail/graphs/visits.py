@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtrail.marts.instances import with_plausible_date
 from playtrail.marts.interactions import by_others
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.clusters import communities, connected_components
@@ -46,7 +47,7 @@ def social_components(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     A session is a node of its own, so it adds one edge per user and not one per pair of users.
     """
-    instances = Warehouse(spark, data_dir, warehouse_dir).instances()
+    instances = with_plausible_date(Warehouse(spark, data_dir, warehouse_dir).participations())
     # Users sort before sessions, which makes a component's least node its least user. The length
     # of the game's name keeps the names of any two sessions apart.
     edges = instances.where("game IS NOT NULL AND user_id != '' AND social_session_id != ''").selectExpr(

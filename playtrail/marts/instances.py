@@ -35,6 +35,8 @@ SOCIAL_EVENTS = (
 SOCIAL_SESSION = ("game", "social_session_id")
 PARTICIPANT = (*SOCIAL_SESSION, "user_id")
 
+_EARLIEST_TIME = "IF(bool_or(time IS NULL), NULL, min(time)) AS time"
+
 
 def participation_events(social_events: DataFrame) -> DataFrame:
     """The events that place a user in a social session."""
@@ -48,9 +50,7 @@ def first_of_feed_day(events: DataFrame) -> DataFrame:
     neither a flood of events nor of copies reaches a single task. The result is partitioned by
     participant, which later steps on a participant's rows reuse.
     """
-    per_country = events.groupBy("date", *PARTICIPANT, "country_code").agg(
-        F.expr("IF(bool_or(time IS NULL), NULL, min(time)) AS time")
-    )
+    per_country = events.groupBy("date", *PARTICIPANT, "country_code").agg(F.expr(_EARLIEST_TIME))
     return earliest_rows(per_country.repartition(*PARTICIPANT), [*PARTICIPANT, "date"])
 
 
@@ -60,6 +60,12 @@ def social_instances(social_events: DataFrame) -> DataFrame:
     return firsts.withColumn("date", utc_day("time")).select(*SOCIAL_INSTANCES.schema)
 
 
+def participations(social_events: DataFrame) -> DataFrame:
+    """The instances without their country, some more than once, which takes one shuffle and no ranking."""
+    firsts = participation_events(social_events).groupBy("date", *PARTICIPANT).agg(F.expr(_EARLIEST_TIME))
+    return firsts.withColumn("date", utc_day("time"))
+
+
 def with_plausible_date(instances: DataFrame, scope: Scope = WHOLE_HISTORY) -> DataFrame:
     """The instances that later marts use: a null time, or a clock reset to 1970, must not make a creator."""
     return instances.where(from_day("date", scope.first_day(SOCIAL_FLOOR)))

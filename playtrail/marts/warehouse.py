@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.concurrency import side_by_side
 from playtrail.marts.creators import SESSION_CREATORS, openers, session_creators
-from playtrail.marts.instances import SOCIAL_INSTANCES, social_instances, with_plausible_date
+from playtrail.marts.instances import SOCIAL_INSTANCES, participations, social_instances, with_plausible_date
 from playtrail.marts.interactions import SESSION_INTERACTIONS, session_interactions
 from playtrail.marts.players import player_sessions, user_properties
 from playtrail.marts.properties import SESSION_PROPERTIES, once_per_session, platform_acquisitions, sessions
@@ -53,6 +54,7 @@ class Warehouse:
         return earlier
 
     def table(self, spec: TableSpec) -> DayTable:
+        """A table of this warehouse, which need not be built yet."""
         return self._tables.setdefault(spec.name, spec.open(self.location))
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -61,12 +63,15 @@ class Warehouse:
         return self.table(spec).read()
 
     def play_events(self, days: tuple[date, ...] | None = None) -> DataFrame:
+        """The harmonised play events in scope, or only those that arrived on ``days``."""
         return self.raw.play_events(replace(self.scope, days=days))
 
     def social_events(self, days: tuple[date, ...] | None = None) -> DataFrame:
+        """The social events in scope, or only those that arrived on ``days``."""
         return self.raw.social_events(replace(self.scope, days=days))
 
     def labels(self) -> DataFrame:
+        """All acquisition labels."""
         return self.raw.labels()
 
     def last_play_day(self) -> Column:
@@ -96,15 +101,30 @@ class Warehouse:
         return self._stored_or(SOCIAL_INSTANCES, derive, days)
 
     def instances(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The social instances that creators and interactions are made of."""
         return with_plausible_date(self.all_instances(days), self.scope)
 
+    def participations(self) -> DataFrame:
+        """All instances, for jobs that need no country and don't mind repeats; these are cheaper to derive."""
+        derive = partial(self._derived_once, "participations", lambda: participations(self.social_events()))
+        return self._stored_or(SOCIAL_INSTANCES, derive).drop("country_code")
+
     def creators(self) -> DataFrame:
-        return self._stored_or(SESSION_CREATORS, lambda: session_creators(self.instances(), self.acquisitions()))
+        """The session creators."""
+        return self._stored_or(SESSION_CREATORS, self.fresh_creators)
+
+    def fresh_creators(self) -> DataFrame:
+        """The creators that the instances and session properties now give, whichever are stored."""
+        return session_creators(*side_by_side(self.spark, self.instances, self.acquisitions))
 
     def interactions(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._stored_or(
-            SESSION_INTERACTIONS, lambda: session_interactions(self.instances(), self.creators()), days
-        )
+        """The session interactions."""
+        return self._stored_or(SESSION_INTERACTIONS, self.fresh_interactions, days)
+
+    def fresh_interactions(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The interactions that the instances and creators now give, whichever are stored."""
+        creators = self.creators()
+        return session_interactions(self.instances(days), creators)
 
     def openers(self) -> DataFrame:
         """The creators without ``id`` and ``acquisition_date``; deriving them takes only the social feed."""

@@ -37,7 +37,7 @@ def social_causal_effect(spark: SparkSession, data_dir: str, warehouse_dir: str
         (F.col("first_channel") == SOCIAL_CHANNEL) & (F.datediff(house.last_play_day(), "acquisition_date") >= 7)
     )
     players = (
-        with_social_start(observed.join(paid_players(house.labels()), list(PLAYER), "left"), house.all_instances())
+        with_social_start(observed.join(paid_players(house.labels()), list(PLAYER), "left"), house.participations())
         .withColumn("is_paid", F.isnotnull("campaign_name"))
         .withColumn("fold", F.pmod(F.xxhash64(*PLAYER), F.lit(_FOLDS)))
     )

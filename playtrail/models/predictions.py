@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import DAY, utc_day
-from playtrail.marts.instances import PARTICIPANT, SOCIAL_EVENTS, SOCIAL_SESSION, participation_events
+from playtrail.marts.instances import (
+    PARTICIPANT,
+    SOCIAL_EVENTS,
+    SOCIAL_SESSION,
+    participation_events,
+    with_plausible_date,
+)
 from playtrail.marts.players import PLAYER
 from playtrail.marts.warehouse import Warehouse
 from playtrail.models.classifier import DEFAULT_SPLIT, Classifier, TimeSplit
@@ -47,7 +53,7 @@ def session_virality_model(
 ) -> DataFrame:
     """The probability that a social session draws three or more users in the week after it was created."""
     house = Warehouse(spark, data_dir, warehouse_dir)
-    instances = house.instances().where("game IS NOT NULL")
+    instances = with_plausible_date(house.participations()).where("game IS NOT NULL")
     creations = instances.groupBy(*SOCIAL_SESSION).agg(F.min("date").alias("created_on"))
     later_user = F.when(F.datediff("date", "created_on").between(1, OUTCOME_DAYS), F.col("user_id"))
     outcomes = (

@@ -32,7 +32,7 @@ def player_segments(
     counts = (
         active_days(events).groupBy(*PLAYER).agg(F.count("*").alias("active_days")),
         events.where(F.col("event") == PURCHASE).groupBy(*PLAYER).agg(F.count_distinct("time").alias("purchases")),
-        house.all_instances().groupBy(*PLAYER).agg(F.count_distinct("social_session_id").alias("social_sessions")),
+        house.participations().groupBy(*PLAYER).agg(F.count_distinct("social_session_id").alias("social_sessions")),
     )
     players = house.players().select(*PLAYER, "sessions")
     for counted in counts:

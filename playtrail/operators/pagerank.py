@@ -11,6 +11,7 @@ their plain sum (reduced rank extrapolation), which needs less than half as many
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,22 +31,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     It stops when no residual exceeds ``tolerance``, which bounds every score's relative error by the
     same figure. ``edges`` is read several times.
     """
-    nodes = materialize(edges.selectExpr("explode(array(source, target)) AS node").distinct())
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = spread_join(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"), F.bool_or(F.isnull("weight")).alias("receives"))
     )
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = spread_join(edges, nodes, ["source"]).select("source", "target", "receives", share)
     # A loop without a share carries a node's own columns through the shuffle of each step.
-    loops = nodes.selectExpr("node AS source", "node AS target")
-    flows = SkewedFacts(materialize(shares.unionByName(loops, allowMissingColumns=True)), ["source"])
+    loops = nodes.where("receives").selectExpr("source", "source AS target", "receives")
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
-    state = nodes.selectExpr("node", "0D AS score", "1D AS step0")
-    largest_residual = 1.0
+    # A node that receives nothing keeps the score 1, so its edges count once and stay out of the walks.
+    flows = SkewedFacts(links.where("receives"), ["source"])
+    state = links.groupBy(F.expr("target AS node")).agg(
+        F.expr("0D AS score"), F.expr("1 + sum(IF(receives, 0, share)) AS step0")
+    )
+    largest_residual = math.inf
     while largest_residual > tolerance:
         walk = materialize(_walk(flows, state))
         weights, largest_residual = _best_combination(walk)
         state = walk.selectExpr("node", f"score + {_weighted(weights)} AS score", f"{_residual(weights)} AS step0")
-    return state.select("node", (F.col("score") / state.agg(F.sum("score")).scalar()).alias("rank"))
+    scores = state.select("node", "score").union(nodes.where("NOT receives").selectExpr("source", "1D"))
+    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("rank"))
 
 
 def _walk(flows: SkewedFacts, state: DataFrame) -> DataFrame:

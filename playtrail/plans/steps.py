@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from playtrail.concurrency import side_by_side
 from playtrail.marts.creators import SESSION_CREATORS, session_creators, with_creator_id
 from playtrail.marts.instances import SOCIAL_INSTANCES, social_instances
-from playtrail.marts.interactions import SESSION_INTERACTIONS, session_interactions
+from playtrail.marts.interactions import SESSION_INTERACTIONS
 from playtrail.marts.metrics import CAMPAIGN_METRICS, campaign_metrics
 from playtrail.marts.properties import (
     PROPERTIES_KEY,
@@ -97,8 +97,7 @@ def _insert_unseen_creators(house: Warehouse, run: Run) -> None:
 
 def _replace_interactions(house: Warehouse, run: Run) -> None:
     days = with_lookback(run.days, INTERACTIONS_LOOKBACK)
-    rows = session_interactions(house.instances(days), house.creators())
-    house.table(SESSION_INTERACTIONS).replace_days(rows, days, run.name)
+    house.table(SESSION_INTERACTIONS).replace_days(house.fresh_interactions(days), days, run.name)
 
 
 def _replace_metrics(house: Warehouse, run: Run) -> None:
@@ -108,12 +107,8 @@ def _replace_metrics(house: Warehouse, run: Run) -> None:
 
 PROPERTIES = Step(SESSION_PROPERTIES, lambda house: session_properties(house.play_events()), _insert_unseen_sessions)
 INSTANCES = Step(SOCIAL_INSTANCES, lambda house: social_instances(house.social_events()), _reload_instances)
-CREATORS = Step(
-    SESSION_CREATORS, lambda house: session_creators(house.instances(), house.acquisitions()), _insert_unseen_creators
-)
-INTERACTIONS = Step(
-    SESSION_INTERACTIONS, lambda house: session_interactions(house.instances(), house.creators()), _replace_interactions
-)
+CREATORS = Step(SESSION_CREATORS, Warehouse.fresh_creators, _insert_unseen_creators)
+INTERACTIONS = Step(SESSION_INTERACTIONS, Warehouse.fresh_interactions, _replace_interactions)
 METRICS = Step(CAMPAIGN_METRICS, lambda house: campaign_metrics(house.interactions(), house.labels()), _replace_metrics)
 
 Chain = Sequence[Sequence[Step]]

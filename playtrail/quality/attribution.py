@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import micros_between
-from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION
+from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION, with_plausible_date
 from playtrail.marts.metrics import AD, paid_labels
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.joins import spread_join
@@ -20,7 +20,7 @@ def creator_confidence(spark: SparkSession, data_dir: str, warehouse_dir: str |
     invitation as the opening event.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
-    instances = house.instances().where("game IS NOT NULL")
+    instances = with_plausible_date(house.participations()).where("game IS NOT NULL")
     arrivals = instances.groupBy(*PARTICIPANT).agg(F.min("time").alias("arrived_at"))
     creations = instances.groupBy(*SOCIAL_SESSION).agg(F.min("time").alias("created_at"))
     next_arrival = F.expr("min(IF(user_id IS NOT NULL AND arrived_at > created_at, arrived_at, NULL))")

@@ -13,11 +13,13 @@ from playtrail.storage.tables import DayTable
 CHECKPOINTS_FOLDER = "_checkpoints"
 
 # State that no watermark ever evicts belongs on disk, and only its changes are worth uploading.
+# Counting its rows would cost a lookup before every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
