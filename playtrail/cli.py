@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -19,6 +20,9 @@ _JOB_OPTIONS = ("warehouse_dir", "days", "since", "interval", "sources")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or the one that the process was started with."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playtrail").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

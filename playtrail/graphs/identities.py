@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.operators.clusters import connected_components
 from playtrail.operators.joins import spread_join
 from playtrail.sources.feeds import RawTables
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, materialize_result
 
 
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         sightings.selectExpr("concat('0', nullif(user_id, '')) AS a", "concat('1', nullif(global_user_id, '')) AS b")
     )
     nodes = edges.selectExpr("explode(array(a, b)) AS node").where("node IS NOT NULL").distinct()
-    grouped = materialize(connected_components(nodes, edges))
+    grouped = materialize_result(spark, lambda: connected_components(nodes, edges))
 
     is_user = F.col("node").startswith("0")
     sizes = grouped.groupBy("cluster").agg(

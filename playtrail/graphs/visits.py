@@ -11,7 +11,7 @@ from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.clusters import communities, connected_components
 from playtrail.operators.joins import spread_join
 from playtrail.operators.pagerank import pagerank
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, materialize_result
 
 # A circle joins a larger one only if their tie holds this share of all its visits.
 MIN_TIE_SHARE = 0.15
@@ -38,7 +38,7 @@ def creator_influence(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     edges = _visit_weights(Warehouse(spark, data_dir, warehouse_dir))
     visitors = edges.groupBy(F.col("target").alias("node")).count()
-    ranks = pagerank(edges).join(visitors, "node", "left")
+    ranks = materialize_result(spark, lambda: pagerank(edges)).join(visitors, "node", "left")
     return ranks.selectExpr("node AS user_id", "rank AS influence", "coalesce(count, 0) AS visitors")
 
 
@@ -53,7 +53,7 @@ def social_components(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     edges = instances.where("game IS NOT NULL AND user_id != '' AND social_session_id != ''").selectExpr(
         "concat('0', user_id) AS a", "concat('1', length(game), ':', game, social_session_id) AS b"
     )
-    users = materialize(connected_components(edges.selectExpr("a AS node").distinct(), edges))
+    users = materialize_result(spark, lambda: connected_components(edges.selectExpr("a AS node").distinct(), edges))
     return spread_join(users, users.groupBy("cluster").count(), ["cluster"]).selectExpr(
         "substr(node, 2) AS user_id", "substr(cluster, 2) AS component_id", "count AS component_size"
     )
@@ -69,7 +69,8 @@ def social_communities(
     gives larger circles.
     """
     edges = _visit_weights(Warehouse(spark, data_dir, warehouse_dir)).toDF("a", "b", "weight")
-    users = materialize(communities(edges.selectExpr("explode(array(a, b)) AS node").distinct(), edges, min_share))
+    nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    users = materialize_result(spark, lambda: communities(nodes, edges, min_share))
     circles = users.groupBy("cluster").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
 
     placed = spread_join(edges, users.selectExpr("node AS a", "cluster AS of_a"), ["a"])

@@ -32,8 +32,10 @@ _ENGAGEMENT = {
 }
 
 # A model only needs to tell categories apart, and as hashes they can be aggregated without a sort.
+# The first entry point is the hash in the low bits of the least time, which also settles ties.
+_TIMED_ENTRY = "unix_seconds(time) * 65536 + pmod(xxhash64(lower(entry_point)), 65536)"
 _CIRCUMSTANCES = {
-    "entry_point": "min_by(xxhash64(lower(entry_point)), IF(entry_point IS NOT NULL, time, NULL))",
+    "entry_point": f"pmod(min({_TIMED_ENTRY}) FILTER (WHERE entry_point IS NOT NULL), 65536)",
     "device_tier": "max(IF(event = 'device_info', xxhash64(get_json_object(_params, '$.tier')), NULL))",
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from playtrail.storage.tables import TableSpec
 # Interactions also redo this many days before each run day, to pick up instances that arrived late.
 INTERACTIONS_LOOKBACK = 1
 
+_log = logging.getLogger(__name__)
+
 
 class Run:
     """One incremental run over some days. Its ``name`` is the same whenever these days are started.
@@ -62,6 +65,7 @@ class Step:
         house.table(self.spec).overwrite(self.all_rows(house))
 
     def build_if_missing(self, house: Warehouse) -> None:
+        """Build the table in full unless it is stored."""
         if not house.table(self.spec).is_built():
             self.rebuild(house)
 
@@ -74,6 +78,8 @@ class Step:
             table.overwrite(self.all_rows(house), run.name)
         elif run.redo or not table.has_finished(run.name):
             self.update(house, run)
+        else:
+            _log.info("%s: skipped run %s, which has finished before", self.spec.name, run.name)
 
 
 def _insert_unseen_sessions(house: Warehouse, run: Run) -> None:

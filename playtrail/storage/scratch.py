@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,6 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, it
     computes the rows once, and later steps can prune columns and know the true size.
     """
-    folder = scratch_folder(rows.sparkSession)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove whatever it materialized on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -7,6 +7,7 @@ A table expects one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -34,6 +35,8 @@ _SMALL_INPUT_BYTES = 32 * 2**20
 # From this much input on, a day takes many files anyway, so each can be given its own cluster values.
 _LARGE_INPUT_BYTES = 64 * 2**30
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -52,6 +55,7 @@ class TableSpec:
     in_day_order: bool = False
 
     def open(self, warehouse: Location) -> DayTable:
+        """The table in its folder under ``warehouse``; it need not be built yet."""
         return (AppendableTable if self.appendable else DayTable)(warehouse / self.name, self)
 
 
@@ -75,6 +79,7 @@ class DayTable:
         return (self.location / "_built").exists()
 
     def has_finished(self, run: str) -> bool:
+        """Whether the write named ``run`` has been completed since the table was last built in full."""
         return self.is_built() and (self.location / "_finished" / run).exists()
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -140,6 +145,7 @@ class DayTable:
         (self.location / "_finished" / run).write_text()
         if not self.is_built():
             (self.location / "_built").write_text()
+        _log.info("%s: finished run %s", self.spec.name, run)
 
     def _replace(self, rows: DataFrame, load: str, leaves: Iterable[Location]) -> None:
         """Overwrite the partitions that ``rows`` fall in, and empty the rest of ``leaves``."""

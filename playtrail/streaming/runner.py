@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def keep_current(
@@ -49,7 +51,7 @@ def keep_current(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _state_on_disk(table.spark):
+    with _starting, _state_on_disk(table.spark):
         query = writer.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()

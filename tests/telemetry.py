@@ -129,7 +129,7 @@ class _Messy(random.Random):
         return {
             **self._moment(user),
             **self._place(user),
-            "user_id": self._mostly([str(user)], ["", f"{user} "]),
+            "user_id": self._mostly([str(user)], ["", f"{user} ", "\0"]),
             "social_session_id": session,
             "event": self._mostly((*SOCIAL_EVENTS, "context_change"), ["Context_Change", "ad_show"]),
         }
@@ -163,7 +163,8 @@ class _Messy(random.Random):
             happened = self.choice(self._FLOORS) - timedelta(self.randrange(2))
         clock = timedelta(minutes=30 * self.choice([0, 1, 2, 3, 5, 24, 46, 47]), microseconds=self.random() < 0.2)
         time = datetime.combine(happened, datetime.min.time(), UTC) + clock
-        wrong_clocks = [datetime(1969, 12, 31, 23, tzinfo=UTC) + clock, time + timedelta(hours=36)]
+        reset, ahead = datetime(1969, 12, 31, 23, tzinfo=UTC) + clock, time + timedelta(hours=36)
+        wrong_clocks = [reset, ahead, ahead, time.replace(year=self.choice([1, 9999]))]
         delay = self.choice([1, 1, 2, 9]) if self.random() < 0.15 else 0
         return {"date": _later(happened, delay), "time": self._mostly([time], wrong_clocks, 0.05)}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.dates import HOUR, floor_div, slot_start, time_slot, utc_day, week_start
 from playtrail.functions.json_text import strict_object_keys
-from playtrail.functions.text import experiment_name, is_missing, string_param, surrogate_key
+from playtrail.functions.text import experiment_name, is_missing, string_param, surrogate_key, whole_number_param
 
 
 def evaluate(spark, expression, schema, rows):
@@ -59,6 +59,11 @@ def test_string_param_takes_the_first_complete_value(spark):
     assert evaluate(spark, string_param("text", "key"), "text string, key string", groups) == list(groups.values())
 
 
+def test_whole_number_param_takes_no_part_of_a_number(spark):
+    numbers = {'{"n":99}': 99, '{"n": 7 ,"m":1}': 7, '{"n":1.5}': None, '{"n":49': None, '{"n":"9"}': None}
+    assert evaluate(spark, whole_number_param("text", "n"), "text string", zip(numbers)) == list(numbers.values())
+
+
 def test_only_strictly_valid_objects_have_keys(spark):
     objects = [' {"a":1,"a":null,"b":{"c":[1e5,-0.5]}}\n', "{}", r'{"\u00e9\n":"\""}', '{"a":"%s"}' % ("x\\n" * 50_000)]
     others = ["", "[]", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\t"}', '{"a":1} {}', '{},"b":{}', "{"]

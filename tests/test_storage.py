@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtrail.sources.schemas import SchemaMismatch, ddl, parse_schema
+from playtrail.storage import tables
 from playtrail.storage.locations import Location
-from playtrail.storage.scratch import materialize, scratch_scope, shared_folder
+from playtrail.storage.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from playtrail.storage.tables import DayTable, TableSpec
 from tests.comparing import values
 from tests.telemetry import day
@@ -60,6 +61,22 @@ def test_a_small_day_is_one_file_in_cluster_order(notes, rows):
     assert pq.read_table(file)["key"].to_pylist() == ["a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize("size", ["medium", "large"])
+def test_a_heavy_day_is_spread_over_many_files(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(tables, "_SMALL_INPUT_BYTES", 0)
+    if size == "large":
+        monkeypatch.setattr(tables, "_LARGE_INPUT_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    notes = NOTES.open(Location(session, tmp_path))
+    notes.overwrite(session.range(1000, numPartitions=4).selectExpr(f"DATE '{day(1)}' AS day", "string(id % 9) AS key"))
+
+    keys_per_file = [set(pq.read_table(file)["key"].to_pylist()) for file in files(notes, 1)]
+    assert len(keys_per_file) >= 4 and notes.read().count() == 1000
+    assert all((len(keys) < 9) == (size == "large") for keys in keys_per_file)
+
+
 def test_replace_days_empties_a_day_without_rows_and_spares_the_others(notes, rows):
     notes.overwrite(rows("0n 1a 2b 3c"))
     untouched = files(notes, 3)
@@ -129,3 +146,15 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         assert words(kept) == "1a"
         assert all(path.is_relative_to(shared_folder(spark).path.removeprefix("file:")) for path in paths)
     assert paths and not any(path.exists() for path in paths)
+
+
+def test_a_result_outlives_the_passes_that_made_it(spark, rows):
+    passes = []
+
+    def compute():
+        first_pass = materialize(rows("1a 2b"))
+        passes.extend(Path(uri.removeprefix("file:")) for uri in first_pass.inputFiles())
+        return first_pass.where("key = 'b'")
+
+    assert words(materialize_result(spark, compute)) == "2b"
+    assert passes and not any(path.exists() for path in passes)

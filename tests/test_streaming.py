@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, and however often they stop."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -98,3 +100,22 @@ def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, tmp_path):
     Path(tmp_path, CHECKPOINTS_FOLDER).rename(tmp_path / "elsewhere")
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         stream_feed_ingest(spark, data_dir, str(tmp_path))
+
+
+def test_with_an_interval_a_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    data_dir = write_tables(tmp_path / "raw", play_feed_1=[play(at(1))])
+    later = write_tables(tmp_path / "later", play_feed_1=[play(at(1), date=day(9)), play(at(2))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_feed_ingest, session, data_dir, str(tmp_path), "1 second")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                for file in Path(later, "play_feed_1.parquet").iterdir():
+                    file.rename(Path(data_dir, "play_feed_1.parquet", file.name))
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(running.result(), "time") == [(at(1),), (at(2),)]
