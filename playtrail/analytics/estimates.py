@@ -32,6 +32,9 @@ TRACKED_KEYS = 10_000
 # Where every task has a sketch for the same group, those of this many tasks are merged first.
 SKETCHES_PER_MERGE = 512
 
+# Games are dealt into this many blocks, so that no task has to hold the sketches of all of them.
+GAME_BLOCKS = 8
+
 
 def approx_active_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate daily, weekly and monthly users per game, and under a null game for all games together.
@@ -115,14 +118,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = materialize(
         parts.groupBy("game").agg(F.theta_union_agg("part", DISTINCT_SKETCH_BITS).alias("audience"))
     )
-    pairs = (
-        audiences.select(F.col("game").alias("game_a"), audiences.agg(F.collect_list("game")).scalar().alias("games"))
-        .select("game_a", F.explode("games").alias("game_b"))
-        .where("game_a < game_b")
-        .repartition(spark.sparkContext.defaultParallelism, "game_a", "game_b")
-        .join(audiences.toDF("game_a", "audience_a"), "game_a")
-        .join(audiences.toDF("game_b", "audience_b"), "game_b")
-    )
+    own_block, every_block = f"pmod(hash(game), {GAME_BLOCKS})", f"explode(sequence(0, {GAME_BLOCKS - 1}))"
+    meeting = ["block_a", "block_b"]
+    firsts = audiences.selectExpr("*", own_block, every_block).toDF("game_a", "audience_a", *meeting)
+    seconds = audiences.selectExpr("*", every_block, own_block).toDF("game_b", "audience_b", *meeting)
+    pairs = firsts.repartition(GAME_BLOCKS, *meeting).join(seconds, meeting).where("game_a < game_b")
     return pairs.select(
         "game_a",
         "game_b",

@@ -33,8 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    lines = (f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    print("\n".join(lines).replace("``", ""))
 
 
 def _update_marts(options: argparse.Namespace) -> None:
@@ -54,9 +54,12 @@ def _update_marts(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name) is not None}
-    unknown = [f"--{name.replace('_', '-')}" for name in given if name not in inspect.signature(job).parameters]
+    parameters = inspect.signature(job).parameters
+    unknown = [f"--{name.replace('_', '-')}" for name in given if name not in parameters]
     if unknown:
         raise argparse.ArgumentError(None, f"{options.job} takes no {', '.join(unknown)}")
+    if "days" in parameters and options.warehouse_dir and not options.days:
+        raise argparse.ArgumentError(None, f"{options.job} needs --days to run on a warehouse")
     result = job(build_session(options.master), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)

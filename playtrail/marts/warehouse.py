@@ -78,6 +78,13 @@ class Warehouse:
         """The latest day on which a play event arrived, as a scalar subquery."""
         return self.play_events().agg(F.max("date")).scalar()
 
+    def latest_properties(self) -> DataFrame:
+        """The session properties as they are stored right now, for a stream that outlives the runs that write them."""
+        table = SESSION_PROPERTIES.open(self.location)
+        if not table.is_built():
+            raise RuntimeError(f"{table.location.path} is missing or being rebuilt; start again once it is there")
+        return table.read()
+
     def sessions(self) -> DataFrame:
         """The properties of every play session that has an id, once per session."""
         table = self.table(SESSION_PROPERTIES)

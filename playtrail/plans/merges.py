@@ -1,6 +1,6 @@
-"""Daily jobs that do not drift: they revise what late rows change, yet read only their own feed days.
+"""Daily jobs that do not drift: they merge each day's feed rows into what is stored.
 
-They take ``days`` like the jobs in :mod:`playtrail.plans.daily`, and count on no day being left out.
+They take ``days`` like the jobs in :mod:`playtrail.plans.daily`, but refuse to leave out a day.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.steps import CREATORS, Run, Step, run_each_day
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.scratch import materialize, scratch_scope
-from playtrail.storage.tables import TableSpec
+from playtrail.storage.tables import DayTable, TableSpec
 
 MERGED_SESSIONS = TableSpec(
     "session_properties_merged", {**MERGEABLE_SCHEMA, "refreshed_on": "date"}, day="acquisition_date"
@@ -70,12 +70,22 @@ def session_creators_stable(
     return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_CREATORS]])
 
 
+def _has_eve(table: DayTable, run: Run) -> bool:
+    return table.has_finished(Run([run.eve]).name)
+
+
+def _require_eve(table: DayTable, run: Run) -> None:
+    if not _has_eve(table, run):
+        raise ValueError(f"{table.spec.name} would lack the rows of {run.eve}; run that day first")
+
+
 def _all_sessions(house: Warehouse) -> DataFrame:
     return mergeable_properties(house.play_events()).withColumn("refreshed_on", F.lit(None).cast("date"))
 
 
 def _merge_sessions(house: Warehouse, run: Run) -> None:
     table = house.table(MERGED_SESSIONS)
+    _require_eve(table, run)
     with scratch_scope(house.spark):
         outdated, revised = revise_sessions(table, house.play_events(run.days))
         revised = revised.withColumn("refreshed_on", F.lit(run.last_day))
@@ -101,8 +111,8 @@ def _all_players(house: Warehouse) -> DataFrame:
 
 def _merge_players(house: Warehouse, run: Run) -> None:
     table, log = house.table(MERGED_PLAYERS), house.table(TOUCHED_PLAYERS)
-    # Without a log, as after a full build of the sessions, anybody may have changed.
-    touched = log.read([run.last_day]) if log.has_finished(run.name) else None
+    # Without a log that reaches back to this table's last run, anybody may have changed.
+    touched = log.read([run.last_day]) if log.has_finished(run.name) and _has_eve(table, run) else None
     columns = list(USER_PROPERTIES.schema)
     with scratch_scope(house.spark):
         before = table.read() if touched is None else materialize(table.read_matching(touched, PLAYER))
@@ -114,6 +124,7 @@ def _merge_players(house: Warehouse, run: Run) -> None:
 def _add_first_creators(house: Warehouse, run: Run) -> None:
     # A session without a stored creator had no usable instance before, so the run's feed days hold them all.
     table = house.table(STABLE_CREATORS)
+    _require_eve(table, run)
     instances = with_plausible_date(social_instances(house.social_events(run.days)))
     of_new_sessions = unseen(openers(instances), table.read_before(run.name), SOCIAL_SESSION)
     table.append(with_creator_details(of_new_sessions, house.acquisitions()), run.name)

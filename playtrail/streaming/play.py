@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.functions.dates import utc_day
 from playtrail.marts.events import ENRICHED_EVENTS, EVENT_COLUMNS, PLAY_EVENTS, enrich
 from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, revise_sessions
-from playtrail.marts.properties import SESSION_PROPERTIES, describes_session
+from playtrail.marts.properties import describes_session
 from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
@@ -35,9 +35,7 @@ def stream_enrich_events(
     table = house.table(LIVE_ENRICHED_EVENTS)
 
     def append(events: DataFrame, run: str) -> None:
-        # Opened anew for each batch, since the daily run adds to it while the stream lives.
-        properties = SESSION_PROPERTIES.open(house.location).read()
-        table.append(enrich(events, properties), run)
+        table.append(enrich(events, house.latest_properties()), run)
 
     return keep_current(table, RawStreams(spark, data_dir).play_events().select("id", *EVENT_COLUMNS), append, interval)
 

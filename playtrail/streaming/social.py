@@ -17,7 +17,7 @@ from playtrail.marts.instances import (
     participation_events,
     with_plausible_date,
 )
-from playtrail.marts.properties import SESSION_PROPERTIES, platform_acquisitions
+from playtrail.marts.properties import platform_acquisitions
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.joins import matching, spread_join, unseen
 from playtrail.plans.steps import PROPERTIES
@@ -72,7 +72,7 @@ def stream_session_creators(
         creators.recover()
         if not creators.has_finished(run):
             incumbents, candidates = _contest(creators, instances, outdated, revised)
-            acquisitions = platform_acquisitions(SESSION_PROPERTIES.open(house.location).read())
+            acquisitions = platform_acquisitions(house.latest_properties())
             elected = session_creators(with_plausible_date(candidates), acquisitions)
             creators.upsert(incumbents, elected, SOCIAL_SESSION, run)
         instances.upsert(outdated, revised, _INSTANCE, run)

@@ -25,7 +25,9 @@ def spark() -> SparkSession:
         # Far from UTC and off the whole hour, so that any result that depends on the zone is wrong.
         "spark.sql.session.timeZone": "Pacific/Marquesas",
         # The inputs are too small to repay an optimising compiler, or a description of every plan.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

@@ -50,6 +50,7 @@ def test_a_job_takes_its_sources_from_a_file_and_writes_its_result(spark, playtr
         ("marts daily --data-dir raw --warehouse-dir marts", "--days goes with"),
         ("marts daily --days 2022-04-02..2022-04-01 --data-dir raw --warehouse-dir marts", "--days"),
         ("run session_funnel --data-dir raw --days 2022-04-01", "session_funnel takes no --days"),
+        ("run marts_backfill --data-dir raw --warehouse-dir marts", "marts_backfill needs --days"),
         ("run session_funnel --data-dir raw --sources missing.toml", "missing.toml"),
     ],
 )

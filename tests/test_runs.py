@@ -10,7 +10,7 @@ import pytest
 from playtrail.jobs import JOBS
 from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.chain import Mode, run_marts
-from playtrail.plans.merges import user_properties_daily
+from playtrail.plans.merges import session_creators_stable, session_properties_upsert, user_properties_daily
 from playtrail.plans.repairs import marts_backfill
 from playtrail.plans.steps import CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, run_chain
 from playtrail.quality.feeds import feed_validation
@@ -108,6 +108,24 @@ def test_a_late_row_hands_a_session_to_another_player(spark, tmp_path):
     assert values(players, "user_id", "acquisition_date", "changed_on") == [("2", day(2), day(2))]
 
 
+@pytest.mark.parametrize("job", [session_properties_upsert, session_creators_stable])
+def test_a_merge_refuses_to_leave_out_a_day(spark, small_dir, job):
+    with pytest.raises(ValueError, match=f"would lack the rows of {day(2)}"):
+        job(spark, small_dir, days=[day(1), day(3)])
+
+
+def test_players_catch_up_with_sessions_that_were_merged_without_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", play_feed_1=[play(at(1)), play(at(2), user_id=2, play_session_id="p2")])
+    user_properties_daily(spark, data_dir, str(tmp_path), [day(1)])
+    session_properties_upsert(spark, data_dir, str(tmp_path), [day(2)])
+    assert values(user_properties_daily(spark, data_dir, str(tmp_path), [day(3)]), "user_id") == [("1",), ("2",)]
+
+
+def test_streams_do_not_take_missing_properties_for_empty_ones(spark, small_dir):
+    with pytest.raises(RuntimeError, match="being rebuilt"):
+        Warehouse(spark, small_dir).latest_properties()
+
+
 def test_validation_sets_bad_rows_aside_whole(spark, tmp_path):
     rows = [social(at(9), "fine"), social(at(1), "late", date=day(9)), social(None, "untimed", date=day(9))]
     feed_validation(spark, write_tables(tmp_path / "raw", social_feed=rows), str(tmp_path))
