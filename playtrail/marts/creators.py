@@ -33,9 +33,7 @@ def session_creators(instances: DataFrame, acquisitions: DataFrame) -> DataFrame
     return with_creator_details(openers(instances), acquisitions, measured_on=instances)
 
 
-def with_creator_details(
-    creators: DataFrame, acquisitions: DataFrame, measured_on: DataFrame | None = None
-) -> DataFrame:
-    """Turn the instances that opened their sessions into rows of the creators table."""
+def with_creator_details(creators: DataFrame, acquisitions: DataFrame, measured_on: DataFrame) -> DataFrame:
+    """Turn instances that opened their sessions into creator rows; heavy users are looked for in ``measured_on``."""
     dated = spread_join(creators, acquisitions, ["user_id", "game"], "left", measured_on=measured_on)
     return with_creator_id(dated).selectExpr(*SESSION_CREATORS.schema)

@@ -121,17 +121,17 @@ class Warehouse:
         return self._stored_or(SESSION_CREATORS, self.fresh_creators)
 
     def fresh_creators(self) -> DataFrame:
-        """The creators that the instances and session properties now give, whichever are stored."""
+        """The creators derived anew from the instances and session properties, even if a table of them is stored."""
         return session_creators(*side_by_side(self.spark, self.instances, self.acquisitions))
 
     def interactions(self, days: Sequence[date] | None = None) -> DataFrame:
         """The session interactions."""
         return self._stored_or(SESSION_INTERACTIONS, self.fresh_interactions, days)
 
-    def fresh_interactions(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The interactions that the instances and creators now give, whichever are stored."""
+    def fresh_interactions(self) -> DataFrame:
+        """The interactions derived anew from the instances and creators, even if a table of them is stored."""
         creators = self.creators()
-        return session_interactions(self.instances(days), creators)
+        return session_interactions(self.instances(), creators)
 
     def openers(self) -> DataFrame:
         """The creators without ``id`` and ``acquisition_date``; deriving them takes only the social feed."""

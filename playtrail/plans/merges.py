@@ -19,6 +19,7 @@ from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, merge
 from playtrail.marts.players import PLAYER, USER_PROPERTIES, player_sessions, user_properties
 from playtrail.marts.properties import once_per_session
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import spread_join, unseen
 from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.steps import CREATORS, Run, Step, run_each_day
@@ -101,7 +102,7 @@ def _players(house: Warehouse, among: DataFrame | None = None) -> DataFrame:
     """User properties from the merged sessions, of all players or of those in ``among``."""
     owned = player_sessions(house.table(MERGED_SESSIONS).read().where("play_session_id IS NOT NULL"))
     if among is not None:
-        owned = spread_join(owned, among, PLAYER, "left_semi")
+        owned = spread_join(narrowed_to(owned, among, PLAYER), among, PLAYER, "left_semi")
     return user_properties(once_per_session(owned))
 
 
@@ -125,9 +126,11 @@ def _add_first_creators(house: Warehouse, run: Run) -> None:
     # A session without a stored creator had no usable instance before, so the run's feed days hold them all.
     table = house.table(STABLE_CREATORS)
     _require_eve(table, run)
-    instances = with_plausible_date(social_instances(house.social_events(run.days)))
-    of_new_sessions = unseen(openers(instances), table.read_before(run.name), SOCIAL_SESSION)
-    table.append(with_creator_details(of_new_sessions, house.acquisitions()), run.name)
+    earliest = openers(with_plausible_date(social_instances(house.social_events(run.days))))
+    candidates, acquisitions = side_by_side(house.spark, lambda: materialize(earliest), house.acquisitions)
+    new = unseen(candidates, narrowed_to(table.read_before(run.name), candidates, SOCIAL_SESSION), SOCIAL_SESSION)
+    rows = with_creator_details(new, narrowed_to(acquisitions, candidates, PLAYER), measured_on=candidates)
+    table.append(rows, run.name)
 
 
 _SESSIONS = Step(MERGED_SESSIONS, _all_sessions, _merge_sessions)

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playtrail.concurrency import side_by_side
-from playtrail.marts.creators import SESSION_CREATORS, session_creators, with_creator_id
-from playtrail.marts.instances import SOCIAL_INSTANCES, social_instances
-from playtrail.marts.interactions import SESSION_INTERACTIONS
+from playtrail.marts.creators import SESSION_CREATORS, openers, with_creator_details, with_creator_id
+from playtrail.marts.instances import SOCIAL_INSTANCES, SOCIAL_SESSION, social_instances
+from playtrail.marts.interactions import SESSION_INTERACTIONS, session_interactions
 from playtrail.marts.metrics import CAMPAIGN_METRICS, campaign_metrics
+from playtrail.marts.players import PLAYER
 from playtrail.marts.properties import (
     PROPERTIES_KEY,
     SESSION_PROPERTIES,
@@ -25,6 +26,7 @@ from playtrail.marts.properties import (
     session_properties,
 )
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import unseen
 from playtrail.sources.scope import with_lookback
 from playtrail.storage.tables import TableSpec
@@ -84,8 +86,8 @@ class Step:
 
 def _insert_unseen_sessions(house: Warehouse, run: Run) -> None:
     """Add the ids that are not stored yet, with properties from the run's rows of those ids alone."""
-    table = house.table(SESSION_PROPERTIES)
-    summaries = unseen(channel_summaries(house.play_events(run.days)), table.read_before(run.name), ["id"])
+    table, events = house.table(SESSION_PROPERTIES), house.play_events(run.days)
+    summaries = unseen(channel_summaries(events), narrowed_to(table.read_before(run.name), events, ["id"]), ["id"])
     table.append(properties_of(merge_summaries(summaries), *PROPERTIES_KEY), run.name)
 
 
@@ -96,14 +98,17 @@ def _reload_instances(house: Warehouse, run: Run) -> None:
 
 def _insert_unseen_creators(house: Warehouse, run: Run) -> None:
     """Add each session's earliest users among those not stored for it, even if it has a creator already."""
-    table = house.table(SESSION_CREATORS)
-    candidates = unseen(with_creator_id(house.instances(run.days)), table.read_before(run.name), ["id"])
-    table.append(session_creators(candidates, house.acquisitions()), run.name)
+    table, instances = house.table(SESSION_CREATORS), with_creator_id(house.instances(run.days))
+    candidates = unseen(instances, narrowed_to(table.read_before(run.name), instances, ["id"]), ["id"])
+    acquisitions = narrowed_to(house.acquisitions(), instances, PLAYER)
+    table.append(with_creator_details(openers(candidates), acquisitions, measured_on=instances), run.name)
 
 
 def _replace_interactions(house: Warehouse, run: Run) -> None:
     days = with_lookback(run.days, INTERACTIONS_LOOKBACK)
-    house.table(SESSION_INTERACTIONS).replace_days(house.fresh_interactions(days), days, run.name)
+    creators, instances = house.creators(), house.instances(days)
+    rows = session_interactions(instances, narrowed_to(creators, instances, SOCIAL_SESSION))
+    house.table(SESSION_INTERACTIONS).replace_days(rows, days, run.name)
 
 
 def _replace_metrics(house: Warehouse, run: Run) -> None:

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.counts import compare_rows
 from playtrail.operators.joins import matching, unseen
 from playtrail.operators.sizes import fits_broadcast, input_bytes
@@ -89,12 +90,13 @@ class DayTable:
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose key occurs in ``wanted``, which must be cheap to read.
 
-        Where the join needs a shuffle, the key columns alone are searched first, and whole rows are
-        read only from the days that hold a match.
+        A large table is searched in its key columns first, and whole rows are read only from the days
+        that hold a match.
         """
         stored = self.read()
-        if not (fits_broadcast(wanted) or fits_broadcast(stored)):
-            stored = self.read(distinct_days(matching(stored, wanted, keys), self.spec.day))
+        if not fits_broadcast(stored):
+            found = matching(narrowed_to(stored, wanted, keys), wanted, keys)
+            stored = self.read(distinct_days(found, self.spec.day))
         return matching(stored, wanted, keys)
 
     def overwrite(self, rows: DataFrame, run: str = FULL_BUILD) -> None:
@@ -227,8 +229,7 @@ class AppendableTable(DayTable):
         if self.is_built():
             rows = materialize(rows)
             stored = self.read_before(run, distinct_days(rows, self.spec.day))
-            # Few rows are broadcast for the semi-join, and the stored days then need no shuffle.
-            rows = unseen(rows, matching(stored, rows, rows.columns), rows.columns)
+            rows = unseen(rows, narrowed_to(stored, rows, rows.columns), rows.columns)
         self.append(rows, run)
 
     def read_added(self, run: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.dates import MINUTE, slot_start, time_slot, utc_day
 from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION, participation_events
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import matching, spread_join
 from playtrail.operators.sequences import join_spans
 from playtrail.sources.feeds import RawStreams
@@ -65,7 +66,8 @@ def _reached_bursts(stored: DataFrame, stays: DataFrame) -> tuple[DataFrame, Dat
     new_spans = stays.groupBy(*SOCIAL_SESSION, "slot").agg(
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
     )
-    old_spans = matching(stored, stays.select(*SOCIAL_SESSION).distinct(), SOCIAL_SESSION).selectExpr(
+    sessions = stays.select(*SOCIAL_SESSION).distinct()
+    old_spans = matching(narrowed_to(stored, stays, SOCIAL_SESSION), sessions, SOCIAL_SESSION).selectExpr(
         *SOCIAL_SESSION, "start_time", "end_time", "struct(*) AS stored"
     )
     joined = join_spans(new_spans.unionByName(old_spans, allowMissingColumns=True), SOCIAL_SESSION, BURST_GAP)

@@ -11,6 +11,8 @@ from playtrail.marts.events import ENRICHED_EVENTS, EVENT_COLUMNS, PLAY_EVENTS,
 from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, revise_sessions
 from playtrail.marts.properties import describes_session
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
+from playtrail.operators.sizes import input_bytes
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
 from playtrail.storage.tables import TableSpec
@@ -35,7 +37,10 @@ def stream_enrich_events(
     table = house.table(LIVE_ENRICHED_EVENTS)
 
     def append(events: DataFrame, run: str) -> None:
-        table.append(enrich(events, house.latest_properties()), run)
+        properties = house.latest_properties()
+        if input_bytes(events) < input_bytes(properties):
+            properties = narrowed_to(properties, events, ["play_session_id"])
+        table.append(enrich(events, properties), run)
 
     return keep_current(table, RawStreams(spark, data_dir).play_events().select("id", *EVENT_COLUMNS), append, interval)
 

@@ -17,8 +17,10 @@ from playtrail.marts.instances import (
     participation_events,
     with_plausible_date,
 )
+from playtrail.marts.players import PLAYER
 from playtrail.marts.properties import platform_acquisitions
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import matching, spread_join, unseen
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
@@ -72,7 +74,7 @@ def stream_session_creators(
         creators.recover()
         if not creators.has_finished(run):
             incumbents, candidates = _contest(creators, instances, outdated, revised)
-            acquisitions = platform_acquisitions(house.latest_properties())
+            acquisitions = narrowed_to(platform_acquisitions(house.latest_properties()), candidates, PLAYER)
             elected = session_creators(with_plausible_date(candidates), acquisitions)
             creators.upsert(incumbents, elected, SOCIAL_SESSION, run)
         instances.upsert(outdated, revised, _INSTANCE, run)
@@ -96,7 +98,7 @@ def _contest(
     if not orphaned.isEmpty():
         runners_up = spread_join(instances.read(), orphaned, SOCIAL_SESSION, "left_semi", nulls_match=True)
         rivals = rivals.union(runners_up.select(*_INSTANCE)).distinct()
-    return incumbents, unseen(rivals, outdated, _INSTANCE).union(newcomers)
+    return incumbents, materialize(unseen(rivals, outdated, _INSTANCE)).union(newcomers)
 
 
 def _revise_instances(table: DayTable, events: DataFrame) -> tuple[DataFrame, DataFrame]:

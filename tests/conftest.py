@@ -37,7 +37,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large ones: nothing is broadcast, and heavy keys are split."""
+    """A session that treats small tables as large ones: joins shuffle, and heavy keys are split."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_ROWS_SETTING, "1")

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import floor_div
+from playtrail.operators import bloom
 from playtrail.operators.counts import compare_rows, count_distinct_where
 from playtrail.operators.firsts import earliest_rows, first_row
 from playtrail.operators.joins import join_on, matching, spread_join, unseen
@@ -42,6 +43,15 @@ def test_spread_join_leaves_no_task_with_the_heavy_key(shuffling_spark):
     assert max(task_sizes) < sum(task_sizes) / 7
 
 
+def test_a_narrowed_history_keeps_every_match_and_little_else(shuffling_spark, monkeypatch):
+    # As many keys per word as twenty million keys put into the filter at its real size.
+    monkeypatch.setattr(bloom, "_WORDS", 1024)
+    history = shuffling_spark.range(100_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    kept = bloom.narrowed_to(history, history.where("id < 5000"), ["key"])
+    matches, others = kept.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert matches == 5000 and others < 0.015 * 95_000
+
+
 def test_null_keys_are_stored_keys_like_any_other(spark):
     rows, stored = (spark.createDataFrame(zip(keys), "key int") for keys in ([None, 1, 2], [None, 1, 1]))
     assert values(unseen(rows, stored, ["key"]), "key") == [(2,)]

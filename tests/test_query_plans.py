@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtrail.marts.metrics import campaign_metrics
-from playtrail.marts.properties import session_properties
+from playtrail.marts.players import PLAYER
+from playtrail.marts.properties import platform_acquisitions, session_properties
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import unseen
 from playtrail.sources.feeds import RawTables
 from playtrail.sources.scope import Scope
+from playtrail.storage.scratch import materialize
 from tests.comparing import values
 from tests.telemetry import at, day, social, write_tables
 
@@ -61,6 +64,12 @@ def test_stored_keys_need_no_broadcast(house, plan_of):
     assert "Broadcast" not in plan_of(unseen(events, events, ["id"]))
 
 
+def test_stored_sessions_are_narrowed_before_they_are_grouped_by_player(house, plan_of):
+    stored = materialize(session_properties(house.play_events()))
+    found = steps(plan_of(narrowed_to(platform_acquisitions(stored), house.social_events(), PLAYER)))
+    assert "Exchange" in found[found.index("BroadcastHashJoin") :]
+
+
 def test_a_feed_partitioned_by_date_is_read_on_the_run_days_only(spark, tmp_path):
     flat = write_tables(tmp_path / "flat", social_feed=[social(at(1), "old"), social(at(2), "new")])
     pq.write_to_dataset(pq.read_table(f"{flat}/social_feed.parquet"), tmp_path / "social_feed.parquet", ["date"])
