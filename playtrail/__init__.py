@@ -1,7 +1,7 @@
 """Session, player and social analytics for game telemetry, on Apache Spark.
 
-Every job is a function ``job(spark, data_dir, warehouse_dir=None)`` that returns a DataFrame.
-``data_dir`` holds the raw tables. ``warehouse_dir`` holds the stored ones: a job reads the marts it
-finds there and writes its own tables there. Without it, the job works in a new folder under
-``spark.checkpoint.dir``.
+Every job is a function ``job(spark, data_dir)`` that returns a DataFrame, and ``data_dir`` holds the
+raw tables. Jobs that use stored tables also take a ``warehouse_dir``: they read the marts they find
+there and write their own tables there. Without it, they work in a new folder under
+``spark.checkpoint.dir``. :mod:`playtrail.jobs` lists them all.
 """

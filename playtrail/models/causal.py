@@ -57,9 +57,13 @@ def adjusted_effect(
     """
 
     def predicted(fold: int) -> DataFrame:
-        rows, others = units.where(F.col("fold") == fold), units.where(F.col("fold") != fold)
-        rows = Classifier(treatment, numbers, categories).score(rows, others, "expected_treatment")
-        return Classifier(outcome, numbers, categories).score(rows, others, "expected_outcome")
+        others = units.where(F.col("fold") != fold)
+        expect_treatment, expect_outcome = side_by_side(
+            units.sparkSession,
+            lambda: Classifier(treatment, numbers, categories).fit(others, "expected_treatment"),
+            lambda: Classifier(outcome, numbers, categories).fit(others, "expected_outcome"),
+        )
+        return expect_outcome(expect_treatment(units.where(F.col("fold") == fold)))
 
     folds = side_by_side(units.sparkSession, *(partial(predicted, fold) for fold in range(_FOLDS)))
     surprises = union_all(folds).selectExpr(

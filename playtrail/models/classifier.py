@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -43,16 +43,16 @@ class Classifier:
     numbers: Sequence[str]
     categories: Sequence[str]
 
-    def score(self, rows: DataFrame, training: DataFrame, output: str = "score") -> DataFrame:
-        """Add to ``rows`` the probability of the label, learned from ``training`` alone."""
+    def fit(self, training: DataFrame, output: str = "score") -> Callable[[DataFrame], DataFrame]:
+        """Learn from ``training``, and return a function that adds the label's probability to any rows."""
         size, positives = training.agg(F.count("*"), F.count_if(self.label)).first()
         if positives in (0, size):
-            return rows.withColumn(output, F.lit((positives + 1) / (size + 2)))
+            return lambda rows: rows.withColumn(output, F.lit((positives + 1) / (size + 2)))
         model = LogisticRegression(
             regParam=1 / (size * PRIOR_DEVIATION**2), standardization=False, maxIter=60, tol=1e-5
         ).fit(self._vectorised(training).select("features", F.col(self.label).cast("double").alias("label")))
-        probability = vector_to_array(F.col("probability"))[1]
-        return model.transform(self._vectorised(rows)).select(*rows.columns, probability.alias(output))
+        probability = vector_to_array(F.col("probability"))[1].alias(output)
+        return lambda rows: model.transform(self._vectorised(rows)).select(*rows.columns, probability)
 
     def _vectorised(self, rows: DataFrame) -> DataFrame:
         numbers = {f"_{name}": F.expr(f"coalesce(double({name}), 0D)") for name in self.numbers}

@@ -44,8 +44,8 @@ def purchase_propensity(
 
 def _predict_for_players(house: Warehouse, outcome: str, split: TimeSplit) -> DataFrame:
     players = materialize(first_day_profiles(house).withColumn("split", split.of("acquisition_date")))
-    scored = Classifier(outcome, ENGAGEMENT, BACKGROUND).score(players, players.where("split = 'train'"))
-    return scored.select(*PLAYER, "split", outcome, "score")
+    score = Classifier(outcome, ENGAGEMENT, BACKGROUND).fit(players.where("split = 'train'"))
+    return score(players).select(*PLAYER, "split", outcome, "score")
 
 
 def session_virality_model(
@@ -64,8 +64,8 @@ def session_virality_model(
     days = _session_days(participation_events(house.social_events()))
     features = days.drop(*SOCIAL_SESSION, "day").columns
     sessions = materialize(outcomes.join(days, [*SOCIAL_SESSION, "day"], "left").withColumn("split", split.of("day")))
-    scored = Classifier("spread", features, ["game"]).score(sessions, sessions.where("split = 'train'"))
-    return scored.select(*SOCIAL_SESSION, "split", "spread", "score")
+    score = Classifier("spread", features, ["game"]).fit(sessions.where("split = 'train'"))
+    return score(sessions).select(*SOCIAL_SESSION, "split", "spread", "score")
 
 
 def _session_days(events: DataFrame) -> DataFrame:

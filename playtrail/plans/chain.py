@@ -52,11 +52,9 @@ def run_marts(
     mode = Mode(mode)
     if mode is not Mode.FULL and not days:
         raise ValueError(f"a {mode} run needs at least one day")
+    house = Warehouse(spark, data_dir, warehouse_dir, play_sources=sources)
     if mode is Mode.DEV:
-        folder = warehouse_dir and f"{warehouse_dir}/{DEVELOPMENT_FOLDER}"
-        house = Warehouse(spark, data_dir, folder, Scope(since=min(days)), sources)
-    else:
-        house = Warehouse(spark, data_dir, warehouse_dir, play_sources=sources)
+        house = Warehouse(spark, data_dir, (house.location / DEVELOPMENT_FOLDER).path, Scope(since=min(days)), sources)
 
     if mode is Mode.DAILY:
         for day in sorted(days):

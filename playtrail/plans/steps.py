@@ -112,8 +112,9 @@ def _replace_interactions(house: Warehouse, run: Run) -> None:
 
 
 def _replace_metrics(house: Warehouse, run: Run) -> None:
-    rows = campaign_metrics(house.interactions(run.days), house.labels())
-    house.table(CAMPAIGN_METRICS).replace_days(rows, run.days, run.name)
+    interactions = house.interactions(run.days)
+    labels = narrowed_to(house.labels(), interactions.selectExpr("session_creator AS user_id"), ["user_id"])
+    house.table(CAMPAIGN_METRICS).replace_days(campaign_metrics(interactions, labels), run.days, run.name)
 
 
 PROPERTIES = Step(SESSION_PROPERTIES, lambda house: session_properties(house.play_events()), _insert_unseen_sessions)

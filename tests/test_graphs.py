@@ -16,6 +16,8 @@ from playtrail.plain_sql import plain_sql
 from playtrail.storage.scratch import materialize
 from tests.comparing import from_marts, run_sql, values
 
+pytestmark = pytest.mark.slow
+
 
 def components_of(nodes, edges):
     """Each node's component, as a set."""

@@ -6,6 +6,8 @@ from playtrail.jobs import JOBS
 from playtrail.plain_sql import has_plain_sql
 from tests.comparing import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
 EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
 
 

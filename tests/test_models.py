@@ -14,6 +14,8 @@ from playtrail.sources.feeds import PURCHASE
 from tests.comparing import from_marts, values
 from tests.telemetry import at, play, write_tables
 
+pytestmark = pytest.mark.slow
+
 SPLIT = "CASE WHEN {0} <= '2022-04-09' THEN 'train' WHEN {0} <= '2022-04-23' THEN 'test' ELSE 'new' END"
 OF_PLAYER = "e.user_id = p.user_id AND e.game = p.game"
 IN_NEXT_WEEK = f"""
@@ -84,8 +86,8 @@ def test_later_days_change_a_players_outcomes_but_no_feature(spark, tmp_path):
 
 def test_training_without_both_outcomes_gives_a_constant(spark):
     rows = spark.range(10).selectExpr("id", "id > 7 AS label", "string(id % 2) AS kind")
-    scored = Classifier("label", ["id"], ["kind"]).score(rows, rows.where("id <= 7"))
-    assert set(values(scored, "score")) == {(0.1,)}
+    score = Classifier("label", ["id"], ["kind"]).fit(rows.where("id <= 7"))
+    assert set(values(score(rows), "score")) == {(0.1,)}
 
 
 def test_segments_are_compact_and_settled(spark, samples):

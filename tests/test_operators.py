@@ -8,7 +8,7 @@ from playtrail.functions.dates import floor_div
 from playtrail.operators import bloom
 from playtrail.operators.counts import compare_rows, count_distinct_where
 from playtrail.operators.firsts import earliest_rows, first_row
-from playtrail.operators.joins import join_on, matching, spread_join, unseen
+from playtrail.operators.joins import MIN_ROWS_SETTING, join_on, matching, spread_join, unseen
 from playtrail.operators.percentiles import exact_percentiles
 from playtrail.operators.sequences import running, with_next
 from tests.comparing import assert_same_rows, values
@@ -30,11 +30,10 @@ def test_spread_join_gives_the_rows_of_a_plain_join(shuffling_spark, how, nulls_
     assert_same_rows(spread, join_on(facts, lookup, ["key"], how, nulls_match=nulls_match))
 
 
-def test_spread_join_leaves_no_task_with_the_heavy_key(shuffling_spark):
-    session = shuffling_spark.newSession()
-    for name, value in shuffling_spark.conf.getAll.items():
-        if "autoBroadcast" in name or "playtrail" in name:
-            session.conf.set(name, value)
+def test_spread_join_leaves_no_task_with_the_heavy_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_ROWS_SETTING, "1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
 
@@ -43,6 +42,21 @@ def test_spread_join_leaves_no_task_with_the_heavy_key(shuffling_spark):
     assert max(task_sizes) < sum(task_sizes) / 7
 
 
+def test_spread_join_gives_the_same_rows_after_map_outputs_are_lost(shuffling_spark):
+    environment = shuffling_spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles():
+        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    joined = spread_join(skewed(shuffling_spark), shuffling_spark.range(101).toDF("key"), ["key"])
+    earlier = shuffles()
+    expected = sorted(joined.collect())
+    for shuffle in shuffles() - earlier:
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    assert shuffles() - earlier and sorted(joined.collect()) == expected
+
+
 def test_a_narrowed_history_keeps_every_match_and_little_else(shuffling_spark, monkeypatch):
     # As many keys per word as twenty million keys put into the filter at its real size.
     monkeypatch.setattr(bloom, "_WORDS", 1024)

@@ -18,6 +18,8 @@ from playtrail.sources.schemas import SchemaMismatch
 from tests.comparing import assert_matches_sql, values
 from tests.telemetry import at, day, label, play, social, write_tables
 
+pytestmark = pytest.mark.slow
+
 REPORTS_ON_MARTS = ("session_funnel", "cohort_retention", "campaign_rollup", "social_recruits", "top_creators")
 
 

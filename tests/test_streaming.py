@@ -17,6 +17,8 @@ from playtrail.streaming.social import stream_session_creators
 from tests.comparing import assert_matches_sql, values
 from tests.telemetry import at, day, messy_tables, play, social, write_tables
 
+pytestmark = pytest.mark.slow
+
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
