@@ -41,6 +41,35 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return join_on(rows, wanted.select(*keys), keys, "left_semi", nulls_match=True)
 
 
+def key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts each row's key is to be split, or None if no key is heavy.
+
+    Keys are counted by hash bucket, which keeps the count's shuffle small. A bucket is heavy if it
+    exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
+    """
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(settings.get(MIN_ROWS_SETTING, None) or DEFAULT_MIN_ROWS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(16 * partitions))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+    fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(min_rows))).scalar()
+    heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
+    if not heavy:
+        return None
+    # Parts of a sixteenth of a share even out, although several of them land in one partition.
+    parts = ", ".join(f"{row.bucket}L, {math.ceil(16 * row.shares)}" for row in heavy)
+    return F.coalesce(F.try_element_at(F.expr(f"map({parts})"), bucket), F.lit(1))
+
+
+def row_salt(rows: DataFrame, splits: Column) -> Column:
+    """A number below ``splits`` for each row. Unlike ``rand()``, it is the same when a task is retried.
+
+    The row's values spread a key that arrives in one partition, and the partition spreads identical rows.
+    """
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), splits).cast("int")
+
+
 class SkewedFacts:
     """The left side of one or more joins, in which a single key may hold a large share of the rows.
 
@@ -61,8 +90,7 @@ class SkewedFacts:
         """The same rows as :func:`join_on` gives."""
         if self._is_small or fits_broadcast(lookup) or self._splits is None:
             return join_on(self.rows, lookup, self.keys, how, nulls_match=nulls_match)
-        # The input partition spreads even identical rows, and unlike rand() it is the same on a retry.
-        salted = self.rows.withColumn("_salt", F.spark_partition_id() % self._splits)
+        salted = self.rows.withColumn("_salt", row_salt(self.rows, self._splits))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._splits - 1)))
         return join_on(salted, repeated, [*self.keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
@@ -72,23 +100,7 @@ class SkewedFacts:
 
     @cached_property
     def _splits(self) -> Column | None:
-        """Into how many parts each row's key is to be split, or None if no key is heavy.
-
-        Keys are counted by hash bucket, which keeps the count's shuffle small. A bucket is heavy if it
-        exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
-        """
-        settings = self.rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_ROWS_SETTING, None) or DEFAULT_MIN_ROWS)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(16 * partitions))
-        sizes = self.measured_on.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
-        fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(min_rows))).scalar()
-        heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
-        if not heavy:
-            return None
-        # Parts of a quarter share stay small even where several of them land in one partition.
-        parts = ", ".join(f"{row.bucket}L, {math.ceil(4 * row.shares)}" for row in heavy)
-        return F.coalesce(F.try_element_at(F.expr(f"map({parts})"), bucket), F.lit(1))
+        return key_splits(self.measured_on, self.keys)
 
 
 def spread_join(
