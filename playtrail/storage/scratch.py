@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.storage.locations import Location, OwnFolder
 
+# The environment variable that names the folder of a local session without ``spark.checkpoint.dir``.
+LOCAL_FOLDER_VARIABLE = "PLAYTRAIL_SCRATCH_DIR"
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to its own."""
+    """The folder named by ``spark.checkpoint.dir``, which a cluster must set.
+
+    A local session without it uses the folder in ``PLAYTRAIL_SCRATCH_DIR``, or else Spark's warehouse.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtrail-"))
-        path = context.getCheckpointDir()
+        path = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return Location(spark, path)
 
 
@@ -64,6 +71,33 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _written(compute(), folder)
 
 
+def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the materialized result of the one before, which is removed once it has been used."""
+    used: OwnFolder | None = None
+    for step in steps:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            rows = _written(step(rows), folder)
+        if used is not None:
+            used.remove()
+        used = folder
+    return rows
+
+
 def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files as it ends, instead of at some later garbage collection."""
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES)
