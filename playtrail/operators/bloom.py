@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.sizes import fits_broadcast
+from playtrail.storage.scratch import materialize
 
-# The broadcast has at most this many rows of two bigints, however many keys there are. Twenty million
-# keys let about 1% of the other rows through; with ten times as many the filter has little effect.
+# A filter is broadcast as at most this many rows of two bigints. With this many keys, it lets about 1% of the
+# other rows through.
 _WORDS = 2**22
+_KEYS_PER_FILTER = 20_000_000
+
+# More scans than this cost more than the shuffle that they would save.
+_MAX_FILTERS = 16
 
 # A key sets four bits of one word, chosen by the six bits of its hash at each of these places.
 _BIT_PLACES = (32, 38, 44, 50)
 
+_log = logging.getLogger(__name__)
+
 
 def narrowed_to(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``history`` whose key occurs in ``wanted``, and a few others; an exact join must follow.
+    """All rows of ``history`` whose key occurs in ``wanted``, and a few others; an exact step must follow.
 
-    The keys of ``wanted`` go into a Bloom filter of fixed size, which ``history`` passes as it is
-    scanned. Null equals null. A history that can be broadcast needs no shuffle anyway, and is left whole.
+    The keys of ``wanted`` go into a Bloom filter, which ``history`` passes as it is scanned. Null equals null.
+    They are counted first, and more than one filter holds are dealt over several, each with a scan of its own.
+    Where that would not pay, the history is returned whole and a warning says so.
     """
-    if fits_broadcast(history):
-        return history
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"pmod({hashed}, {_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in _BIT_PLACES)
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return history.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    filters = wanted.selectExpr(f"approx_count_distinct({hashed}, 0.1)").first()[0] // _KEYS_PER_FILTER + 1
+    if filters > _MAX_FILTERS:
+        _log.warning("too many values of %s to filter by; all rows will be shuffled", ", ".join(keys))
+        return history
+
+    def passing(number: int) -> DataFrame:
+        share = f"pmod(hash({hashed}), {filters}) = {number}"
+        words = wanted.where(share).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return history.where(share).join(
+            F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi"
+        )
+
+    return reduce(DataFrame.union, (materialize(passing(number)) for number in range(1, filters)), passing(0))

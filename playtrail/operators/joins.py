@@ -44,20 +44,20 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 def key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts each row's key is to be split, or None if no key is heavy.
 
-    Keys are counted by hash bucket, which keeps the count's shuffle small. A bucket is heavy if it
-    exceeds a shuffle partition's fair share, so fewer buckets than partitions are ever collected.
+    Keys are counted in sixteen hash buckets per shuffle partition, which bounds both the count's shuffle and
+    what is collected. A bucket is heavy if it exceeds a partition's fair share.
     """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_ROWS_SETTING, None) or DEFAULT_MIN_ROWS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(16 * partitions))
-    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
-    fair_share = sizes.agg(F.greatest(F.sum("rows") / partitions, F.lit(min_rows))).scalar()
-    heavy = sizes.select("bucket", (F.col("rows") / fair_share).alias("shares")).where("shares > 1").collect()
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(sum(sizes.values()) / partitions, min_rows)
+    heavy = {number: size / fair_share for number, size in sizes.items() if size > fair_share}
     if not heavy:
         return None
     # Parts of a sixteenth of a share even out, although several of them land in one partition.
-    parts = ", ".join(f"{row.bucket}L, {math.ceil(16 * row.shares)}" for row in heavy)
+    parts = ", ".join(f"{number}L, {math.ceil(16 * shares)}" for number, shares in heavy.items())
     return F.coalesce(F.try_element_at(F.expr(f"map({parts})"), bucket), F.lit(1))
 
 
@@ -78,7 +78,8 @@ class SkewedFacts:
     repeated for each salt. Adaptive execution cannot be relied on for this, since it does not split
     a join whose partitioning is shared with an aggregation.
 
-    If ``rows`` is costly to compute, ``measured_on`` gives a cheaper frame with the same heavy keys.
+    If ``rows`` is costly to compute, ``measured_on`` gives a cheaper frame with the same heavy keys. It may
+    lack some of the key columns, and the others then decide alone which keys are heavy.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], measured_on: DataFrame | None = None):
@@ -100,7 +101,7 @@ class SkewedFacts:
 
     @cached_property
     def _splits(self) -> Column | None:
-        return key_splits(self.measured_on, self.keys)
+        return key_splits(self.measured_on, [key for key in self.keys if key in self.measured_on.columns])
 
 
 def spread_join(

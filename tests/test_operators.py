@@ -1,5 +1,7 @@
 """The general operators, against the obvious way to compute the same."""
 
+from statistics import median
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from playtrail.operators.counts import compare_rows, count_distinct_where
 from playtrail.operators.firsts import earliest_rows, first_row
 from playtrail.operators.joins import MIN_ROWS_SETTING, join_on, matching, spread_join, unseen
 from playtrail.operators.percentiles import exact_percentiles
+from playtrail.operators.ranges import join_within
 from playtrail.operators.sequences import running, with_next
 from tests.comparing import assert_same_rows, values
 
@@ -30,16 +33,18 @@ def test_spread_join_gives_the_rows_of_a_plain_join(shuffling_spark, how, nulls_
     assert_same_rows(spread, join_on(facts, lookup, ["key"], how, nulls_match=nulls_match))
 
 
-def test_spread_join_leaves_no_task_with_the_heavy_key(spark):
+@pytest.mark.parametrize("input_partitions", [1, 8])
+def test_spread_join_leaves_no_task_with_the_heavy_key(spark, input_partitions):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_ROWS_SETTING, "1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
 
-    joined = spread_join(skewed(session, 30_000), session.range(101).toDF("key"), ["key"])
+    facts = session.range(30_000, numPartitions=input_partitions).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = spread_join(facts, session.range(30_000).toDF("key"), ["key"])
     task_sizes = [size for (size,) in values(joined.groupBy(F.spark_partition_id()).count(), "count")]
-    assert max(task_sizes) < sum(task_sizes) / 7
+    assert max(task_sizes) < min(sum(task_sizes) / 7, 2 * median(task_sizes))
 
 
 def test_spread_join_gives_the_same_rows_after_map_outputs_are_lost(shuffling_spark):
@@ -57,13 +62,15 @@ def test_spread_join_gives_the_same_rows_after_map_outputs_are_lost(shuffling_sp
     assert shuffles() - earlier and sorted(joined.collect()) == expected
 
 
-def test_a_narrowed_history_keeps_every_match_and_little_else(shuffling_spark, monkeypatch):
+@pytest.mark.parametrize("wanted", [5_000, 20_000])
+def test_a_narrowed_history_keeps_every_match_and_little_else(shuffling_spark, monkeypatch, wanted):
     # As many keys per word as twenty million keys put into the filter at its real size.
     monkeypatch.setattr(bloom, "_WORDS", 1024)
+    monkeypatch.setattr(bloom, "_KEYS_PER_FILTER", 5_000)
     history = shuffling_spark.range(100_000).selectExpr("id", "string(nullif(id, 0)) AS key")
-    kept = bloom.narrowed_to(history, history.where("id < 5000"), ["key"])
-    matches, others = kept.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
-    assert matches == 5000 and others < 0.015 * 95_000
+    kept = bloom.narrowed_to(history, history.where(f"id < {wanted}"), ["key"])
+    matches, others = kept.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})").first()
+    assert matches == wanted and others < 0.015 * (100_000 - wanted)
 
 
 def test_null_keys_are_stored_keys_like_any_other(spark):
@@ -119,3 +126,14 @@ def test_running_totals_carry_across_slots(spark):
     expected = rows.withColumns({"amount": F.sum("amount").over(so_far), "low": F.min("low").over(so_far)})
     found = running(rows, ["key"], "time", floor_div(F.col("time"), 40), {"amount": F.sum, "low": F.min})
     assert_same_rows(found, expected)
+
+
+def test_moments_meet_every_span_that_holds_them_once(spark):
+    points = [-(2**57), -1, 0, 2**32 - 1, 2**32, 2**33, 2**37, 2**41, 2**57]
+    moments = spark.createDataFrame([(1, point) for point in points], "key int, at bigint")
+    extents = [(first, last) for first in points for last in points if first <= last]
+    spans = spark.createDataFrame(
+        [(key, *extent) for key in (1, 2) for extent in extents], "key int, first bigint, last bigint"
+    )
+    expected = [(point, first, last) for point in points for first, last in extents if first <= point <= last]
+    assert values(join_within(moments, spans, ["key"]), "at", "first", "last") == expected
