@@ -10,6 +10,9 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# A row that claims to be older than this when it arrives has a wrong clock.
+MAX_PLAUSIBLE_LAG_DAYS = 30
+
 
 def floor_div(value: Column, width: int) -> Column:
     """Integer division towards minus infinity, exact for every bigint."""
@@ -31,6 +34,16 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
+def plausible_time(arrival: str, time: str) -> Column:
+    """``time``, or null if it lies after the day of ``arrival`` or too long before it."""
+    return F.when(F.datediff(arrival, utc_day(time)).between(0, MAX_PLAUSIBLE_LAG_DAYS), F.col(time))
+
+
+def event_day(arrival: str, time: str) -> Column:
+    """The day on which something happened: by its own time where that is plausible, else its day of ``arrival``."""
+    return F.coalesce(utc_day(plausible_time(arrival, time)), arrival)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

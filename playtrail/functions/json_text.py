@@ -28,3 +28,19 @@ def strict_object_keys(text: Column) -> Column:
     closes_once = F.instr(text, "}") == F.length(text)
     is_one_value = closes_once | (F.json_object_keys(wrapped) == F.array(F.lit("text"), end_mark))
     return F.when(text.rlike(_TOKENS_IN_BRACES) & is_one_value, F.array_distinct(F.json_object_keys(text)))
+
+
+def sole_string(text: Column, key: str) -> Column:
+    """The top-level value of ``key`` if ``text`` is a valid object that has it once, as a string; else null."""
+    value = F.from_json(text, f"{key} variant")[key]
+    return F.when(_has_once(text, key) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+
+
+def sole_integer(text: Column, key: str) -> Column:
+    """Like :func:`sole_string`, for a number without fraction or exponent that fits a bigint."""
+    return F.when(_has_once(text, key), F.from_json(text, f"{key} bigint")[key])
+
+
+def _has_once(text: Column, key: str) -> Column:
+    mentions = F.filter(F.json_object_keys(text), lambda name: name == key)
+    return strict_object_keys(text).isNotNull() & (F.size(mentions) == 1)

@@ -50,5 +50,5 @@ def string_param(params: Column | str, key: Column | str) -> Column:
 
 
 def whole_number_param(params: Column | str, key: str) -> Column:
-    """The first complete number of up to nine digits under ``key`` in parameter text, or null."""
-    return first_match(params, F.lit(rf'"\Q{key}\E": *([0-9]{{1,9}}) *[,}}]')).cast("bigint")
+    """The first whole number under ``key`` in parameter text, or null if there is none that fits a bigint."""
+    return first_match(params, F.lit(rf'"\Q{key}\E": *(-?[0-9]++) *[,}}]')).try_cast("bigint")

@@ -61,6 +61,7 @@ def test_string_param_takes_the_first_complete_value(spark):
 
 def test_whole_number_param_takes_no_part_of_a_number(spark):
     numbers = {'{"n":99}': 99, '{"n": 7 ,"m":1}': 7, '{"n":1.5}': None, '{"n":49': None, '{"n":"9"}': None}
+    numbers |= {'{"n":-5}': -5, f'{{"n":{2**63 - 1}}}': 2**63 - 1, f'{{"n":{2**63}}}': None}
     assert evaluate(spark, whole_number_param("text", "n"), "text string", zip(numbers)) == list(numbers.values())
 
 
