@@ -7,23 +7,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtrail.marts.players import retention_by_age, with_active_dates, with_social_start
+from playtrail.marts.players import (
+    COHORT_RETENTION,
+    retention_by_age,
+    retention_of_cohorts,
+    with_active_dates,
+    with_social_start,
+)
 from playtrail.marts.properties import SOCIAL_CHANNEL
 from playtrail.marts.warehouse import Warehouse
-from playtrail.sources.schemas import parse_schema
-from playtrail.storage.tables import TableSpec
-
-COHORT_RETENTION = TableSpec(
-    "cohort_retention",
-    parse_schema(
-        """acquisition_date date, game string, first_country_code string, first_channel string, age int,
-        cohort_size bigint, retained bigint, retention double"""
-    ),
-    day="acquisition_date",
-    cluster_by=("game", "first_country_code"),
-)
 
-COHORT_AGES = (*range(8), 14, 30)
 LIFT_AGES = (1, 3, 7, 14)
 FITTED_AGES = range(1, 15)
 
@@ -34,11 +27,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     A cohort is the players of one day, game, first country and first channel.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
-    players = with_active_dates(house.players(), house.play_events())
-    attributes = ["game", "first_country_code", "first_channel"]
-    cohorts = retention_by_age(players, attributes, COHORT_AGES, house.last_play_day())
-    rows = cohorts.withColumn("retention", F.col("retained") / F.col("players"))
-    return house.store(COHORT_RETENTION, rows.withColumnRenamed("players", "cohort_size"))
+    return house.store(COHORT_RETENTION, retention_of_cohorts(house.players(), house.player_days()))
 
 
 def social_retention_lift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -48,7 +37,7 @@ def social_retention_lift(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     on_platform = house.players().where(F.col("first_channel") == SOCIAL_CHANNEL)
-    players = with_social_start(with_active_dates(on_platform, house.play_events()), house.participations())
+    players = with_social_start(with_active_dates(on_platform, house.player_days()), house.participations())
     cohorts = retention_by_age(players, ["game", "is_social"], LIFT_AGES, house.last_play_day())
     groups = cohorts.groupBy("game", "age").agg(
         F.expr("sum(IF(is_social, players, 0)) AS social_players"),
@@ -63,7 +52,7 @@ def social_retention_lift(spark: SparkSession, data_dir: str, warehouse_dir: str
 def retention_curve_fit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a power law to each game's retention over its first two weeks, and project it to day 30."""
     house = Warehouse(spark, data_dir, warehouse_dir)
-    players = with_active_dates(house.players(), house.play_events())
+    players = with_active_dates(house.players(), house.player_days())
     # Every player has reached age 0, which is not fitted but keeps a game without any point in the report.
     rates = (
         retention_by_age(players, ["game"], (0, *FITTED_AGES), house.last_play_day())

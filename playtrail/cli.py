@@ -16,7 +16,7 @@ from playtrail.sources.feeds import PLAY_SOURCES, PlaySource, parse_sources
 from playtrail.sources.scope import day_range
 
 # The options of ``run`` that are handed on to the job, under the same name.
-_JOB_OPTIONS = ("warehouse_dir", "days", "since", "interval", "sources")
+_JOB_OPTIONS = ("warehouse_dir", "days", "since", "interval", "sources", "windows", "cut_off")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,6 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("playtrail").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
+    options.windows = dict(getattr(options, "window", None) or ()) or None
     try:
         options.command(options)
     except argparse.ArgumentError as error:
@@ -48,6 +49,7 @@ def _update_marts(options: argparse.Namespace) -> None:
         options.days or (),
         sources=options.sources or PLAY_SOURCES,
         redo=options.redo,
+        windows=options.windows,
     )
 
 
@@ -58,8 +60,10 @@ def _run_job(options: argparse.Namespace) -> None:
     unknown = [f"--{name.replace('_', '-')}" for name in given if name not in parameters]
     if unknown:
         raise argparse.ArgumentError(None, f"{options.job} takes no {', '.join(unknown)}")
-    if "days" in parameters and options.warehouse_dir and not options.days:
-        raise argparse.ArgumentError(None, f"{options.job} needs --days to run on a warehouse")
+    for name in ("days", "cut_off"):
+        # These default to days of the sample data, which must never be applied to a real warehouse.
+        if options.warehouse_dir and name not in given and name in parameters and parameters[name].default:
+            raise argparse.ArgumentError(None, f"{options.job} needs --{name.replace('_', '-')} to run on a warehouse")
     result = job(build_session(options.master), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
@@ -72,6 +76,11 @@ def _days(text: str) -> tuple[date, ...]:
     return day_range(date.fromisoformat(first), date.fromisoformat(last or first))
 
 
+def _window(text: str) -> tuple[str, int]:
+    mart, _, days = text.partition("=")
+    return mart, int(days)
+
+
 def _sources(path: str) -> tuple[PlaySource, ...]:
     try:
         return parse_sources(Path(path).read_text(encoding="utf-8"))
@@ -84,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data-dir", required=True, help="folder of the raw tables")
     shared.add_argument("--days", type=_days, action="extend", help="a day, or FIRST..LAST; may be repeated")
     shared.add_argument("--sources", type=_sources, help="TOML file that lists the play sources")
+    shared.add_argument("--window", type=_window, action="append", help="MART=DAYS that a run covers; may be repeated")
     shared.add_argument("--master", help="Spark master, unless spark-submit names one")
 
     parser = argparse.ArgumentParser(prog="playtrail", description=__doc__)
@@ -100,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--warehouse-dir", help="folder of the stored tables; without it, none are kept")
     run.add_argument("--since", type=date.fromisoformat, help="first day of a development build")
+    run.add_argument("--cut-off", type=date.fromisoformat, help="erase the accounts not seen since this day")
     run.add_argument("--interval", help="keep a stream running, with a batch this often, such as '5 minutes'")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run_job)

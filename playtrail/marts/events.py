@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtrail.functions.dates import micros_between
 from playtrail.operators.joins import spread_join
@@ -41,8 +42,10 @@ def enrich(events: DataFrame, properties: DataFrame) -> DataFrame:
         "ab_test AS session_ab_test",
         "ab_group AS session_ab_group",
     )
+    # Only an event with a session can have a partner, so no other one needs its key computed.
+    keyed = events.select(F.when(F.isnotnull("play_session_id"), F.col("id")).alias("id"), *EVENT_COLUMNS)
     return (
-        spread_join(events, partners, ["id", "play_session_id"], "left")
+        spread_join(keyed, partners, ["id", "play_session_id"], "left", measured_on=events.select("play_session_id"))
         .withColumn("micros_in_session", micros_between("acquisition_time", "time"))
         .selectExpr(*ENRICHED_EVENTS.schema)
     )

@@ -40,3 +40,10 @@ def session_interactions(instances: DataFrame, creators: DataFrame) -> DataFrame
 def by_others(interactions: DataFrame) -> DataFrame:
     """The interactions in which a known user visits another known user's session."""
     return interactions.where("user_id != session_creator")
+
+
+def guest_visits(instances: DataFrame, creators: DataFrame) -> DataFrame:
+    """Each instance with every other known user who created its session, in whichever country."""
+    session = ["game", "social_session_id"]
+    hosts = creators.selectExpr(*session, "user_id AS session_creator").distinct()
+    return by_others(spread_join(instances.select(*session, "user_id", "date"), hosts, session))

@@ -17,7 +17,7 @@ from playtrail.marts.properties import (
 )
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.scratch import materialize
-from playtrail.storage.tables import DayTable
+from playtrail.storage.tables import DayTable, TableSpec
 
 MERGE_STATE = parse_schema(
     """user_seen_at timestamp, entry_point_seen_at timestamp, greatest_url string, greatest_test string,
@@ -25,6 +25,13 @@ MERGE_STATE = parse_schema(
 )
 MERGEABLE_SCHEMA = {**SESSION_PROPERTIES.schema, **MERGE_STATE}
 
+MERGED_SESSIONS = TableSpec(
+    "session_properties_merged",
+    {**MERGEABLE_SCHEMA, "refreshed_on": "date"},
+    day="acquisition_date",
+    indexed_by=("play_session_id",),
+)
+
 
 def mergeable_properties(events: DataFrame) -> DataFrame:
     """The session properties of ``events``, as rows of ``MERGEABLE_SCHEMA``."""
@@ -39,7 +46,7 @@ def revise_sessions(table: DayTable, events: DataFrame) -> tuple[DataFrame, Data
     if not table.is_built():
         return table.read(), mergeable_properties(events)
     summaries = materialize(session_summaries(events))
-    outdated = materialize(table.read_matching(summaries, ["play_session_id"]))
+    outdated = materialize(table.read_matching(summaries))
     return outdated, _spelled_out(merge_summaries(summaries.unionByName(_reopened(outdated))))
 
 

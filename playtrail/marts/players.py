@@ -10,7 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.operators.firsts import first_row
+from playtrail.functions.dates import event_day, plausible_time
+from playtrail.operators.firsts import first_row, top_ranked
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.tables import TableSpec
 
@@ -27,6 +28,28 @@ USER_PROPERTIES = TableSpec(
     cluster_by=("game",),
 )
 
+# The user properties as daily runs keep them: a version for each day on which a player changed.
+PLAYER_VERSIONS = TableSpec(
+    "user_properties_versions",
+    {**USER_PROPERTIES.schema, "changed_on": "date", "is_deleted": "boolean"},
+    day="changed_on",
+    cluster_by=("game",),
+)
+
+PLAYER_DAYS = TableSpec("player_days", parse_schema("user_id string, game string, date date"), day="date")
+
+COHORT = ("acquisition_date", "game", "first_country_code", "first_channel")
+COHORT_AGES = (*range(8), 14, 30)
+COHORT_RETENTION = TableSpec(
+    "cohort_retention",
+    parse_schema(
+        """acquisition_date date, game string, first_country_code string, first_channel string, age int,
+        cohort_size bigint, retained bigint, retention double"""
+    ),
+    day="acquisition_date",
+    cluster_by=("game", "first_country_code"),
+)
+
 USER_PROPERTIES_HISTORY = TableSpec(
     "user_properties_history",
     parse_schema(
@@ -68,15 +91,32 @@ def user_properties(owned_sessions: DataFrame) -> DataFrame:
     return players.select(*PLAYER, "first_session.*", "sessions", "last_session_date", "first_purchase_date")
 
 
+def current_players(versions: DataFrame) -> DataFrame:
+    """The latest version of each player who has not been deleted."""
+    latest = top_ranked(versions, PLAYER, [F.desc_nulls_last("changed_on")])
+    return latest.where("NOT is_deleted").drop("is_deleted", "rank")
+
+
 def attribute_history(owned_sessions: DataFrame) -> DataFrame:
-    """One row per player of :func:`player_sessions` and span of days whose last sessions agree."""
-    attributes = F.expr("struct(first_country_code, first_channel, first_app_version) AS attributes")
-    closing = F.max(F.struct("acquisition_time", "play_session_id", attributes))["attributes"]
-    days = owned_sessions.groupBy(*PLAYER, F.expr("acquisition_date AS valid_from")).agg(closing.alias("attributes"))
+    """One row per player of :func:`player_sessions` and span of days with the same latest known values."""
+    names = ("first_country_code", "first_channel", "first_app_version")
+    time = plausible_time("acquisition_date", "acquisition_time")
+
+    def closing(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct(time, "play_session_id", name)))[name].alias(name)
+
+    day = event_day("acquisition_date", "acquisition_time").alias("valid_from")
+    days = owned_sessions.groupBy(*PLAYER, day).agg(*map(closing, names))
     in_order = Window.partitionBy(*PLAYER).orderBy("valid_from")
-    changes = days.withColumn("before", F.lag("attributes").over(in_order)).where("attributes IS DISTINCT FROM before")
-    spans = changes.select(*PLAYER, "valid_from", F.lead("valid_from").over(in_order), "attributes.*")
-    return spans.toDF(*USER_PROPERTIES_HISTORY.schema)
+    known = F.struct(*(F.last(name, ignorenulls=True).over(in_order).alias(name) for name in names))
+    changes = days.withColumn("known", known).withColumn("before", F.lag("known").over(in_order))
+    spans = changes.where("known IS DISTINCT FROM before").withColumn("until", F.lead("valid_from").over(in_order))
+    return spans.select(*PLAYER, "valid_from", "until", "known.*").toDF(*USER_PROPERTIES_HISTORY.schema)
+
+
+def player_days(events: DataFrame) -> DataFrame:
+    """The distinct users, games and dates of ``events``, nulls included, so that every feed day has a row."""
+    return events.select(*PLAYER_DAYS.schema).distinct()
 
 
 def active_days(events: DataFrame) -> DataFrame:
@@ -113,3 +153,10 @@ def retention_by_age(players: DataFrame, by: Iterable[str], ages: Iterable[int],
     )
     spread = cohorts.select("*", F.inline("per_age")).drop("per_age")
     return spread.where(F.date_add("acquisition_date", "age") <= last_day)
+
+
+def retention_of_cohorts(players: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of ``COHORT_RETENTION``, given the user properties and all :func:`player_days`."""
+    last_day = days.agg(F.max("date")).scalar()
+    cohorts = retention_by_age(with_active_dates(players, days), COHORT[1:], COHORT_AGES, last_day)
+    return cohorts.selectExpr(*COHORT, "age", "players AS cohort_size", "retained", "retained / players AS retention")

@@ -27,6 +27,7 @@ SESSION_PROPERTIES = TableSpec(
     ),
     day="acquisition_date",
     appendable=True,
+    indexed_by=("id",),
 )
 PROPERTIES_KEY = ("id", "play_session_id")
 

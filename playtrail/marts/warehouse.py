@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from playtrail.concurrency import side_by_side
 from playtrail.marts.creators import SESSION_CREATORS, openers, session_creators
 from playtrail.marts.instances import SOCIAL_INSTANCES, participations, social_instances, with_plausible_date
-from playtrail.marts.interactions import SESSION_INTERACTIONS, session_interactions
-from playtrail.marts.players import player_sessions, user_properties
+from playtrail.marts.interactions import SESSION_INTERACTIONS, guest_visits, session_interactions
+from playtrail.marts.players import (
+    PLAYER_DAYS,
+    PLAYER_VERSIONS,
+    USER_PROPERTIES,
+    current_players,
+    player_days,
+    player_sessions,
+    user_properties,
+)
 from playtrail.marts.properties import SESSION_PROPERTIES, once_per_session, platform_acquisitions, sessions
 from playtrail.sources.feeds import PLAY_SOURCES, PlaySource, RawTables
 from playtrail.sources.scope import WHOLE_HISTORY, Scope, on_days
@@ -45,12 +53,12 @@ class Warehouse:
         self.location = scratch_folder(spark) if warehouse_dir is None else Location(spark, warehouse_dir)
         self.scope = scope
         self._tables: dict[str, DayTable] = {}
-        self._derived: dict[tuple[str, Scope], DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def as_of(self, day: date) -> Warehouse:
         """The same warehouse without the feed rows that arrived after ``day``."""
         earlier = copy(self)
-        earlier.scope = replace(self.scope, until=day)
+        earlier.scope, earlier._derived = replace(self.scope, until=day), {}
         return earlier
 
     def table(self, spec: TableSpec) -> DayTable:
@@ -74,16 +82,19 @@ class Warehouse:
         """All acquisition labels."""
         return self.raw.labels()
 
+    def player_days(self) -> DataFrame:
+        """The days on which each user had an event in each game, nulls included."""
+        derive = partial(self._derived_once, "player_days", lambda: player_days(self.play_events()))
+        return self._stored_or(PLAYER_DAYS, derive).where(self.scope.admits("date"))
+
     def last_play_day(self) -> Column:
-        """The latest day on which a play event arrived, as a scalar subquery."""
-        return self.play_events().agg(F.max("date")).scalar()
+        """The latest day on which a play event arrived, as a scalar subquery on the smallest table at hand."""
+        has_player_days = "player_days" in self._derived or self.table(PLAYER_DAYS).is_built()
+        return (self.player_days() if has_player_days else self.play_events()).agg(F.max("date")).scalar()
 
-    def latest_properties(self) -> DataFrame:
+    def latest_properties(self) -> DayTable:
         """The session properties as they are stored right now, for a stream that outlives the runs that write them."""
-        table = SESSION_PROPERTIES.open(self.location)
-        if not table.is_built():
-            raise RuntimeError(f"{table.location.path} is missing or being rebuilt; start again once it is there")
-        return table.read()
+        return SESSION_PROPERTIES.open(self.location).require_built()
 
     def sessions(self) -> DataFrame:
         """The properties of every play session that has an id, once per session."""
@@ -92,7 +103,15 @@ class Warehouse:
         return rows.where("play_session_id IS NOT NULL")
 
     def players(self) -> DataFrame:
-        """The user properties. They are taken from the sessions, so they are never staler than those."""
+        """The user properties: a full build that no run has overtaken, else the table that daily runs keep."""
+        built, versions = self.table(USER_PROPERTIES), self.table(PLAYER_VERSIONS)
+        others = (versions, self.table(SESSION_PROPERTIES))
+        if built.is_built() and all(built.runs.written_at() >= other.runs.written_at() for other in others):
+            return built.read()
+        return current_players(versions.read()).drop("changed_on") if versions.is_built() else self.fresh_players()
+
+    def fresh_players(self) -> DataFrame:
+        """The user properties derived anew from the sessions, even if a table of them is stored."""
         return user_properties(player_sessions(self.sessions()))
 
     def acquisitions(self) -> DataFrame:
@@ -142,6 +161,10 @@ class Warehouse:
         rows = self._stored_or(SESSION_INTERACTIONS, lambda: session_interactions(self.instances(), self.openers()))
         return rows.drop("acquisition_date")
 
+    def guest_visits(self) -> DataFrame:
+        """Every visit of a known user to another known user's session, from whichever country."""
+        return guest_visits(self.instances(), self.openers())
+
     def _stored_or(
         self, spec: TableSpec, derive: Callable[[], DataFrame], days: Sequence[date] | None = None
     ) -> DataFrame:
@@ -152,6 +175,6 @@ class Warehouse:
 
     def _derived_once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """Keep a small result of a long scan, since a job often reads it for both visitors and creators."""
-        if (name, self.scope) not in self._derived:
-            self._derived[name, self.scope] = materialize(derive())
-        return self._derived[name, self.scope]
+        if name not in self._derived:
+            self._derived[name] = materialize(derive())
+        return self._derived[name]

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.marts.interactions import SESSION_INTERACTIONS
 from playtrail.marts.metrics import CAMPAIGN_METRICS
 from playtrail.marts.properties import SESSION_PROPERTIES
 from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.calendar import DEFAULT_DAYS, DEFAULT_DEVELOPMENT_START, DEFAULT_MISSED_DAYS
-from playtrail.plans.steps import CHAIN, MARTS, Run, in_order, run_chain
+from playtrail.plans.steps import CHAIN, MARTS, Run, in_order, run_chain, with_windows
 from playtrail.sources.feeds import PLAY_SOURCES, PlaySource, union_all
 from playtrail.sources.scope import Scope
 
 DEVELOPMENT_FOLDER = "dev"
 
+# With these windows, an instance that is three days late still reaches its own day's metrics.
+LOOKBACK_WINDOWS = {SESSION_INTERACTIONS.name: 5, CAMPAIGN_METRICS.name: 4}
+
 
 class Mode(StrEnum):
     """How :func:`run_marts` brings the marts up to date."""
@@ -38,6 +42,7 @@ def run_marts(
     *,
     sources: Sequence[PlaySource] = PLAY_SOURCES,
     redo: bool = False,
+    windows: Mapping[str, int] | None = None,
 ) -> Warehouse:
     """Update the five marts in dependency order, each from the stored tables before it.
 
@@ -46,10 +51,11 @@ def run_marts(
     * ``daily`` makes one incremental run for each of ``days``. The first builds missing tables in full.
     * ``catch-up`` makes a single run for all ``days``, after building missing tables up to their eve.
 
-    Incremental runs skip the steps that have finished, unless ``redo`` is set. That is meant for the
-    latest run, if rows of its days were still arriving when it was made.
+    Each table skips the days that it has had, from whichever run, unless ``redo`` is set. That is meant for the
+    latest run, if rows of its days were still arriving when it was made. ``windows`` gives, by the name of a mart,
+    how many days up to each run day it covers: by default two for interactions and one for the others.
     """
-    mode = Mode(mode)
+    mode, chain = Mode(mode), with_windows(windows or {})
     if mode is not Mode.FULL and not days:
         raise ValueError(f"a {mode} run needs at least one day")
     house = Warehouse(spark, data_dir, warehouse_dir, play_sources=sources)
@@ -58,11 +64,11 @@ def run_marts(
 
     if mode is Mode.DAILY:
         for day in sorted(days):
-            run_chain(house, Run([day], redo))
+            run_chain(house, Run([day], redo), chain)
     elif mode is Mode.CATCH_UP:
         run = Run(days, redo)
         build_missing_marts(house.as_of(run.eve))
-        run_chain(house, run)
+        run_chain(house, run, chain)
     else:
         rebuild_marts(house)
     return house
@@ -111,6 +117,20 @@ def marts_daily_run(
     return run_marts(spark, data_dir, warehouse_dir, Mode.DAILY, days).table(CAMPAIGN_METRICS).read()
 
 
+def marts_lookback_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    days: Sequence[date] = DEFAULT_DAYS,
+    windows: Mapping[str, int] = LOOKBACK_WINDOWS,
+) -> DataFrame:
+    """Update all five marts day by day, each over its own window of days, and return the campaign metrics.
+
+    ``late_arrival_profile`` tells how long the windows must be to catch most late rows.
+    """
+    return run_marts(spark, data_dir, warehouse_dir, Mode.DAILY, days, windows=windows).table(CAMPAIGN_METRICS).read()
+
+
 def marts_catch_up(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_MISSED_DAYS
 ) -> DataFrame:

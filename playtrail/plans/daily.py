@@ -11,15 +11,22 @@ in full by the first run, from the feed rows up to that day. A day that has fini
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.marts.arrivals import interactions_so_far
+from playtrail.marts.metrics import campaign_metrics
 from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.calendar import DEFAULT_DAYS
+from playtrail.plans.merges import INSTANCES_SO_FAR, OPENERS_SO_FAR, SESSIONS
 from playtrail.plans.steps import CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, in_order, run_each_day
 
+# The stored inputs of the last two jobs. Each day is merged into them, so none may be left out.
+_INPUTS_SO_FAR = ((SESSIONS, INSTANCES_SO_FAR), (OPENERS_SO_FAR,))
+
 
 def session_properties_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
@@ -47,19 +54,36 @@ def session_creators_daily(
     in_order(house, [[PROPERTIES, INSTANCES]], lambda step: step.build_if_missing(house))
     table, first = house.table(CREATORS.spec), Run([min(days)])
     if not table.is_built():
-        table.overwrite(CREATORS.all_rows(house).where(F.col("date") <= first.last_day), first.name)
+        table.overwrite(CREATORS.all_rows(house).where(F.col("date") <= first.last_day), first.name, first.last_day)
     return run_each_day(house, days, [[CREATORS]])
 
 
 def session_interactions_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
 ) -> DataFrame:
-    """Replace the interactions of each day and the day before, which picks up rows that are one day late."""
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[INTERACTIONS]])
+    """Replace the interactions of each day and the day before, which picks up rows that are one day late.
+
+    Each run sees the instances and creators of a full build up to its day, without reading an earlier feed day.
+    """
+    step = replace(INTERACTIONS, all_rows=interactions_so_far, update=_replace_interactions)
+    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [*_INPUTS_SO_FAR, [step]])
 
 
 def campaign_metrics_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
 ) -> DataFrame:
-    """Replace the campaign metrics of each day from that day's interactions."""
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[METRICS]])
+    """Replace the campaign metrics of each day from that day's interactions, as a full build up to it has them."""
+    step = replace(METRICS, all_rows=_metrics_so_far, update=_replace_metrics)
+    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [*_INPUTS_SO_FAR, [step]])
+
+
+def _replace_interactions(house: Warehouse, run: Run) -> None:
+    house.table(INTERACTIONS.spec).replace_days(interactions_so_far(house, run.days), run.days, run.name)
+
+
+def _metrics_so_far(house: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+    return campaign_metrics(interactions_so_far(house, days), house.labels())
+
+
+def _replace_metrics(house: Warehouse, run: Run) -> None:
+    house.table(METRICS.spec).replace_days(_metrics_so_far(house, run.days), run.days, run.name)

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.marts.events import ENRICHED_EVENTS, PLAY_EVENTS, enrich
-from playtrail.marts.players import USER_PROPERTIES, USER_PROPERTIES_HISTORY, attribute_history, player_sessions
+from playtrail.marts.players import (
+    PLAYER_VERSIONS,
+    USER_PROPERTIES,
+    USER_PROPERTIES_HISTORY,
+    attribute_history,
+    player_sessions,
+)
 from playtrail.marts.properties import SESSION_PROPERTIES
 from playtrail.marts.warehouse import Warehouse
-from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Step, in_order
+from playtrail.plans.staging import STAGING, enrich_days
+from playtrail.plans.steps import CHAIN, CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, Step, in_order
 from playtrail.sources.feeds import PLAY_SOURCES, PlaySource
 
 # The usual sources, except that the third one takes its rows from the second feed.
@@ -61,31 +69,57 @@ def campaign_metrics_full(spark: SparkSession, data_dir: str, warehouse_dir: str
     return _from_stored_inputs(Warehouse(spark, data_dir, warehouse_dir), METRICS)
 
 
-def play_events_staged(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The five play feeds as one event table, with a session key and the experiment fields."""
+def play_events_staged(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The five play feeds as one event table, with a session key and the experiment fields.
+
+    Given ``days``, only those are read and replaced in a table that is stored already.
+    """
     house = Warehouse(spark, data_dir, warehouse_dir)
-    return house.store(PLAY_EVENTS, house.play_events().selectExpr(*PLAY_EVENTS.schema))
+    if days and house.table(PLAY_EVENTS).is_built():
+        STAGING.update(house, Run(days))
+    else:
+        STAGING.rebuild(house)
+    return house.table(PLAY_EVENTS).read()
 
 
-def events_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Every play event with its session's stored properties, which spares consumers a window over events."""
+def events_enriched(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Every play event with its session's stored properties, which spares consumers a window over events.
+
+    Given ``days``, only those are read and replaced in a table that is stored already.
+    """
     house = Warehouse(spark, data_dir, warehouse_dir)
     PROPERTIES.build_if_missing(house)
-    return house.store(ENRICHED_EVENTS, enrich(house.play_events(), house.table(SESSION_PROPERTIES).read()))
+    if not (days and house.table(ENRICHED_EVENTS).is_built()):
+        return house.store(ENRICHED_EVENTS, enrich(house.play_events(), house.table(SESSION_PROPERTIES).read()))
+    enrich_days(house, Run(days), house.play_events(tuple(days)))
+    return house.table(ENRICHED_EVENTS).read()
+
+
+def stored_players(house: Warehouse) -> DataFrame:
+    """The stored user properties. They and the session properties are built first where they are missing."""
+    PROPERTIES.build_if_missing(house)
+    if not any(house.table(spec).is_built() for spec in (USER_PROPERTIES, PLAYER_VERSIONS)):
+        house.store(USER_PROPERTIES, house.fresh_players())
+    return house.players()
 
 
 def user_properties_full(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """When and how each player was acquired, taken from the stored sessions instead of the raw events."""
     house = Warehouse(spark, data_dir, warehouse_dir)
     PROPERTIES.build_if_missing(house)
-    return house.store(USER_PROPERTIES, house.players())
+    return house.store(USER_PROPERTIES, house.fresh_players())
 
 
 def user_properties_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each player's country, channel and release over time, where the user properties keep only the first.
 
-    A day takes the values of its last session. A row holds from ``valid_from`` up to the day before
-    ``valid_until``, which is null while it still holds.
+    A session counts on the day it was played, however late it arrives, unless its clock is implausible. A day
+    ends with the latest known value of each attribute, so an unknown one changes nothing. A row holds from
+    ``valid_from`` up to the day before ``valid_until``, which is null while it still holds.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     return house.store(USER_PROPERTIES_HISTORY, attribute_history(player_sessions(house.sessions())))

@@ -13,33 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.concurrency import side_by_side
-from playtrail.marts.creators import SESSION_CREATORS, openers, with_creator_details
+from playtrail.marts.arrivals import (
+    ARRIVED_INSTANCES,
+    ARRIVED_OPENERS,
+    arrived_instances,
+    arrived_openers,
+    with_merged_details,
+)
+from playtrail.marts.creators import SESSION_CREATORS, openers
 from playtrail.marts.instances import SOCIAL_SESSION, social_instances, with_plausible_date
-from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, mergeable_properties, revise_sessions
-from playtrail.marts.players import PLAYER, USER_PROPERTIES, player_sessions, user_properties
+from playtrail.marts.merged_sessions import MERGE_STATE, MERGED_SESSIONS, mergeable_properties, revise_sessions
+from playtrail.marts.players import (
+    COHORT,
+    COHORT_RETENTION,
+    PLAYER,
+    PLAYER_DAYS,
+    PLAYER_VERSIONS,
+    USER_PROPERTIES,
+    current_players,
+    player_days,
+    player_sessions,
+    retention_of_cohorts,
+    user_properties,
+)
 from playtrail.marts.properties import once_per_session
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.bloom import narrowed_to
-from playtrail.operators.joins import spread_join, unseen
+from playtrail.operators.joins import matching, spread_join, unseen
 from playtrail.plans.calendar import DEFAULT_DAYS
-from playtrail.plans.steps import CREATORS, Run, Step, run_each_day
+from playtrail.plans.steps import Run, Step, run_each_day
 from playtrail.sources.schemas import parse_schema
-from playtrail.storage.scratch import materialize, scratch_scope
-from playtrail.storage.tables import DayTable, TableSpec
+from playtrail.storage.scratch import materialize
+from playtrail.storage.tables import TableSpec
 
-MERGED_SESSIONS = TableSpec(
-    "session_properties_merged", {**MERGEABLE_SCHEMA, "refreshed_on": "date"}, day="acquisition_date"
-)
-MERGED_PLAYERS = replace(
-    USER_PROPERTIES, name="user_properties_merged", schema={**USER_PROPERTIES.schema, "changed_on": "date"}
+STABLE_CREATORS = replace(SESSION_CREATORS, name="session_creators_stable", indexed_by=SOCIAL_SESSION)
+MERGED_RETENTION = replace(
+    COHORT_RETENTION, name="cohort_retention_merged", schema={**COHORT_RETENTION.schema, "changed_on": "date"}
 )
-STABLE_CREATORS = replace(SESSION_CREATORS, name="session_creators_stable")
 
 # Whom the sessions that a run revised belonged to, before and after it.
 TOUCHED_PLAYERS = TableSpec(
     "touched_players", parse_schema("run_day date, user_id string, game string"), day="run_day", appendable=True
 )
 
+# Superseded versions of the user properties are dropped once in this many days.
+COMPACTION_DAYS = 30
+
 
 def session_properties_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
@@ -49,7 +68,7 @@ def session_properties_upsert(
     ``refreshed_on`` is the last day that brought the session an event, or null if none has since the
     table was built.
     """
-    stored = run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_SESSIONS]])
+    stored = run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[SESSIONS]])
     return stored.drop(*MERGE_STATE)
 
 
@@ -58,44 +77,48 @@ def user_properties_daily(
 ) -> DataFrame:
     """Keep user properties equal to a full build, by recomputing the players whose sessions a day revised.
 
-    A late row can hand a session to another player, so rows are deleted as well as inserted and
-    updated. ``changed_on`` is the last day on which the row came or changed.
+    A run writes one new version for each player who changed, and nothing for the others. A late row can hand a
+    session to another player, so a version may also be a deletion. ``changed_on`` is the day of the version.
     """
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_SESSIONS], [_PLAYERS]])
+    return current_players(run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[SESSIONS], [_PLAYERS]]))
 
 
-def session_creators_stable(
+def retention_daily_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
 ) -> DataFrame:
-    """Add creators only for social sessions that have none, so that later days never add further ones."""
-    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[_CREATORS]])
+    """Keep cohort retention equal to a full build, from the stored user properties and the stored player days.
+
+    ``changed_on`` is the last day on which the row came or its counts changed.
+    """
+    chain = [[SESSIONS, _PLAYER_DAYS], [_PLAYERS], [_RETENTION]]
+    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, chain)
 
 
-def _has_eve(table: DayTable, run: Run) -> bool:
-    return table.has_finished(Run([run.eve]).name)
+def session_creators_stable(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = DEFAULT_DAYS
+) -> DataFrame:
+    """Add creators only for social sessions that have none, so that later days never add further ones."""
+    return run_each_day(Warehouse(spark, data_dir, warehouse_dir), days, [[SESSIONS], [_CREATORS]])
 
 
-def _require_eve(table: DayTable, run: Run) -> None:
-    if not _has_eve(table, run):
-        raise ValueError(f"{table.spec.name} would lack the rows of {run.eve}; run that day first")
+def _undated(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.lit(None).cast("date"))
 
 
 def _all_sessions(house: Warehouse) -> DataFrame:
-    return mergeable_properties(house.play_events()).withColumn("refreshed_on", F.lit(None).cast("date"))
+    return _undated(mergeable_properties(house.play_events()), "refreshed_on")
 
 
 def _merge_sessions(house: Warehouse, run: Run) -> None:
     table = house.table(MERGED_SESSIONS)
-    _require_eve(table, run)
-    with scratch_scope(house.spark):
-        outdated, revised = revise_sessions(table, house.play_events(run.days))
-        revised = revised.withColumn("refreshed_on", F.lit(run.last_day))
-        owners = player_sessions(outdated.unionByName(revised)).select(*PLAYER).distinct()
-        side_by_side(
-            house.spark,
-            lambda: house.table(TOUCHED_PLAYERS).append(owners.withColumn("run_day", F.lit(run.last_day)), run.name),
-            lambda: table.upsert(outdated, revised, ["play_session_id"], run.name),
-        )
+    outdated, revised = revise_sessions(table, house.play_events(run.days))
+    revised = revised.withColumn("refreshed_on", F.lit(run.last_day))
+    owners = player_sessions(outdated.unionByName(revised)).select(*PLAYER, F.lit(run.last_day).alias("run_day"))
+    side_by_side(
+        house.spark,
+        lambda: house.table(TOUCHED_PLAYERS).append(owners.distinct(), run.name, days=[run.last_day]),
+        lambda: table.upsert(outdated, revised, ["play_session_id"], run.name),
+    )
 
 
 def _players(house: Warehouse, among: DataFrame | None = None) -> DataFrame:
@@ -107,32 +130,90 @@ def _players(house: Warehouse, among: DataFrame | None = None) -> DataFrame:
 
 
 def _all_players(house: Warehouse) -> DataFrame:
-    return _players(house).withColumn("changed_on", F.lit(None).cast("date"))
+    return _undated(_players(house), "changed_on").withColumn("is_deleted", F.lit(False))
 
 
 def _merge_players(house: Warehouse, run: Run) -> None:
-    table, log = house.table(MERGED_PLAYERS), house.table(TOUCHED_PLAYERS)
+    table, log = house.table(PLAYER_VERSIONS), house.table(TOUCHED_PLAYERS)
+    if run.last_day.toordinal() % COMPACTION_DAYS == 0:
+        version = [*PLAYER, "changed_on"]
+        earlier = _versions_before(house, run)
+        superseded = materialize(unseen(earlier, current_players(earlier), version))
+        table.upsert(superseded, superseded.limit(0), version, f"compaction_{run.name}")
+
     # Without a log that reaches back to this table's last run, anybody may have changed.
-    touched = log.read([run.last_day]) if log.has_finished(run.name) and _has_eve(table, run) else None
-    columns = list(USER_PROPERTIES.schema)
-    with scratch_scope(house.spark):
-        before = table.read() if touched is None else materialize(table.read_matching(touched, PLAYER))
-        after = materialize(_players(house, touched))
-        changed = unseen(after, before, columns).withColumn("changed_on", F.lit(run.last_day))
-        table.upsert(unseen(before, after, columns), changed, PLAYER, run.name)
+    touched = log.read([run.last_day]) if log.has_finished(run.name) and table.runs.has_applied(run.eve) else None
+    before = materialize(current_players(_versions_before(house, run, touched)))
+    after = materialize(_players(house, touched))
+    changed = unseen(after, before, list(USER_PROPERTIES.schema)).withColumn("is_deleted", F.lit(False))
+    gone = unseen(before, after, PLAYER).select(*PLAYER, F.lit(True).alias("is_deleted"))
+    versions = changed.unionByName(gone, allowMissingColumns=True).withColumn("changed_on", F.lit(run.last_day))
+    table.replace_days(versions, [run.last_day], run.name)
+
+
+def _versions_before(house: Warehouse, run: Run, among: DataFrame | None = None) -> DataFrame:
+    changed_on = F.col("changed_on")
+    versions = house.table(PLAYER_VERSIONS).read().where(changed_on.isNull() | (changed_on < run.last_day))
+    return versions if among is None else matching(narrowed_to(versions, among, PLAYER), among, PLAYER)
+
+
+def _replace_player_days(house: Warehouse, run: Run) -> None:
+    house.table(PLAYER_DAYS).replace_days(player_days(house.play_events(run.days)), run.days, run.name)
+
+
+def _players_in_scope(house: Warehouse) -> DataFrame:
+    versions = house.table(PLAYER_VERSIONS).read()
+    return current_players(versions.where(F.isnull("changed_on") | house.scope.admits("changed_on")))
+
+
+def _all_retention(house: Warehouse) -> DataFrame:
+    return _undated(retention_of_cohorts(_players_in_scope(house), house.player_days()), "changed_on")
+
+
+def _merge_retention(house: Warehouse, run: Run) -> None:
+    table, columns = house.table(MERGED_RETENTION), list(COHORT_RETENTION.schema)
+    after = materialize(retention_of_cohorts(_players_in_scope(house), house.player_days()))
+    changed = unseen(after, table.read(), columns).withColumn("changed_on", F.lit(run.last_day))
+    table.upsert(unseen(table.read(), after, columns), changed, [*COHORT, "age"], run.name)
+
+
+def _add_instances(house: Warehouse, run: Run) -> None:
+    house.table(ARRIVED_INSTANCES).append(arrived_instances(house.social_events(run.days)), run.name)
+
+
+def _add_openers(house: Warehouse, run: Run) -> None:
+    house.table(ARRIVED_OPENERS).append(arrived_openers(house.table(ARRIVED_INSTANCES).read_added(run.name)), run.name)
+
+
+def _openers_of(house: Warehouse, days: tuple[date, ...] | None = None) -> DataFrame:
+    return openers(with_plausible_date(social_instances(house.social_events(days))))
 
 
 def _add_first_creators(house: Warehouse, run: Run) -> None:
     # A session without a stored creator had no usable instance before, so the run's feed days hold them all.
-    table = house.table(STABLE_CREATORS)
-    _require_eve(table, run)
-    earliest = openers(with_plausible_date(social_instances(house.social_events(run.days))))
-    candidates, acquisitions = side_by_side(house.spark, lambda: materialize(earliest), house.acquisitions)
-    new = unseen(candidates, narrowed_to(table.read_before(run.name), candidates, SOCIAL_SESSION), SOCIAL_SESSION)
-    rows = with_creator_details(new, narrowed_to(acquisitions, candidates, PLAYER), measured_on=candidates)
-    table.append(rows, run.name)
-
-
-_SESSIONS = Step(MERGED_SESSIONS, _all_sessions, _merge_sessions)
-_PLAYERS = Step(MERGED_PLAYERS, _all_players, _merge_players)
-_CREATORS = Step(STABLE_CREATORS, CREATORS.all_rows, _add_first_creators)
+    table, candidates = house.table(STABLE_CREATORS), materialize(_openers_of(house, run.days))
+    new = unseen(candidates, table.read_before(run.name, table.days_holding(candidates)), SOCIAL_SESSION)
+    table.append(with_merged_details(house, new), run.name)
+
+
+SESSIONS = Step(MERGED_SESSIONS, _all_sessions, _merge_sessions, needs_every_day=True)
+INSTANCES_SO_FAR = Step(
+    ARRIVED_INSTANCES, lambda house: arrived_instances(house.social_events()), _add_instances, needs_every_day=True
+)
+OPENERS_SO_FAR = Step(
+    ARRIVED_OPENERS,
+    lambda house: arrived_openers(house.table(ARRIVED_INSTANCES).read()),
+    _add_openers,
+    needs_every_day=True,
+)
+_PLAYERS = Step(PLAYER_VERSIONS, _all_players, _merge_players)
+_PLAYER_DAYS = Step(
+    PLAYER_DAYS, lambda house: player_days(house.play_events()), _replace_player_days, needs_every_day=True
+)
+_RETENTION = Step(MERGED_RETENTION, _all_retention, _merge_retention)
+_CREATORS = Step(
+    STABLE_CREATORS,
+    lambda house: with_merged_details(house, _openers_of(house)),
+    _add_first_creators,
+    needs_every_day=True,
+)

@@ -1,12 +1,3 @@
 -- A query on the marts that a full build and three daily runs leave.
-WITH ${marts_as_of 2022-04-27}
-FROM (
-    WITH run_days AS (SELECT DATE '2022-04-28' AS day), ${stored_marts}, ${marts_after_run}
-    FROM (
-        WITH run_days AS (SELECT DATE '2022-04-29' AS day), ${stored_marts}, ${marts_after_run}
-        FROM (
-            WITH run_days AS (SELECT DATE '2022-04-30' AS day), ${stored_marts}, ${marts_after_run}
-            FROM ($1)
-        )
-    )
-)
+WITH ${marts_as_of 2022-04-27}, ${usual_windows}
+FROM (${three_daily_runs $1})

@@ -18,11 +18,12 @@ creators AS (
     FROM stored_creators UNION ALL FROM (${creators_rule})
 ),
 interactions AS (
-    WITH redone AS (SELECT unnest([day - 1, day]) FROM run_days),
+    WITH redone AS (SELECT day - unnest(range(interaction_days))::INT FROM run_days, windows),
     instances AS (FROM all_instances WHERE date IN (FROM redone))
     FROM stored_interactions WHERE date_interaction NOT IN (FROM redone) UNION ALL FROM (${interactions_rule})
 ),
 metrics AS (
-    WITH credited AS (FROM (${credited_interactions}) WHERE date_interaction IN (FROM run_days))
-    FROM stored_metrics WHERE date_interaction NOT IN (FROM run_days) UNION ALL FROM (${metrics_rule})
+    WITH redone AS (SELECT day - unnest(range(metric_days))::INT FROM run_days, windows),
+    credited AS (FROM (${credited_interactions}) WHERE date_interaction IN (FROM redone))
+    FROM stored_metrics WHERE date_interaction NOT IN (FROM redone) UNION ALL FROM (${metrics_rule})
 )

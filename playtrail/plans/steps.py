@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import zlib
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -29,10 +30,9 @@ from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import unseen
 from playtrail.sources.scope import with_lookback
-from playtrail.storage.tables import TableSpec
-
-# Interactions also redo this many days before each run day, to pick up instances that arrived late.
-INTERACTIONS_LOOKBACK = 1
+from playtrail.storage.run_log import FULL_BUILD
+from playtrail.storage.scratch import scratch_scope
+from playtrail.storage.tables import DayTable, TableSpec
 
 _log = logging.getLogger(__name__)
 
@@ -53,18 +53,30 @@ class Run:
         checksum = zlib.crc32(",".join(map(str, self.days)).encode())
         self.name = str(self.last_day) if len(self.days) == 1 else f"{self.days[0]}_{self.last_day}_{checksum:08x}"
 
+    def widened(self, window: int) -> Run:
+        """The same run, which also covers the ``window - 1`` days before each of its own."""
+        wider = copy(self)
+        wider.days = with_lookback(self.days, window - 1)
+        return wider
+
 
 @dataclass(frozen=True)
 class Step:
-    """A stored mart: all its rows, and the write that brings it up to date for a run."""
+    """A stored table: all its rows, and the write that brings it up to date for a run.
+
+    The write covers a ``window`` of days that ends on each run day, to pick up rows that arrived late. A step
+    that ``needs_every_day`` refuses a run whose eve it has not applied.
+    """
 
     spec: TableSpec
     all_rows: Callable[[Warehouse], DataFrame]
     update: Callable[[Warehouse, Run], None]
+    window: int = 1
+    needs_every_day: bool = False
 
-    def rebuild(self, house: Warehouse) -> None:
+    def rebuild(self, house: Warehouse, run: str = FULL_BUILD) -> None:
         """Replace the table by a full build."""
-        house.table(self.spec).overwrite(self.all_rows(house))
+        house.table(self.spec).overwrite(self.all_rows(house), run, house.scope.until)
 
     def build_if_missing(self, house: Warehouse) -> None:
         """Build the table in full unless it is stored."""
@@ -72,21 +84,34 @@ class Step:
             self.rebuild(house)
 
     def apply(self, house: Warehouse, run: Run) -> None:
-        """Apply ``run`` unless the table records it as finished. A missing table is built in full instead."""
-        house = house.as_of(run.last_day)
+        """Apply those days of ``run`` that no run has applied to the table. A missing table is built in full."""
         table = house.table(self.spec)
         table.recover()
-        if not table.is_built():
-            table.overwrite(self.all_rows(house), run.name)
-        elif run.redo or not table.has_finished(run.name):
-            self.update(house, run)
-        else:
-            _log.info("%s: skipped run %s, which has finished before", self.spec.name, run.name)
-
-
-def _insert_unseen_sessions(house: Warehouse, run: Run) -> None:
-    """Add the ids that are not stored yet, with properties from the run's rows of those ids alone."""
-    table, events = house.table(SESSION_PROPERTIES), house.play_events(run.days)
+        redoes_build = run.redo and table.runs.run_of(run.last_day) == FULL_BUILD and table.runs.latest() == run.name
+        if redoes_build or not table.is_built():
+            self.rebuild(house.as_of(run.last_day), run.name)
+            return
+        open_days = [day for day in run.days if run.redo or not table.runs.has_applied(day)]
+        if not open_days:
+            _log.info("%s: skipped run %s, whose days have been applied before", self.spec.name, run.name)
+            return
+        run = Run(open_days, run.redo)
+        self._refuse_overlaps_and_gaps(table, run)
+        table.runs.claim(run.name, run.days)
+        with scratch_scope(house.spark):
+            self.update(house.as_of(run.last_day), run.widened(self.window))
+
+    def _refuse_overlaps_and_gaps(self, table: DayTable, run: Run) -> None:
+        for day in run.days:
+            if (other := table.runs.run_of(day)) not in (None, run.name):
+                raise ValueError(f"{self.spec.name}: {day} belongs to run {other}; start that one again instead")
+        if self.needs_every_day and not table.runs.has_applied(run.eve):
+            raise ValueError(f"{self.spec.name} would lack the rows of {run.eve}; run that day first")
+
+
+def insert_unseen_sessions(house: Warehouse, run: Run, events: DataFrame | None = None) -> None:
+    """Add the ids that are not stored yet, with properties from the run's ``events`` of those ids alone."""
+    table, events = house.table(SESSION_PROPERTIES), house.play_events(run.days) if events is None else events
     summaries = unseen(channel_summaries(events), narrowed_to(table.read_before(run.name), events, ["id"]), ["id"])
     table.append(properties_of(merge_summaries(summaries), *PROPERTIES_KEY), run.name)
 
@@ -105,10 +130,9 @@ def _insert_unseen_creators(house: Warehouse, run: Run) -> None:
 
 
 def _replace_interactions(house: Warehouse, run: Run) -> None:
-    days = with_lookback(run.days, INTERACTIONS_LOOKBACK)
-    creators, instances = house.creators(), house.instances(days)
+    creators, instances = house.creators(), house.instances(run.days)
     rows = session_interactions(instances, narrowed_to(creators, instances, SOCIAL_SESSION))
-    house.table(SESSION_INTERACTIONS).replace_days(rows, days, run.name)
+    house.table(SESSION_INTERACTIONS).replace_days(rows, run.days, run.name)
 
 
 def _replace_metrics(house: Warehouse, run: Run) -> None:
@@ -117,10 +141,10 @@ def _replace_metrics(house: Warehouse, run: Run) -> None:
     house.table(CAMPAIGN_METRICS).replace_days(campaign_metrics(interactions, labels), run.days, run.name)
 
 
-PROPERTIES = Step(SESSION_PROPERTIES, lambda house: session_properties(house.play_events()), _insert_unseen_sessions)
+PROPERTIES = Step(SESSION_PROPERTIES, lambda house: session_properties(house.play_events()), insert_unseen_sessions)
 INSTANCES = Step(SOCIAL_INSTANCES, lambda house: social_instances(house.social_events()), _reload_instances)
 CREATORS = Step(SESSION_CREATORS, Warehouse.fresh_creators, _insert_unseen_creators)
-INTERACTIONS = Step(SESSION_INTERACTIONS, Warehouse.fresh_interactions, _replace_interactions)
+INTERACTIONS = Step(SESSION_INTERACTIONS, Warehouse.fresh_interactions, _replace_interactions, window=2)
 METRICS = Step(CAMPAIGN_METRICS, lambda house: campaign_metrics(house.interactions(), house.labels()), _replace_metrics)
 
 Chain = Sequence[Sequence[Step]]
@@ -130,6 +154,14 @@ CHAIN: Chain = ((PROPERTIES, INSTANCES), (CREATORS,), (INTERACTIONS,), (METRICS,
 MARTS = tuple(step.spec for group in CHAIN for step in group)
 
 
+def with_windows(windows: Mapping[str, int]) -> Chain:
+    """The chain, in which each mart named in ``windows`` covers that many days per run day."""
+    unknown = windows.keys() - {spec.name for spec in MARTS}
+    if unknown or any(days < 1 for days in windows.values()):
+        raise ValueError(f"windows are one day or more of {', '.join(spec.name for spec in MARTS)}")
+    return [[replace(step, window=windows.get(step.spec.name, step.window)) for step in group] for group in CHAIN]
+
+
 def in_order(house: Warehouse, chain: Chain, action: Callable[[Step], None]) -> None:
     """Call ``action`` for every step, those of one group side by side. A failure stops all later groups."""
     for group in chain:

@@ -97,10 +97,18 @@ class RawTables:
             self._tables[name] = self._read(self._location(name), ddl(RAW_TABLES[name]))
         return self._tables[name]
 
-    def check_schema(self, name: str) -> None:
-        """Raise ``SchemaMismatch`` unless the table's files hold the declared columns and types."""
-        delivered = self.spark.read.option("mergeSchema", True).parquet(self._location(name).path)
-        require_schema(delivered, RAW_TABLES[name], name)
+    def check_schema(self, name: str, scope: Scope = WHOLE_HISTORY) -> None:
+        """Raise ``SchemaMismatch`` unless the table's files hold the declared columns and types.
+
+        Of a table that is partitioned by date, only the files of the days in ``scope`` are opened.
+        """
+        location = self._location(name)
+        reader, folders = self.spark.read.option("mergeSchema", True), [location]
+        if scope.days and location.glob("date=*", at_most=1):
+            reader = reader.option("basePath", location.path)
+            folders = [folder for day in scope.days for folder in location.glob(f"date={day}")]
+        if folders:
+            require_schema(reader.parquet(*(folder.path for folder in folders)), RAW_TABLES[name], name)
 
     def play_events(self, scope: Scope = WHOLE_HISTORY) -> DataFrame:
         """All play sources as one table, with a key per session and channel and experiment fields."""

@@ -17,7 +17,7 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._nearby(f"{self.path}/{name}")
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
@@ -28,7 +28,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.path.rpartition("/")[0])
+        return self._nearby(self.path.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -39,7 +39,10 @@ class Location:
     def glob(self, pattern: str, at_most: int | None = None) -> list[Location]:
         """The files and folders below this one that match a Hadoop glob pattern."""
         matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        return [Location(self.spark, status.getPath().toString()) for status in islice(matches, at_most)]
+        return [self._nearby(status.getPath().toString()) for status in islice(matches, at_most)]
+
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
 
     def write_text(self, text: str = "") -> None:
         """Create or replace a small file, along with any missing parent folders."""
@@ -50,15 +53,28 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """The content of a small file; one that does not exist counts as empty."""
+        if not self.exists():
+            return ""
         stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def _nearby(self, path: str) -> Location:
+        """Another path of the same file system, which spares the calls that look it up."""
+        other = Location(self.spark, path)
+        other._fs, other._path_class = self._fs, self._path_class
+        return other
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def _fs(self):

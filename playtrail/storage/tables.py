@@ -1,14 +1,15 @@
 """Day-partitioned Parquet tables whose every write can be repeated after a failure.
 
-Rows are only ever changed by Spark's own overwrite, of the whole table or of single partitions.
-A table expects one writer at a time.
+Rows are only ever changed by Spark's own overwrite of partitions, which writes to a new folder and swaps the
+partitions in when all are complete. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,34 +19,41 @@ from pyspark.sql import functions as F
 from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.counts import compare_rows
 from playtrail.operators.joins import matching, unseen
-from playtrail.operators.sizes import fits_broadcast, input_bytes
 from playtrail.sources.schemas import Schema, ddl, require_schema
 from playtrail.sources.scope import on_days
+from playtrail.storage.key_index import KeyIndex
 from playtrail.storage.locations import Location, OwnFolder
+from playtrail.storage.run_log import FULL_BUILD, RunLog
 from playtrail.storage.scratch import materialize
 
 Day = date | str | None
 """A partition day: a date, its ISO text, or ``None`` for the rows whose day is null."""
 
-FULL_BUILD = "full"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A day to which more runs than this have appended is rewritten as one load.
+MAX_LOADS_SETTING = "spark.playtrail.compaction.maxLoads"
+DEFAULT_MAX_LOADS = 48
 
-# Rows computed from less input than this cannot make a day too large for one task.
-_SMALL_INPUT_BYTES = 32 * 2**20
+# Each day is a folder. More of them in one run, a century's worth, mean that the clocks give noise.
+_MAX_DAYS = 36_500
 
-# From this much input on, a day takes many files anyway, so each can be given its own cluster values.
-_LARGE_INPUT_BYTES = 64 * 2**30
+_COMPACTION = "compaction_after_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
 
 
+class MissingTable(RuntimeError):
+    """A job needs a stored table that has not been built."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, columns and layout of a stored table.
 
-    ``cluster_by`` orders the rows within each file, so that filters on those columns skip row
-    groups. An ``appendable`` table has a second partition level, ``load``, that names the run which
-    added the rows. Rows that come ``in_day_order``, as those of a feed do, are written without a shuffle.
+    ``cluster_by`` deals a day's rows out to its files and orders them there, so that filters on those columns
+    skip files and row groups. An ``appendable`` table has a second partition level, ``load``, that names the run
+    which added the rows. Rows that come ``in_day_order``, as those of a feed do, are written without a shuffle.
+    ``indexed_by`` is the key by which rows can be looked up.
     """
 
     name: str
@@ -54,6 +62,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     appendable: bool = False
     in_day_order: bool = False
+    indexed_by: tuple[str, ...] = ()
 
     def open(self, warehouse: Location) -> DayTable:
         """The table in its folder under ``warehouse``; it need not be built yet."""
@@ -62,120 +71,170 @@ class TableSpec:
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[Day]:
     """The days that occur in a date column, as text: wrong clocks give years that Python lacks."""
-    days = rows.select(day).toDF("day").distinct()
-    return [row.day for row in days.selectExpr("CAST(day AS string) AS day").collect()]
+    days = rows.select(day).toDF("day").distinct().orderBy("day").limit(_MAX_DAYS + 1)
+    found = [row.day for row in days.selectExpr("CAST(day AS string) AS day").collect()]
+    if len(found) > _MAX_DAYS:
+        raise ValueError(f"the rows of one run fall on more than {_MAX_DAYS} days")
+    return found
 
 
 class DayTable:
-    """A table with one folder per day, and a record of the runs that have finished on it."""
+    """A table with one folder per day, and a record of the ``runs`` on it."""
 
     def __init__(self, location: Location, spec: TableSpec):
         self.location = location
         self.spec = spec
         self.spark = location.spark
+        self.runs = RunLog(location)
+        self._index = KeyIndex(location / "_index", spec.indexed_by, spec.day) if spec.indexed_by else None
         self._listed: DataFrame | None = None
 
     def is_built(self) -> bool:
-        """Whether any run has finished on this table; files of an interrupted build don't count."""
-        return (self.location / "_built").exists()
+        """Whether a full build has finished, and no later one has stopped while its partitions were swapped in."""
+        before_rebuild = (self.location / "_rebuilding").read_text()
+        return self.runs.is_built() and (not before_rebuild or before_rebuild == self._fingerprint())
+
+    def require_built(self) -> DayTable:
+        if not self.is_built():
+            raise MissingTable(f"{self.location.path} is missing or being rebuilt; start again once it is there")
+        return self
 
     def has_finished(self, run: str) -> bool:
         """Whether the write named ``run`` has been completed since the table was last built in full."""
-        return self.is_built() and (self.location / "_finished" / run).exists()
+        return self.runs.has_finished(run)
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The stored rows, or those of ``days``, for which no other day's files are even listed."""
         return self._scan(days).selectExpr(*self.spec.schema)
 
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``, which must be cheap to read.
+    def days_holding(self, wanted: DataFrame) -> list[Day]:
+        """The days that the index names for the keys in ``wanted``, which must be cheap to read."""
+        if not self.is_built():
+            return []
+        if not self._index.is_usable():
+            return distinct_days(self.read(), self.spec.day)
+        return distinct_days(self._index.days_of(wanted), "day")
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose indexed key occurs in ``wanted``. Only the days that hold them are read."""
+        keys = self.spec.indexed_by
+        return matching(self.read(self.days_holding(wanted)), wanted.select(*keys).distinct(), keys)
 
-        A large table is searched in its key columns first, and whole rows are read only from the days
-        that hold a match.
+    def overwrite(self, rows: DataFrame, run: str = FULL_BUILD, last_day: date | None = None) -> None:
+        """Make ``rows``, which come from the feed days up to ``last_day``, the whole table.
+
+        The earlier rows stay readable until all new ones are written. The record of earlier runs goes with them.
         """
-        stored = self.read()
-        if not fits_broadcast(stored):
-            found = matching(narrowed_to(stored, wanted, keys), wanted, keys)
-            stored = self.read(distinct_days(found, self.spec.day))
-        return matching(stored, wanted, keys)
-
-    def overwrite(self, rows: DataFrame, run: str = FULL_BUILD) -> None:
-        """Make ``rows`` the whole table. Earlier rows and the record of earlier runs go."""
-        self._write(rows, FULL_BUILD, "static")
-        self._finish(run)
+        old_leaves = self._leaves(None)
+        if old_leaves:
+            (self.location / "_rebuilding").write_text(self._fingerprint() if self.is_built() else "unusable")
+        self._replace(rows, FULL_BUILD, old_leaves)
+        self._update_index(None)
+        self._finish(run, is_build=True, last_day=last_day)
 
     def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str) -> None:
         """Make each of ``days`` hold exactly its share of ``rows``, which may be nothing."""
         self._replace(rows.where(on_days(self.spec.day, days)), FULL_BUILD, self._leaves(days))
+        self._update_index(lambda: self._folders(days))
         self._finish(run)
 
     def upsert(self, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], run: str) -> None:
         """Take the stored rows ``outdated`` out of the table, identified by ``keys``, and put ``rows`` in.
 
-        Only days whose content changes are rewritten. It is staged first, so that a failure while the
-        partitions are swapped loses nothing: :meth:`recover` completes the swap. ``outdated`` is read
-        twice, so materialize it if it is costly.
+        Only days whose content changes are rewritten. ``outdated`` is read twice, so materialize it if it is costly.
         """
         if not self.is_built():
             self.overwrite(rows, run)
             return
         day, rows = self.spec.day, materialize(rows)
         days = distinct_days(compare_rows(outdated, rows, day).where("only_left + only_right > 0"), day)
+        self.rewrite_days(
+            unseen(self.read(days), outdated, keys).unionByName(rows.where(on_days(day, days))), days, run
+        )
+
+    def rewrite_days(self, rows: DataFrame, days: Sequence[Day], run: str) -> None:
+        """Like :meth:`replace_days`, for ``rows`` that are made from what those days hold.
+
+        They are staged first, so that a failure while the partitions are swapped loses nothing:
+        :meth:`recover` completes the swap.
+        """
         if not days:
             self._finish(run)
             return
-        staging = OwnFolder(self.location / "_staged", "upsert")
-        content = unseen(self.read(days), outdated, keys).unionByName(rows.where(on_days(day, days)))
-        content.write.parquet((staging / "rows").path)
-        (staging / "target.json").write_text(json.dumps({"days": days, "run": run}))
-        (staging / "ready").write_text()
+        staging = OwnFolder(self.location / "_staged", "days")
+        try:
+            rows.write.parquet((staging / "rows").path)
+        except Exception:
+            staging.remove()
+            raise
+        (staging / "target.json").write_text(json.dumps({"days": list(days), "run": run}, default=str))
         self._publish(staging)
         staging.remove()
 
     def recover(self) -> None:
-        """Complete an upsert that stopped after its rows were staged. Call it before the next one reads."""
-        for ready in self.location.glob("_staged/*/ready"):
-            self._publish(ready.parent)
+        """Complete a rewrite that stopped after its rows were staged. Call it before the next one reads."""
+        for target in self.location.glob("_staged/*/target.json"):
+            if target.read_text():
+                self._publish(target.parent)
+                _log.warning("%s was left by a failed run and is no longer needed", target.parent.path)
+
+    def compact(self, run: str) -> None:
+        """Merge the small files that ``run`` and those before it have left; only appends leave any."""
 
     def _publish(self, staging: Location) -> None:
         target = json.loads((staging / "target.json").read_text())
-        if not self.has_finished(target["run"]):
-            rows = self.spark.read.schema(ddl(self.spec.schema)).parquet((staging / "rows").path)
-            self.replace_days(rows, target["days"], target["run"])
-
-    def _finish(self, run: str) -> None:
-        (self.location / "_finished" / run).write_text()
-        if not self.is_built():
-            (self.location / "_built").write_text()
+        rows = self.spark.read.schema(ddl(self.spec.schema)).parquet((staging / "rows").path)
+        self._swap_in(rows, target["days"], target["run"])
+        (staging / "target.json").write_text()
+
+    def _swap_in(self, staged: DataFrame, days: Sequence[Day], run: str) -> None:
+        self.replace_days(staged, days, run)
+
+    def _update_index(self, written: Callable[[], Sequence[Location]] | None) -> None:
+        """Enter the keys in the folders just ``written``, or those of the whole table."""
+        if self._index and written and self._index.is_usable():
+            self._index.add(self._scan_folders(written()))
+        elif self._index:
+            self._listed = self._scan_folders([self.location])
+            self._index.rebuild(self._listed)
+
+    def _finish(self, run: str, is_build: bool = False, last_day: date | None = None) -> None:
+        if is_build or not self.runs.is_built():
+            for abandoned in self.location.glob("_staged/*/target.json"):
+                abandoned.write_text()
+            self.runs.finish_build(run, last_day)
+        else:
+            self.runs.finish(run)
+        if (self.location / "_rebuilding").read_text():
+            (self.location / "_rebuilding").write_text()
         _log.info("%s: finished run %s", self.spec.name, run)
 
     def _replace(self, rows: DataFrame, load: str, leaves: Iterable[Location]) -> None:
         """Overwrite the partitions that ``rows`` fall in, and empty the rest of ``leaves``."""
-        old_files = [file for leaf in leaves for file in leaf.glob("*.parquet", at_most=1)]
-        self._write(rows, load, "dynamic")
+        require_schema(rows, self.spec.schema, self.spec.name)
+        old_files = _one_file_each(leaves)
+        self._listed = None
+        rows = rows.selectExpr(*self.spec.schema)
+        if not self.spec.in_day_order:
+            # Spark merges the parts that come out small, and splits those that come out large.
+            rows = rows.hint("rebalance", self.spec.day, *self.spec.cluster_by)
+        partitions = self._partition_schema()
+        writer = self._stamped(rows, load).sortWithinPartitions(*partitions, *self.spec.cluster_by).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path, "overwrite", list(partitions))
         # Dynamic overwrite skips partitions that get no rows; they still hold their old files.
         for file in old_files:
             if file.exists():
-                nothing = self._no_rows().write.mode("overwrite").partitionBy(self.spec.day)
-                nothing.option("partitionOverwriteMode", "static").parquet(file.parent.path)
+                self._empty(file.parent)
 
-    def _write(self, rows: DataFrame, load: str, overwrite_mode: str) -> None:
-        require_schema(rows, self.spec.schema, self.spec.name)
-        self._listed = None
-        partitions = self._partition_schema()
-        stamped = self._stamped(self._dealt_out(rows.selectExpr(*self.spec.schema)), load)
-        writer = stamped.sortWithinPartitions(*partitions, *self.spec.cluster_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partitions).parquet(self.location.path)
-
-    def _dealt_out(self, rows: DataFrame) -> DataFrame:
-        """Give a small day one file, and spread a large day over many tasks."""
-        if self.spec.in_day_order:
-            return rows
-        size = input_bytes(rows)
-        if size <= _SMALL_INPUT_BYTES:
-            # Opening files is then the main cost, which rebalancing would leave to a single core.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.day)
-        return rows.hint("rebalance", self.spec.day, *(self.spec.cluster_by if size >= _LARGE_INPUT_BYTES else ()))
+    def _empty(self, folder: Location) -> None:
+        writer = self._no_rows().write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder.path, "overwrite", self.spec.day)
+
+    def _fingerprint(self) -> str:
+        """A value that changes whenever a partition is added, replaced or emptied."""
+        return hashlib.sha256(
+            " ".join(sorted(file.name for file in _one_file_each(self._leaves(None)))).encode()
+        ).hexdigest()
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date"}
@@ -183,12 +242,16 @@ class DayTable:
     def _stamped(self, rows: DataFrame, load: str) -> DataFrame:
         return rows
 
-    def _leaves(self, days: Iterable[Day]) -> list[Location]:
+    def _leaves(self, days: Iterable[Day] | None) -> list[Location]:
         return self._folders(days)
 
-    def _folders(self, days: Iterable[Day]) -> list[Location]:
-        folders = [self.location / f"{self.spec.day}={day or _NULL_PARTITION}" for day in days]
-        return [folder for folder in folders if folder.exists()]
+    def _folders(self, days: Iterable[Day] | None) -> list[Location]:
+        if days is None:
+            return self.location.glob(f"{self.spec.day}=*")
+        return [folder for folder in map(self._folder, days) if folder.exists()]
+
+    def _folder(self, day: Day) -> Location:
+        return self.location / f"{self.spec.day}={day or _NULL_PARTITION}"
 
     def _scan(self, days: Iterable[Day] | None) -> DataFrame:
         if not self.is_built():
@@ -218,19 +281,33 @@ class AppendableTable(DayTable):
     what it left the first time instead of adding to it, and it never rewrites another run's files.
     """
 
-    def append(self, rows: DataFrame, run: str, emptying: Sequence[Day] = ()) -> None:
-        """Make ``rows`` all that ``run`` has added; the days in ``emptying`` lose what they held before."""
+    def __init__(self, location: Location, spec: TableSpec):
+        super().__init__(location, spec)
+        self._days_of_run: dict[str, Sequence[Day] | None] = {}
+
+    def append(
+        self, rows: DataFrame, run: str, emptying: Sequence[Day] = (), days: Sequence[Day] | None = None
+    ) -> None:
+        """Make ``rows`` all that ``run`` has added; the days in ``emptying`` lose what they held before.
+
+        Giving the ``days`` that any attempt at this run can add to spares a search of all the others.
+        """
+        self._days_of_run = {run: days}
         self._replace(rows, run, [*self._leaves(emptying), *self._added_by(run)])
+        self._update_index(lambda: self._added_by(run))
         self._finish(run)
 
-    def append_unseen(self, rows: DataFrame, run: str) -> None:
-        """Add the distinct ``rows`` that are not stored yet, looking only at the days that they fall on."""
-        rows = rows.distinct()
+    def append_unseen(self, rows: DataFrame, run: str, keys: Sequence[str] = ()) -> None:
+        """Add the distinct ``rows`` that are not stored yet, looking only at the days that they fall on.
+
+        If ``keys`` identify a row, no other stored column is read.
+        """
+        rows, days = rows.distinct(), None
         if self.is_built():
-            rows = materialize(rows)
-            stored = self.read_before(run, distinct_days(rows, self.spec.day))
-            rows = unseen(rows, narrowed_to(stored, rows, rows.columns), rows.columns)
-        self.append(rows, run)
+            rows, keys = materialize(rows), keys or rows.columns
+            days = distinct_days(rows, self.spec.day)
+            rows = unseen(rows, narrowed_to(self.read_before(run, days), rows, keys), keys)
+        self.append(rows, run, days=days)
 
     def read_added(self, run: str) -> DataFrame:
         """The rows that ``run`` has added."""
@@ -240,8 +317,30 @@ class AppendableTable(DayTable):
         """The stored rows without those that ``run`` has added, be it in an attempt that failed."""
         return self._scan(days).where(F.col("load") != run).selectExpr(*self.spec.schema)
 
+    def compact(self, run: str) -> None:
+        """Rewrite as one load those ``days`` of the last append that have too many. No run can be repeated then."""
+        max_loads = int(self.spark.conf.get(MAX_LOADS_SETTING, None) or DEFAULT_MAX_LOADS)
+        crowded = [day for day in self._days_of_run.get(run) or () if len(self._leaves([day])) > max_loads]
+        if crowded:
+            self.rewrite_days(self.read(crowded), crowded, _COMPACTION + run)
+
+    def _swap_in(self, staged: DataFrame, days: Sequence[Day], run: str) -> None:
+        if not run.startswith(_COMPACTION):
+            super()._swap_in(staged, days, run)
+            return
+        self._listed = None
+        # Each day is overwritten as a whole, so that it keeps no empty folder for every old load.
+        for day in days:
+            rows = staged.where(on_days(self.spec.day, [day])).drop(self.spec.day).hint("rebalance")
+            writer = self._stamped(rows, FULL_BUILD).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(day).path, "overwrite", "load")
+        self._finish(run)
+
     def _added_by(self, run: str) -> list[Location]:
-        return self.location.glob(f"{self.spec.day}=*/load={run}")
+        days = self._days_of_run.get(run)
+        if days is None:
+            return self.location.glob(f"{self.spec.day}=*/load={run}")
+        return [load for folder in self._folders(days) for load in folder.glob(f"load={run}")]
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date", "load": "string"}
@@ -249,5 +348,9 @@ class AppendableTable(DayTable):
     def _stamped(self, rows: DataFrame, load: str) -> DataFrame:
         return rows.withColumn("load", F.lit(load))
 
-    def _leaves(self, days: Iterable[Day]) -> list[Location]:
+    def _leaves(self, days: Iterable[Day] | None) -> list[Location]:
         return [load for folder in self._folders(days) for load in folder.glob("load=*")]
+
+
+def _one_file_each(folders: Iterable[Location]) -> list[Location]:
+    return [file for folder in folders for file in folder.glob("*.parquet", at_most=1)]

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.dates import MINUTE, slot_start, time_slot, utc_day
 from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION, participation_events
 from playtrail.marts.warehouse import Warehouse
-from playtrail.operators.bloom import narrowed_to
-from playtrail.operators.joins import matching, spread_join
+from playtrail.operators.joins import spread_join
 from playtrail.operators.sequences import join_spans
 from playtrail.sources.feeds import RawStreams
 from playtrail.sources.schemas import parse_schema
@@ -25,6 +24,7 @@ BURSTS = TableSpec(
         "game string, social_session_id string, start_time timestamp, end_time timestamp, users bigint, day date"
     ),
     day="day",
+    indexed_by=SOCIAL_SESSION,
 )
 
 # Who was in a session in each slot as wide as the gap. All events of one slot belong to the same burst.
@@ -52,24 +52,24 @@ def stream_social_bursts(
                 F.min("time").alias("start_time"), F.max("time").alias("end_time")
             )
         )
-        presence.append(stays.withColumn("day", utc_day("start_time")).select(*PRESENCE.schema), run)
-        superseded, extents = _reached_bursts(bursts.read(), stays)
+        present = stays.withColumn("day", utc_day("start_time")).select(*PRESENCE.schema)
+        presence.append(present, run, days=distinct_days(present, "day"))
+        superseded, extents = _reached_bursts(bursts, stays)
         bursts.upsert(superseded, _with_users(extents, presence), [*SOCIAL_SESSION, "start_time"], run)
 
     events = participation_events(RawStreams(spark, data_dir).social_events())
     timed = events.where("time IS NOT NULL AND game IS NOT NULL").select(*PARTICIPANT, "time")
-    return keep_current(bursts, timed, merge, interval).drop("day")
+    return keep_current(bursts, timed, merge, interval, [presence]).drop("day")
 
 
-def _reached_bursts(stored: DataFrame, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _reached_bursts(bursts: DayTable, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored bursts that the new stays fall in or next to, and the extents of the bursts that result."""
     new_spans = stays.groupBy(*SOCIAL_SESSION, "slot").agg(
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
     )
-    sessions = stays.select(*SOCIAL_SESSION).distinct()
-    old_spans = matching(narrowed_to(stored, stays, SOCIAL_SESSION), sessions, SOCIAL_SESSION).selectExpr(
-        *SOCIAL_SESSION, "start_time", "end_time", "struct(*) AS stored"
-    )
+    within_reach = F.col("end_time") >= stays.agg(slot_start(F.min("slot") - 1, BURST_GAP)).scalar()
+    stored = bursts.read_matching(stays).where(within_reach)
+    old_spans = stored.selectExpr(*SOCIAL_SESSION, "start_time", "end_time", "struct(*) AS stored")
     joined = join_spans(new_spans.unionByName(old_spans, allowMissingColumns=True), SOCIAL_SESSION, BURST_GAP)
     is_reached = F.bool_or(F.isnull("stored")).over(Window.partitionBy(*SOCIAL_SESSION, "start_time"))
     reached = materialize(joined.withColumn("is_reached", is_reached).where("is_reached"))

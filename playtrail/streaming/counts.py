@@ -1,19 +1,20 @@
 """Streams of exact distinct counts.
 
-Spark's state store remembers every member that has been counted, one small entry each, and only
-first sightings are added to the stored counts. A batch therefore costs what its own rows cost,
-however late they are and however many members their groups already have.
+Every member that has been counted is remembered in a table partitioned by the day of its group, and only first
+sightings are added to the stored counts. A batch reads just the days that its own rows fall on, however late
+they are, and nothing is kept on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import HOUR, slot_start, time_slot, utc_day
-from playtrail.marts.instances import SOCIAL_SESSION, participation_events
+from playtrail.marts.creators import SESSION_CREATORS
+from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION, participation_events
 from playtrail.marts.interactions import by_others
 from playtrail.marts.metrics import CLAIM, claims
 from playtrail.marts.players import of_players
@@ -43,6 +44,32 @@ SESSION_WINDOWS = TableSpec(
     day="day",
 )
 
+# The creators that the campaign reach is counted against, each with a campaign that claims them.
+CAMPAIGN_HOSTS = TableSpec(
+    "live_campaign_hosts",
+    parse_schema(
+        """date date, game string, social_session_id string, country_code string, session_creator string,
+        campaign_name string"""
+    ),
+    day="date",
+    indexed_by=SOCIAL_SESSION,
+)
+
+# For each table of counts, the table of the members that it has counted.
+_MEMBERS = {
+    spec.name: TableSpec(
+        f"{spec.name}_members",
+        parse_schema(f"{spec.day} date, game string, measure string, {columns}"),
+        day=spec.day,
+        appendable=True,
+    )
+    for spec, columns in (
+        (HOURLY_ACTIVITY, "hour_start timestamp, play_session_id string, user_id string, time timestamp"),
+        (CAMPAIGN_REACH, "campaign_name string, member string"),
+        (SESSION_WINDOWS, "social_session_id string, step bigint, user_id string, time timestamp, event string"),
+    )
+}
+
 # A trending window starts every six hours, lasts four such steps, and needs this many users.
 WINDOW_STEP = 6 * HOUR
 WINDOW_STEPS = 4
@@ -53,30 +80,25 @@ def stream_hourly_activity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each game's distinct sessions, users and purchases per hour of the events' own time."""
-    table = Warehouse(spark, data_dir, warehouse_dir).table(HOURLY_ACTIVITY)
-    # An event that counts for nothing still gives its hour a row.
-    members = (
-        RawStreams(spark, data_dir)
-        .play_events()
-        .where("time IS NOT NULL")
-        .withColumn("hour_start", slot_start(time_slot("time", HOUR), HOUR))
-        .selectExpr(
-            "hour_start",
-            "game",
+
+    def members_of(events: DataFrame) -> DataFrame:
+        # An event that counts for nothing still gives its hour a row.
+        members = F.expr(
             f"""stack(
                 3,
                 IF(play_session_id IS NOT NULL, 'sessions', 'uncounted'), play_session_id, NULL, NULL,
                 IF(user_id IS NOT NULL, 'users', NULL), NULL, user_id, NULL,
                 IF(event = '{PURCHASE}', 'purchases', NULL), play_session_id, user_id, time
-            ) AS (measure, play_session_id, user_id, time)""",
+            ) AS (measure, play_session_id, user_id, time)"""
         )
-        .where("measure IS NOT NULL")
-    )
+        hour_start = slot_start(time_slot("time", HOUR), HOUR)
+        hours = events.withColumns({"hour_start": hour_start, "day": utc_day("time")})
+        return hours.select("day", "hour_start", "game", members).where("measure IS NOT NULL")
 
-    def count(new: DataFrame, run: str) -> None:
-        _add_counts(table, new.withColumn("day", utc_day("hour_start")), ["sessions", "users", "purchases"], run)
-
-    return keep_current(table, first_sightings(members), count, interval).drop("day")
+    events = RawStreams(spark, data_dir).play_events().where("time IS NOT NULL")
+    stream = events.select("time", "game", "play_session_id", "user_id", "event")
+    house = Warehouse(spark, data_dir, warehouse_dir)
+    return _keep_counting(house, HOURLY_ACTIVITY, stream, members_of, interval).drop("day")
 
 
 def stream_campaign_reach(
@@ -84,29 +106,29 @@ def stream_campaign_reach(
 ) -> DataFrame:
     """The users each campaign reaches per day and game through the social sessions of the players it acquired.
 
-    Creators and labels are taken as they are when the stream starts.
+    A lasting warehouse must hold the session creators. The first start stores them with their campaigns, and every
+    later one reads that copy, so counts never mix two sets of creators. To count against newer ones, use a new
+    warehouse.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
-    table = house.table(CAMPAIGN_REACH)
-    place = [*SOCIAL_SESSION, "country_code"]
-    creators = house.openers().selectExpr(*place, "user_id AS session_creator")
-    hosts = materialize(spread_join(creators, claims(house.labels(), ["campaign_name"]), CLAIM))
-    events = participation_events(RawStreams(spark, data_dir).social_events()).where("time IS NOT NULL")
-    members = (
-        by_others(spread_join(events, hosts, place, measured_on=participation_events(house.social_events())))
-        .withColumn("event_date", utc_day("time"))
-        .selectExpr(
-            "event_date",
-            "game",
-            "campaign_name",
-            "stack(2, 'users', user_id, 'social_sessions', social_session_id) AS (measure, member)",
-        )
-    )
+    hosts, place = house.table(CAMPAIGN_HOSTS), [*SOCIAL_SESSION, "country_code"]
+    if house.table(_MEMBERS[CAMPAIGN_REACH.name]).is_built():
+        hosts.require_built()
+    elif not hosts.is_built():
+        if warehouse_dir is not None:
+            house.table(SESSION_CREATORS).require_built()
+        creators = house.openers().selectExpr("date", *place, "user_id AS session_creator")
+        hosts.overwrite(spread_join(creators, claims(house.labels(), ["campaign_name"]), CLAIM))
+
+    def members_of(events: DataFrame) -> DataFrame:
+        visits = materialize(events.distinct())
+        pairs = by_others(spread_join(visits, hosts.read(hosts.days_holding(visits)), place))
+        members = "stack(2, 'users', user_id, 'social_sessions', social_session_id) AS (measure, member)"
+        return pairs.selectExpr("event_date", "game", "campaign_name", members)
 
-    def count(new: DataFrame, run: str) -> None:
-        _add_counts(table, new, ["users", "social_sessions"], run)
-
-    return keep_current(table, first_sightings(members), count, interval)
+    events = participation_events(RawStreams(spark, data_dir).social_events()).where("time IS NOT NULL")
+    stream = events.select(utc_day("time").alias("event_date"), *place, "user_id")
+    return _keep_counting(house, CAMPAIGN_REACH, stream, members_of, interval)
 
 
 def stream_trending_sessions(
@@ -116,46 +138,52 @@ def stream_trending_sessions(
 
     The table also holds the windows with fewer users, since a late event may still lift them.
     """
-    table = Warehouse(spark, data_dir, warehouse_dir).table(SESSION_WINDOWS)
-    # A user is new or not for each window separately. An event is new for all its windows at once, so
-    # it is remembered only under the last of them.
-    in_each_window = ", ".join(f"'users', step - {back}, NULL, NULL" for back in range(WINDOW_STEPS))
-    members = (
-        of_players(participation_events(RawStreams(spark, data_dir).social_events()))
-        .where("time IS NOT NULL")
-        .withColumn("step", time_slot("time", WINDOW_STEP))
-        .selectExpr(
-            *SOCIAL_SESSION,
-            "user_id",
-            f"stack({WINDOW_STEPS + 1}, 'events', step, time, event, {in_each_window}) AS (measure, step, time, event)",
+    window_start = slot_start(F.col("step"), WINDOW_STEP)
+
+    def members_of(events: DataFrame) -> DataFrame:
+        # A user is new or not for each window separately. An event is new for all its windows at once, so
+        # it is remembered only under the last of them.
+        in_each_window = ", ".join(f"'users', step - {back}, NULL, NULL" for back in range(WINDOW_STEPS))
+        members = f"stack({WINDOW_STEPS + 1}, 'events', step, time, event, {in_each_window})"
+        return (
+            events.withColumn("step", time_slot("time", WINDOW_STEP))
+            .selectExpr(*PARTICIPANT, f"{members} AS (measure, step, time, event)")
+            .withColumn("day", utc_day(window_start))
         )
-    )
 
-    def count(new: DataFrame, run: str) -> None:
+    def windows_of(members: DataFrame) -> DataFrame:
         steps = F.expr(f"sequence(step - IF(measure = 'events', {WINDOW_STEPS - 1}, 0), step)")
-        windows = (
-            new.withColumn("step", F.explode(steps))
-            .withColumn("window_start", slot_start(F.col("step"), WINDOW_STEP))
-            .withColumn("day", utc_day("window_start"))
-        )
-        _add_counts(table, windows, ["users", "events"], run)
+        windows = members.withColumn("step", F.explode(steps))
+        return windows.withColumns({"window_start": window_start, "day": utc_day(window_start)})
 
-    windows = keep_current(table, first_sightings(members), count, interval)
+    events = of_players(participation_events(RawStreams(spark, data_dir).social_events()))
+    stream = events.where("time IS NOT NULL").select(*PARTICIPANT, "time", "event")
+    house = Warehouse(spark, data_dir, warehouse_dir)
+    windows = _keep_counting(house, SESSION_WINDOWS, stream, members_of, interval, windows_of)
     return windows.where(F.col("users") >= TRENDING_USERS).drop("day")
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives; needs update mode.
+def _keep_counting(
+    house: Warehouse,
+    spec: TableSpec,
+    stream: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame],
+    interval: str | None,
+    counted_in: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
+    """Count the members of each batch that are not stored yet, in the groups that ``counted_in`` gives them."""
+    table, seen = house.table(spec), house.table(_MEMBERS[spec.name])
 
-    ``dropDuplicates`` does the same, but sends all copies of a row to one task, whereas an aggregation
-    combines them before the shuffle. In a stream, the current time is that of the batch, also on a retry.
-    """
-    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
-    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
+    def count(events: DataFrame, run: str) -> None:
+        seen.append_unseen(members_of(events).select(*seen.spec.schema), run)
+        _add_counts(table, counted_in(seen.read_added(run)), run)
+
+    return keep_current(table, stream, count, interval, [seen])
 
 
-def _add_counts(table: DayTable, new_members: DataFrame, measures: Sequence[str], run: str) -> None:
-    """Add one to the column that each member's ``measure`` names; the table's other columns are its key."""
+def _add_counts(table: DayTable, new_members: DataFrame, run: str) -> None:
+    """Add one to the column that each member's ``measure`` names; the columns that are no counts are the key."""
+    measures = [name for name, kind in table.spec.schema.items() if kind == "bigint"]
     keys = [name for name in table.spec.schema if name not in measures]
     counts = new_members.groupBy(*keys).agg(*(F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures))
     if not table.is_built():

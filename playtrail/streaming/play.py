@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtrail.functions.dates import utc_day
 from playtrail.marts.events import ENRICHED_EVENTS, EVENT_COLUMNS, PLAY_EVENTS, enrich
-from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, revise_sessions
+from playtrail.marts.merged_sessions import MERGE_STATE, MERGEABLE_SCHEMA, MERGED_SESSIONS, revise_sessions
 from playtrail.marts.properties import describes_session
 from playtrail.marts.warehouse import Warehouse
-from playtrail.operators.bloom import narrowed_to
-from playtrail.operators.sizes import input_bytes
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
-from playtrail.storage.tables import TableSpec
+from playtrail.storage.scratch import materialize
+from playtrail.storage.tables import TableSpec, distinct_days
 from playtrail.streaming.runner import keep_current
 
 LIVE_ENRICHED_EVENTS = replace(ENRICHED_EVENTS, name="live_events_enriched", appendable=True)
-LIVE_SESSIONS = TableSpec("live_session_properties", MERGEABLE_SCHEMA, day="acquisition_date")
+LIVE_SESSIONS = replace(MERGED_SESSIONS, name="live_session_properties", schema=MERGEABLE_SCHEMA)
+
+_MESSAGE = {name: kind for name, kind in PLAY_EVENTS.schema.items() if name != "date"}
+_MESSAGE_HASH = ("hash_high", "hash_low")
 LIVE_MESSAGES = TableSpec(
     "live_play_messages",
-    {**{name: kind for name, kind in PLAY_EVENTS.schema.items() if name != "date"}, "event_date": "date"},
+    {**_MESSAGE, "event_date": "date", **dict.fromkeys(_MESSAGE_HASH, "bigint")},
     day="event_date",
     appendable=True,
 )
@@ -38,9 +42,13 @@ def stream_enrich_events(
 
     def append(events: DataFrame, run: str) -> None:
         properties = house.latest_properties()
-        if input_bytes(events) < input_bytes(properties):
-            properties = narrowed_to(properties, events, ["play_session_id"])
-        table.append(enrich(events, properties), run)
+        if not table.is_built():
+            # The first batch brings the history, which needs all properties anyway.
+            table.append(enrich(events, properties.read()), run)
+            return
+        sessions = materialize(events.select("id", "date").distinct())
+        partners = properties.read(properties.days_holding(sessions))
+        table.append(enrich(events, partners), run, days=distinct_days(sessions, "date"))
 
     return keep_current(table, RawStreams(spark, data_dir).play_events().select("id", *EVENT_COLUMNS), append, interval)
 
@@ -51,11 +59,15 @@ def stream_feed_ingest(
     """Land the five play feeds in one table, each message once however much later it is delivered again.
 
     The table is its own memory. A redelivery has its original's time, so a batch is compared only
-    with the stored days that its own times fall on, and no second copy of all messages is kept as state.
+    with the stored days that its own times fall on, and of those it reads just a 128-bit hash of each message.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table(LIVE_MESSAGES)
     deliveries = RawStreams(spark, data_dir).play_events().withColumn("event_date", utc_day("time"))
-    return keep_current(table, deliveries.select(*LIVE_MESSAGES.schema), table.append_unseen, interval)
+    # A hash skips nulls, so it is also told where they are.
+    content = [*_MESSAGE, *map(F.isnull, _MESSAGE)]
+    hashes = {name: F.xxhash64(F.lit(name), *content) for name in _MESSAGE_HASH}
+    messages = deliveries.withColumns(hashes).select(*LIVE_MESSAGES.schema)
+    return keep_current(table, messages, partial(table.append_unseen, keys=_MESSAGE_HASH), interval).drop(*hashes)
 
 
 def stream_session_properties(

@@ -2,36 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playtrail.storage.scratch import scratch_scope
 from playtrail.storage.tables import DayTable
 
 CHECKPOINTS_FOLDER = "_checkpoints"
 
-# State that no watermark ever evicts belongs on disk, and only its changes are worth uploading.
-# Counting its rows would cost a lookup before every write.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = Lock()
-
 
 def keep_current(
-    table: DayTable, stream: DataFrame, apply_batch: Callable[[DataFrame, str], None], interval: str | None
+    table: DayTable,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, str], None],
+    interval: str | None,
+    side_tables: Sequence[DayTable] = (),
 ) -> DataFrame:
     """Call ``apply_batch(rows, run)`` for every micro-batch of ``stream``, and return ``table`` at the end.
 
-    After a failure Spark delivers the unfinished batch again, under the same ``run``. It is skipped if
-    ``table`` records that run as finished, so ``apply_batch`` must write ``table`` last.
+    After a failure Spark delivers the unfinished batch again, under the same ``run``. It is skipped if ``table``
+    records that run as finished, so ``apply_batch`` must write it after any ``side_tables``. Whatever a stream has
+    to remember lies in these tables, of which a batch reads only the days that it needs; executors hold no state.
     """
     checkpoint = table.location.parent / CHECKPOINTS_FOLDER / table.spec.name
     if table.is_built() and not checkpoint.exists():
@@ -41,33 +33,19 @@ def keep_current(
         if batch_id > 0 and not table.is_built():
             raise RuntimeError(f"{checkpoint.path} has lost its table {table.location.path}; use a new warehouse")
         run = f"batch_{batch_id}"
-        table.recover()
-        if table.has_finished(run):
-            # The stream's own state still has to see the rows.
-            rows.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(table.spark):
-            apply_batch(rows, run)
+        for each in (*side_tables, table):
+            each.recover()
+        if not table.has_finished(run):
+            with scratch_scope(table.spark):
+                apply_batch(rows, run)
+            for each in (*side_tables, table):
+                each.compact(run)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _starting, _state_on_disk(table.spark):
-        query = writer.option("checkpointLocation", checkpoint.path).start()
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    query = writer.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state store settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

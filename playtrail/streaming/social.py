@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import utc_day
-from playtrail.marts.creators import SESSION_CREATORS, session_creators
+from playtrail.marts.creators import SESSION_CREATORS, openers, with_creator_details
 from playtrail.marts.instances import (
     PARTICIPANT,
     SOCIAL_INSTANCES,
@@ -20,13 +20,13 @@ from playtrail.marts.instances import (
 from playtrail.marts.players import PLAYER
 from playtrail.marts.properties import platform_acquisitions
 from playtrail.marts.warehouse import Warehouse
-from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import matching, spread_join, unseen
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
+from playtrail.sources.schemas import parse_schema
 from playtrail.sources.scope import on_days
 from playtrail.storage.scratch import materialize
-from playtrail.storage.tables import DayTable, distinct_days
+from playtrail.storage.tables import DayTable, TableSpec, distinct_days
 from playtrail.streaming.runner import keep_current
 
 _INSTANCE = tuple(SOCIAL_INSTANCES.schema)
@@ -37,9 +37,18 @@ LIVE_INSTANCES = replace(
     name="live_social_instances",
     schema={**SOCIAL_INSTANCES.schema, "feed_dates": "array<date>", "last_feed_date": "date"},
     appendable=False,
+    indexed_by=PARTICIPANT,
+)
+LIVE_CREATORS = replace(SESSION_CREATORS, name="live_session_creators", appendable=False, indexed_by=SOCIAL_SESSION)
+CREATOR_CANDIDATES = replace(LIVE_INSTANCES, name="live_creator_candidates", indexed_by=SOCIAL_SESSION)
+
+# All that the creators need of the session properties, with one row per player.
+ACQUISITIONS = TableSpec(
+    "live_platform_acquisitions",
+    parse_schema("user_id string, game string, acquisition_date date"),
+    day="acquisition_date",
+    indexed_by=PLAYER,
 )
-LIVE_CREATORS = replace(SESSION_CREATORS, name="live_session_creators", appendable=False)
-CREATOR_CANDIDATES = replace(LIVE_INSTANCES, name="live_creator_candidates")
 
 
 def stream_social_instances(
@@ -71,19 +80,27 @@ def stream_session_creators(
     def merge(events: DataFrame, run: str) -> None:
         outdated, revised = _revise_instances(instances, events)
         revised = materialize(revised)
-        creators.recover()
         if not creators.has_finished(run):
             incumbents, candidates = _contest(creators, instances, outdated, revised)
-            acquisitions = narrowed_to(platform_acquisitions(house.latest_properties()), candidates, PLAYER)
-            elected = session_creators(with_plausible_date(candidates), acquisitions)
-            creators.upsert(incumbents, elected, SOCIAL_SESSION, run)
+            elected = materialize(openers(with_plausible_date(candidates)))
+            acquisitions = _current_acquisitions(house).read_matching(elected)
+            creators.upsert(incumbents, with_creator_details(elected, acquisitions, elected), SOCIAL_SESSION, run)
         instances.upsert(outdated, revised, _INSTANCE, run)
 
     events = participation_events(RawStreams(spark, data_dir).social_events()).drop("event")
-    keep_current(instances, events, merge, interval)
+    keep_current(instances, events, merge, interval, [creators])
     return creators.read()
 
 
+def _current_acquisitions(house: Warehouse) -> DayTable:
+    """The stored acquisitions, which are made again only after a run has written to the session properties."""
+    properties, acquisitions = house.latest_properties(), house.table(ACQUISITIONS)
+    version = f"properties_{properties.runs.written_at()}"
+    if not (acquisitions.is_built() and acquisitions.has_finished(version)):
+        acquisitions.overwrite(platform_acquisitions(properties.read()), version)
+    return acquisitions
+
+
 def _contest(
     creators: DayTable, instances: DayTable, outdated: DataFrame, revised: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -91,22 +108,23 @@ def _contest(
     newcomers = revised.select(*_INSTANCE)
     if not creators.is_built():
         return creators.read(), newcomers
-    incumbents = materialize(creators.read_matching(revised.select(*SOCIAL_SESSION).distinct(), SOCIAL_SESSION))
+    incumbents = materialize(creators.read_matching(revised))
     withdrawn = matching(incumbents, unseen(outdated, revised, _INSTANCE), _INSTANCE)
     orphaned = materialize(withdrawn.select(*SOCIAL_SESSION).distinct())
     rivals = incumbents.select(*_INSTANCE)
     if not orphaned.isEmpty():
-        runners_up = spread_join(instances.read(), orphaned, SOCIAL_SESSION, "left_semi", nulls_match=True)
+        nearby = instances.read(instances.days_holding(orphaned))
+        runners_up = spread_join(nearby, orphaned, SOCIAL_SESSION, "left_semi", nulls_match=True)
         rivals = rivals.union(runners_up.select(*_INSTANCE)).distinct()
     return incumbents, materialize(unseen(rivals, outdated, _INSTANCE)).union(newcomers)
 
 
 def _revise_instances(table: DayTable, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored instances that ``events`` may displace or repeat, and the rows that take their place."""
-    stored = table.read()
     if not table.is_built():
-        return stored, _instances_of(events)
+        return table.read(), _instances_of(events)
     firsts = materialize(first_of_feed_day(events))
+    stored = table.read(table.days_holding(firsts))
     # The first filter skips files by their statistics, the second skips partitions.
     displaceable = stored.where(F.col("last_feed_date") >= firsts.agg(F.min("date")).scalar())
     repeatable = stored.where(on_days("date", distinct_days(firsts, utc_day("time"))))

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtrail.sources.schemas import SchemaMismatch, ddl, parse_schema
-from playtrail.storage import tables
+from playtrail.storage import key_index
 from playtrail.storage.locations import Location
 from playtrail.storage.scratch import materialize, materialize_result, scratch_scope, shared_folder
-from playtrail.storage.tables import DayTable, TableSpec
+from playtrail.storage.tables import MAX_LOADS_SETTING, DayTable, TableSpec
 from tests.comparing import values
 from tests.telemetry import day
 
@@ -61,20 +61,60 @@ def test_a_small_day_is_one_file_in_cluster_order(notes, rows):
     assert pq.read_table(file)["key"].to_pylist() == ["a", "b", "c", "d"]
 
 
-@pytest.mark.parametrize("size", ["medium", "large"])
-def test_a_heavy_day_is_spread_over_many_files(spark, tmp_path, monkeypatch, size):
-    monkeypatch.setattr(tables, "_SMALL_INPUT_BYTES", 0)
-    if size == "large":
-        monkeypatch.setattr(tables, "_LARGE_INPUT_BYTES", 0)
+def test_a_heavy_day_is_split_and_clustered_across_its_files(spark, notes):
+    # Long keys, so that the day is several times as large as the least that Spark gives a task.
+    key = "array_join(transform(sequence(1, 32), part -> md5(string(id % 4000 * 32 + part))), '')"
+    notes.overwrite(spark.range(8000, numPartitions=1).selectExpr(f"DATE '{day(1)}' AS day", f"{key} AS key"))
+
+    keys_per_file = [pq.read_table(file)["key"].to_pylist() for file in files(notes, 1)]
+    assert len(keys_per_file) > 1 and sum(map(len, keys_per_file)) == 8000
+    assert sum(len(set(keys)) for keys in keys_per_file) == 4000
+    assert all(keys == sorted(keys) for keys in keys_per_file)
+
+
+@pytest.mark.parametrize("in_day_order", [False, True])
+def test_a_failed_rebuild_leaves_the_old_table_readable(spark, tmp_path, rows, in_day_order):
+    spec = replace(NOTES, in_day_order=in_day_order)
+    spec.open(Location(spark, tmp_path)).overwrite(rows("1a 2b"), "first")
+    unreadable = rows("1c 2x").selectExpr("day", "IF(key = 'x', raise_error('made-up damage'), key) AS key")
+    with pytest.raises(Exception, match="made-up damage"):
+        spec.open(Location(spark, tmp_path)).overwrite(unreadable)
+    reopened = spec.open(Location(spark, tmp_path))
+    assert words(reopened.read()) == "1a 2b" and reopened.has_finished("first")
+
+
+def test_a_rebuild_that_stops_between_old_and_new_rows_does_not_count_as_built(log, rows, monkeypatch):
+    log.overwrite(rows("1a"))
+    log.append(rows("1b"), "run")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(log, "_empty", lambda _: 1 / 0)
+        log.overwrite(rows("1a 1b"))
+    assert not log.is_built()
+    log.overwrite(rows("1a 1b"))
+    assert words(log.read()) == "1a 1b"
+
+
+def test_a_lookup_reads_only_the_days_that_hold_its_keys(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(key_index, "_MAX_ADDITIONS", 1)
+    log = replace(LOG, indexed_by=("key",)).open(Location(spark, tmp_path))
+    log.overwrite(rows("0a 1b 2c"))
+    log.append(rows("3a 4d"), "first")
+    log.upsert(rows("2c"), rows("5c"), ["key"], "second")
+    log.append(rows("6a"), "third")
+    for file in files(log, 1) | files(log, 4):
+        file.write_text("made-up damage")
+    assert words(log.read_matching(rows("9a 9c 9z"))) == "0a 3a 5c 6a"
+
+
+def test_compaction_leaves_a_crowded_day_one_folder(spark, tmp_path, rows):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    notes = NOTES.open(Location(session, tmp_path))
-    notes.overwrite(session.range(1000, numPartitions=4).selectExpr(f"DATE '{day(1)}' AS day", "string(id % 9) AS key"))
-
-    keys_per_file = [set(pq.read_table(file)["key"].to_pylist()) for file in files(notes, 1)]
-    assert len(keys_per_file) >= 4 and notes.read().count() == 1000
-    assert all((len(keys) < 9) == (size == "large") for keys in keys_per_file)
+    session.conf.set(MAX_LOADS_SETTING, "2")
+    log = LOG.open(Location(session, tmp_path))
+    for run in "abc":
+        log.append_unseen(rows(f"1{run} 2a"), run)
+        log.compact(run)
+    assert words(log.read()) == "1a 1b 1c 2a"
+    assert sorted(path.name for path in tmp_path.glob("log/day=*/load=*")) == ["load=a", "load=full"]
 
 
 def test_replace_days_empties_a_day_without_rows_and_spares_the_others(notes, rows):

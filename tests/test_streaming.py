@@ -9,13 +9,15 @@ import pytest
 
 from playtrail.jobs import JOBS
 from playtrail.plans.chain import Mode, run_marts
-from playtrail.storage.tables import DayTable
+from playtrail.sources.feeds import PURCHASE
+from playtrail.storage.tables import DayTable, MissingTable
 from playtrail.streaming.bursts import stream_social_bursts
+from playtrail.streaming.counts import stream_campaign_reach
 from playtrail.streaming.play import stream_feed_ingest
 from playtrail.streaming.runner import CHECKPOINTS_FOLDER
 from playtrail.streaming.social import stream_session_creators
 from tests.comparing import assert_matches_sql, values
-from tests.telemetry import at, day, messy_tables, play, social, write_tables
+from tests.telemetry import at, day, label, messy_tables, play, social, write_tables
 
 pytestmark = pytest.mark.slow
 
@@ -27,11 +29,11 @@ def crash_once_per_table():
     """Make the second batch of the piecemeal streams fail once after each table's rows are written."""
     finish, crashed = DayTable._finish, set()
 
-    def finish_or_crash(table, run):
+    def finish_or_crash(table, run, **options):
         if "piecemeal" in table.location.path and run == "batch_1" and table.location.path not in crashed:
             crashed.add(table.location.path)
             raise OSError("made-up outage")
-        finish(table, run)
+        finish(table, run, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DayTable, "_finish", finish_or_crash)
@@ -78,6 +80,54 @@ def test_rows_in_random_order_with_outages(piecemeal, name):
     assert piecemeal[name].result() > 0
 
 
+@pytest.fixture(scope="module")
+def without_old_days(ahead, spark, tmp_path_factory):
+    """Every stored file of an old day is damaged, so a batch of new sessions succeeds only if it reads none."""
+    root = tmp_path_factory.mktemp("old_days")
+
+    def delivery(number):
+        users = [f"{number}{user}" for user in range(3)]
+        return {
+            "play_feed_1": [play(at(number), PURCHASE, user_id=int(user), play_session_id=user) for user in users],
+            "social_feed": [social(at(number), user, social_session_id=f"s{number}") for user in users],
+        }
+
+    labels = [label("10"), label("200")]
+    write_tables(root / "whole", **delivery(1))
+    run_marts(spark, write_tables(root / "whole", **delivery(20)), str(root / "marts"), Mode.FULL)
+
+    def check(name):
+        raw, warehouse = root / name / "raw", shutil.copytree(root / "marts", root / name / "warehouse")
+        JOBS[name](spark, write_tables(raw, acquisition_labels=labels, **delivery(1)), str(warehouse))
+        old_files = {file: file.read_bytes() for file in warehouse.glob(f"*/*={day(1)}/**/*.parquet")}
+        for file in old_files:
+            file.write_text("made-up damage")
+        JOBS[name](spark, write_tables(raw, **delivery(20)), str(warehouse))
+        for file, content in old_files.items():
+            file.write_bytes(content)
+        return assert_matches_sql(JOBS[name](spark, str(raw), str(warehouse)), name, str(raw))
+
+    return ahead("test_a_batch_reads_no_day_that_it_does_not_touch", check)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_reads_no_day_that_it_does_not_touch(without_old_days, name):
+    assert without_old_days[name].result() > 0
+
+
+def test_campaign_reach_keeps_to_the_creators_that_it_started_with(spark, tmp_path):
+    def deliver(*rows):
+        data_dir = write_tables(tmp_path / "raw", social_feed=rows)
+        run_marts(spark, data_dir, str(tmp_path), Mode.FULL)
+        return values(stream_campaign_reach(spark, data_dir, str(tmp_path)), "campaign_name", "users")
+
+    labelled = write_tables(tmp_path / "raw", acquisition_labels=[label("1", "spring"), label("2", "autumn")])
+    with pytest.raises(MissingTable, match="session_creators"):
+        stream_campaign_reach(spark, labelled, str(tmp_path))
+    assert deliver(social(at(1, "09:00"), "2"), social(at(1), "3")) == [("autumn", 1)]
+    assert deliver(social(at(1, "08:00"), "1"), social(at(1), "4")) == [("autumn", 3)]
+
+
 def test_a_late_event_joins_two_bursts_across_midnight(spark, tmp_path):
     def deliver(*rows):
         bursts = stream_social_bursts(spark, write_tables(tmp_path / "raw", social_feed=rows), str(tmp_path))
