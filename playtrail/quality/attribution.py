@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.dates import micros_between
@@ -10,6 +10,7 @@ from playtrail.marts.instances import PARTICIPANT, SOCIAL_SESSION, with_plausibl
 from playtrail.marts.metrics import AD, paid_labels
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.joins import spread_join
+from playtrail.plans.full import stored_players
 from playtrail.sources.schemas import SOCIAL_FEED
 
 
@@ -88,3 +89,34 @@ def label_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
     created = house.openers().groupBy(*claimed).agg(F.count_distinct(*SOCIAL_SESSION).alias("created_sessions"))
     return conflicts.join(created, claimed, "left").fillna({"created_sessions": 0})
+
+
+def install_claim_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check the installs that campaigns claim against the stored user properties, and count claims by ``verdict``.
+
+    A claim is ``confirmed`` if its player was acquired on the claimed day or the next. Otherwise it is
+    ``incomplete``, names an ``unknown_user`` or one of an ``other_game``, or a player who was ``already_playing``
+    or ``seen_later``.
+    """
+    house = Warehouse(spark, data_dir, warehouse_dir)
+    players = stored_players(house).select("user_id", "game", "acquisition_date")
+    labels = paid_labels(house.labels())
+    claimed = labels.select("campaign_name", "game", "user_id", "cohort").distinct()
+    claimed = spread_join(claimed, players, ["user_id", "game"], "left", measured_on=labels)
+    users = players.selectExpr("user_id", "true AS is_known").distinct()
+    verdict = F.expr(
+        """CASE
+            WHEN user_id IS NULL OR game IS NULL OR cohort IS NULL THEN 'incomplete'
+            WHEN is_known IS NULL THEN 'unknown_user'
+            WHEN acquisition_date IS NULL THEN 'other_game'
+            WHEN acquisition_date < cohort THEN 'already_playing'
+            WHEN datediff(acquisition_date, cohort) <= 1 THEN 'confirmed'
+            ELSE 'seen_later'
+        END AS verdict"""
+    )
+    return (
+        spread_join(claimed, users, ["user_id"], "left", measured_on=labels)
+        .groupBy("campaign_name", "game", verdict)
+        .agg(F.count("*").alias("claims"), F.count_distinct("user_id").alias("users"))
+        .withColumn("share", F.col("claims") / F.sum("claims").over(Window.partitionBy("campaign_name", "game")))
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,39 +14,58 @@ from playtrail.functions.dates import utc_day
 from playtrail.functions.json_text import strict_object_keys
 from playtrail.functions.text import is_missing
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.sources.feeds import RawTables, union_all
 from playtrail.sources.schemas import FEEDS, PLAY_FEEDS
+from playtrail.sources.scope import Scope
+from playtrail.storage.locations import Location
+from playtrail.storage.scratch import materialize
 
 VALIDATED_FOLDER = "validated"
 MAX_LAG_DAYS = 7
 BASELINE_DAYS = 7
 
 
-def feed_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def feed_validation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
     """Give every delivered row a status, set the bad ones aside, and count rows by feed, day and status.
 
-    The rows go whole, with ``feed`` and ``status``, to ``validated/<feed>/verdict=accepted`` or
-    ``verdict=quarantine`` in the warehouse. If any feed's files deviate from its declared schema, the
-    job fails before it writes anything.
+    The rows go whole, with ``feed`` and ``status``, to ``validated/<feed>/date=<day>/verdict=accepted`` or
+    ``verdict=quarantine`` in the warehouse. Given ``days``, only those are read and replaced. If any feed's files
+    deviate from its declared schema, the job fails before it writes anything.
     """
-    house = Warehouse(spark, data_dir, warehouse_dir)
-    side_by_side(spark, *(partial(house.raw.check_schema, feed) for feed in FEEDS))
-    copies = union_all(side_by_side(spark, *(partial(_validate, house, feed) for feed in FEEDS)))
-    return copies.groupBy("feed", "date", "status").agg(
-        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows")
+    house = Warehouse(spark, data_dir, warehouse_dir, Scope(days=tuple(days) if days else None))
+    side_by_side(spark, *(partial(house.raw.check_schema, feed, house.scope) for feed in FEEDS))
+    counts = union_all(side_by_side(spark, *(partial(_validate, house, feed) for feed in FEEDS)))
+    return counts.groupBy("feed", "date", "status").agg(
+        F.sum("delivered").alias("row_count"), F.sum("repeated").alias("repeated_rows")
     )
 
 
 def _validate(house: Warehouse, feed: str) -> DataFrame:
-    """Store one feed's rows by verdict in a single pass, and return how often each distinct row came."""
-    rows = house.raw.table(feed)
-    findings = {"feed": F.lit(feed), "status": _status(needs_session=feed in PLAY_FEEDS)}
-    judged = rows.withColumns(findings).withColumn("verdict", F.expr("IF(status = 'ok', 'accepted', 'quarantine')"))
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict")
-    writer.parquet((house.location / VALIDATED_FOLDER / feed).path)
-
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return copies.withColumns(findings).select("feed", "date", "status", "copies")
+    """Store one feed's rows by verdict, and return numbers of rows that were ``delivered`` and ``repeated``."""
+    rows = house.raw.table(feed).where(house.scope.admits("date"))
+    judged = rows.withColumns({"feed": F.lit(feed), "status": _status(needs_session=feed in PLAY_FEEDS)})
+    _store_by_verdict(judged, house.location / VALIDATED_FOLDER / feed, house.scope.days)
+
+    # Rows are counted by their hash. Only the few whose hash repeats are shuffled whole, to be compared exactly.
+    hashed = judged.withColumn("row_hash", F.xxhash64(*rows.columns))
+    hashes = materialize(hashed.groupBy("feed", "date", "status", "row_hash").count())
+    copies = narrowed_to(hashed, hashes.where("count > 1"), ["row_hash"]).groupBy(*judged.columns).count()
+    delivered = hashes.selectExpr("feed", "date", "status", "count AS delivered", "0L AS repeated")
+    return delivered.union(copies.selectExpr("feed", "date", "status", "0L", "count - 1"))
+
+
+def _store_by_verdict(judged: DataFrame, folder: Location, days: Sequence[date] | None) -> None:
+    def store(rows: DataFrame, target: Location, partitions: list[str]) -> None:
+        rows = rows.withColumn("verdict", F.expr("IF(status = 'ok', 'accepted', 'quarantine')"))
+        rows.write.option("partitionOverwriteMode", "static").parquet(target.path, "overwrite", partitions)
+
+    if days is None:
+        store(judged, folder, ["date", "verdict"])
+    for day in days or ():
+        store(judged.where(F.col("date") == day).drop("date"), folder / f"date={day}", ["verdict"])
 
 
 def _status(needs_session: bool) -> Column:

@@ -1,6 +1,6 @@
 """Audits of the marts that the daily runs leave. They change no stored table.
 
-A warehouse without marts is first filled by the daily runs for ``days``.
+A warehouse without marts is first filled by the daily runs for ``days``. One that has only some is an error.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.chain import rebuild_marts
 from playtrail.plans.steps import MARTS, run_each_day
 from playtrail.sources.feeds import union_all
+from playtrail.storage.tables import MissingTable
 
 
 def mart_integrity_checks(
@@ -30,7 +31,8 @@ def mart_integrity_checks(
     A failed check is reported and stops nothing; some failures are the known price of insert-only runs.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
-    _fill_if_empty(house, days)
+    if _lacks_all_marts(house):
+        run_each_day(house, days)
     properties, instances, creators, interactions, metrics = (house.table(spec).read() for spec in MARTS)
     creators_per_session = creators.groupBy(*SOCIAL_SESSION).agg(F.count_distinct("id").alias("count"))
     counted_by_age = " + ".join(f"d{age}_social_retarget" for age in SESSION_AGES)
@@ -61,7 +63,8 @@ def incremental_drift_audit(
     """
     daily = Warehouse(spark, data_dir, warehouse_dir)
     rebuilt = Warehouse(spark, data_dir).as_of(max(days))
-    side_by_side(spark, lambda: _fill_if_empty(daily, days), lambda: rebuild_marts(rebuilt))
+    days_to_run = days if _lacks_all_marts(daily) else ()
+    side_by_side(spark, lambda: run_each_day(daily, days_to_run), lambda: rebuild_marts(rebuilt))
     return union_all(
         [
             compare_rows(daily.table(spec).read(), rebuilt.table(spec).read(), spec.day).selectExpr(
@@ -76,6 +79,8 @@ def incremental_drift_audit(
     )
 
 
-def _fill_if_empty(house: Warehouse, days: Sequence[date]) -> None:
-    if not any(house.table(spec).is_built() for spec in MARTS):
-        run_each_day(house, days)
+def _lacks_all_marts(house: Warehouse) -> bool:
+    missing = [spec.name for spec in MARTS if not house.table(spec).is_built()]
+    if 0 < len(missing) < len(MARTS):
+        raise MissingTable(f"{house.location.path} lacks {', '.join(missing)}")
+    return bool(missing)

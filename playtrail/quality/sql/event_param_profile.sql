@@ -1,12 +1,9 @@
--- DuckDB's parser also accepts trailing commas, NaN and Infinity, so those are looked for outside strings.
 WITH shaped AS (
     SELECT
         event, date, _params,
         CASE
             WHEN _params IS NULL THEN 'missing'
-            WHEN json_valid(_params) AND regexp_matches(_params, '^[ \t\r\n]*[{]') AND NOT regexp_matches(
-                regexp_replace(_params, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf'
-            ) THEN 'object'
+            WHEN ${params_are_an_object} THEN 'object'
             ELSE 'other'
         END AS shape
     FROM (${feed_rows})

@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtrail.jobs import JOBS
+from playtrail.marts.players import PLAYER_VERSIONS
 from playtrail.marts.warehouse import Warehouse
+from playtrail.plans import merges
 from playtrail.plans.chain import Mode, run_marts
 from playtrail.plans.merges import session_creators_stable, session_properties_upsert, user_properties_daily
 from playtrail.plans.repairs import marts_backfill
 from playtrail.plans.steps import CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, run_chain
 from playtrail.quality.feeds import feed_validation
-from playtrail.sources.schemas import SchemaMismatch
+from playtrail.sources.schemas import FEEDS, PLAY_FEEDS, RAW_TABLES, SchemaMismatch
+from playtrail.storage.tables import MissingTable
 from tests.comparing import assert_matches_sql, values
 from tests.telemetry import at, day, label, play, social, write_tables
 
@@ -22,6 +25,18 @@ pytestmark = pytest.mark.slow
 
 REPORTS_ON_MARTS = ("session_funnel", "cohort_retention", "campaign_rollup", "social_recruits", "top_creators")
 
+# Jobs that take days, each with the table that it keeps.
+DAILY_JOBS = {
+    "session_interactions_daily": "session_interactions",
+    "campaign_metrics_daily": "campaign_metrics",
+    "session_creators_stable": "session_creators_stable",
+    "retention_daily_run": "cohort_retention_merged",
+    "staging_daily_run": "events_enriched",
+    "play_events_staged": "play_events",
+    "events_enriched": "events_enriched",
+    "feed_validation": "validated",
+}
+
 
 def data_files(folder, pattern="**"):
     return set(Path(folder).glob(f"{pattern}/*.parquet"))
@@ -66,6 +81,135 @@ def test_a_finished_day_is_skipped_unless_it_is_redone(spark, small_dir, tmp_pat
     assert values(house.table(METRICS.spec).read([day(2)]), "total_social_retarget") == [(2,)]
 
 
+@pytest.mark.parametrize("catch_up_first", [False, True])
+def test_runs_that_overlap_apply_no_day_twice(spark, small_dir, tmp_path, catch_up_first):
+    late = social(at(1, "13:00"), "6", date=day(3))
+    write_tables(Path(small_dir), social_feed=[social(at(3, "08:00"), "4"), social(at(3), "5"), late])
+    runs = [(Mode.DAILY, [day(3)]), (Mode.CATCH_UP, [day(3), day(4)])]
+    for mode, days in [(Mode.DAILY, [day(2)]), *(reversed(runs) if catch_up_first else runs), (Mode.DAILY, [day(1)])]:
+        house = run_marts(spark, small_dir, str(tmp_path), mode, days)
+    assert values(house.creators(), "user_id") == [("1",), ("4",)]
+    assert values(house.all_instances(), "user_id") == [(user,) for user in "123456"]
+    if catch_up_first:
+        with pytest.raises(ValueError, match=f"{day(3)} belongs to run"):
+            run_marts(spark, small_dir, str(tmp_path), Mode.DAILY, [day(3)], redo=True)
+
+
+def test_a_day_of_an_unfinished_run_is_refused_to_another(spark, small_dir):
+    house = Warehouse(spark, small_dir)
+    INSTANCES.apply(house, Run([day(1)]))
+    with pytest.raises(ZeroDivisionError):
+        replace(INSTANCES, update=lambda *_: 1 / 0).apply(house, Run([day(2), day(3)]))
+    with pytest.raises(ValueError, match="start that one again"):
+        INSTANCES.apply(house, Run([day(3)]))
+
+
+@pytest.mark.parametrize("name", ["mart_integrity_checks", "incremental_drift_audit"])
+def test_an_audit_names_the_marts_that_are_missing(spark, small_dir, tmp_path, name):
+    INSTANCES.rebuild(Warehouse(spark, small_dir, str(tmp_path)))
+    with pytest.raises(MissingTable, match="lacks session_properties, session_creators"):
+        JOBS[name](spark, small_dir, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def without_old_feed_days(ahead, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("by_date")
+    flat = write_tables(
+        root / "flat",
+        **{
+            feed: [play(at(1)), play(at(2), user_id=2, play_session_id="p2")]
+            for feed in PLAY_FEEDS
+            if feed != "play_feed_5"
+        },
+        play_feed_5=[play(at(1), user_id="1")],
+        social_feed=[social(at(1), "1"), social(at(2), "3"), social(at(2), "1", social_session_id="s2")],
+        acquisition_labels=[label("1")],
+    )
+
+    def check(name):
+        raw, warehouse = root / name / "raw", root / name / "warehouse"
+        for table in RAW_TABLES:
+            rows = pq.read_table(f"{flat}/{table}.parquet")
+            pq.write_to_dataset(rows, raw / f"{table}.parquet", ["date"] if table in FEEDS else None)
+        JOBS[name](spark, str(raw), str(warehouse), [day(1)])
+        for file in data_files(raw, f"*/date={day(1)}"):
+            file.write_text("made-up damage")
+        before = data_files(warehouse, f"{DAILY_JOBS[name]}/**/*={day(1)}/**")
+        JOBS[name](spark, str(raw), str(warehouse), [day(2)]).collect()
+        assert before <= data_files(warehouse) or name in ("session_interactions_daily", "retention_daily_run")
+        return data_files(warehouse, f"{DAILY_JOBS[name]}/**/*={day(2)}/**")
+
+    return ahead("test_a_daily_job_reads_no_earlier_feed_day", check)
+
+
+@pytest.mark.parametrize("name", DAILY_JOBS)
+def test_a_daily_job_reads_no_earlier_feed_day(without_old_feed_days, name):
+    assert without_old_feed_days[name].result()
+
+
+def test_a_first_daily_run_ignores_later_rows_of_stored_marts(spark, small_dir, tmp_path):
+    JOBS["session_creators_full"](spark, small_dir, str(tmp_path))
+    interactions = JOBS["session_interactions_daily"](spark, small_dir, str(tmp_path), [day(1)])
+    assert values(interactions, "date_interaction") == [(day(1),)]
+
+
+def test_a_longer_window_picks_up_a_row_that_is_three_days_late(spark, small_dir):
+    write_tables(Path(small_dir), social_feed=[social(at(1), "4", date=day(5)), social(at(2), "5", date=day(5))])
+    metrics = JOBS["marts_lookback_run"](spark, small_dir, days=[day(4), day(5)])
+    assert values(metrics, "date_interaction", "total_social_retarget") == [(day(1), 1), (day(2), 2)]
+
+
+def test_a_daily_merge_writes_only_the_players_who_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "COMPACTION_DAYS", 1)
+    plays = [play(at(1), user_id=user, play_session_id=f"p{user}") for user in range(50)]
+    data_dir = write_tables(
+        tmp_path / "raw", play_feed_1=[*plays, *(play(at(n), play_session_id=f"q{n}") for n in (2, 3))]
+    )
+    players = user_properties_daily(spark, data_dir, str(tmp_path), [day(1), day(2), day(3)])
+    assert values(players, "sessions") == [*[(1,)] * 49, (3,)]
+    versions = Warehouse(spark, data_dir, str(tmp_path)).table(PLAYER_VERSIONS).read()
+    assert values(
+        versions.groupBy("changed_on").count(), "changed_on", "count"
+    ) == [(None, 49), (day(2), 1), (day(3), 1)]
+
+
+def test_retention_reads_the_stored_players_and_their_days_instead_of_the_feeds(spark, small_dir, tmp_path):
+    JOBS["retention_daily_run"](spark, small_dir, str(tmp_path), [day(1)])
+
+    def tables_read():
+        files = JOBS["retention_curve_fit"](spark, small_dir, str(tmp_path)).inputFiles()
+        return {file.partition(f"{tmp_path}/")[2].partition("/")[0] for file in files}
+
+    assert tables_read() == {"user_properties_versions", "player_days"}
+    JOBS["user_properties_full"](spark, small_dir, str(tmp_path))
+    assert tables_read() == {"user_properties", "player_days"}
+
+
+def test_erasure_deletes_own_rows_masks_the_creator_and_spares_other_days(spark, small_dir, tmp_path):
+    run_marts(spark, small_dir, str(tmp_path / "marts"), Mode.FULL)
+    untouched = data_files(tmp_path / "marts", f"social_instances/date={day(2)}/**")
+
+    def erase():
+        report = JOBS["marts_user_erasure"](spark, small_dir, str(tmp_path / "marts"), cut_off=day(2))
+        return values(report, "mart", "day", "rows_before", "rows_after", "rows_deleted", "rows_masked")
+
+    assert erase() == [
+        ("campaign_metrics", day(1), 1, 1, 0, 1),
+        ("campaign_metrics", day(2), 1, 1, 0, 1),
+        ("session_creators", day(1), 1, 0, 1, 0),
+        ("session_interactions", day(1), 1, 0, 1, 0),
+        ("session_interactions", day(2), 1, 1, 0, 1),
+        ("session_properties", day(1), 1, 0, 1, 0),
+        ("social_instances", day(1), 2, 0, 2, 0),
+        ("social_instances", day(2), 1, 1, 0, 0),
+    ]
+    after = data_files(tmp_path / "marts")
+    rows = [row for file in after for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row.get(name) for row in rows for name in ("user_id", "first_user_id", "session_creator")} == {None, "3"}
+    assert all(row[-2:] == (0, 0) for row in erase())
+    assert untouched and untouched <= after == data_files(tmp_path / "marts")
+
+
 def test_no_step_starts_after_its_input_has_failed(spark, small_dir):
     def fail(_):
         raise OSError("the feed is unreadable")
