@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.analytics.virality import recruits
-from playtrail.functions.text import whole_number_param
+from playtrail.functions.text import string_param, whole_number_param
 from playtrail.marts.metrics import paid_players
 from playtrail.marts.players import PLAYER, is_retained, of_players, with_active_dates
 from playtrail.marts.warehouse import Warehouse
@@ -15,15 +15,18 @@ from playtrail.storage.scratch import materialize
 
 REVENUE_AGES = (0, 1, 7, 14, 30)
 
+# Prices may be any bigint, so they are added up in a type that cannot overflow.
+_CENTS = "decimal(38, 0)"
 _SOURCE = ("game", "source", "campaign_name")
 
 
 def acquisition_source_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare paid, socially recruited and organic players by retention and purchases in their first week."""
     house = Warehouse(spark, data_dir, warehouse_dir)
+    days = house.player_days()
     observed = _players_by_source(house).where(F.datediff(house.last_play_day(), "acquisition_date") >= 7)
     return (
-        with_active_dates(observed, house.play_events())
+        with_active_dates(observed, days)
         .groupBy(*_SOURCE)
         .agg(
             F.count("*").alias("players"),
@@ -37,13 +40,15 @@ def acquisition_source_retention(spark: SparkSession, data_dir: str, warehouse_d
 def acquisition_source_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What a player of each source and campaign has spent by a given age, to set against the cost of an install.
 
-    At each ``age`` only those players count who have reached it. A redelivered purchase counts once.
-    ``unpriced_purchases`` are those whose price cannot be read, and which the revenue therefore lacks.
+    At each ``age`` only those players count who have reached it. Deliveries that agree in session, time, item
+    and price are one purchase. ``unpriced_purchases`` are those whose price cannot be read, and which the
+    revenue therefore lacks. A revenue that no bigint holds is null.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     spending = _daily_spending(house.play_events())
     calendars = spending.groupBy(*PLAYER).agg(F.expr("collect_list(struct(date, cents, unpriced)) AS spending"))
     so_far = F.filter("spending", lambda day: F.datediff(day["date"], "acquisition_date") <= F.col("age"))
+    cents = F.aggregate("spent.cents", F.lit(0).cast(_CENTS), lambda total, more: total + more)
     ages = (
         _players_by_source(house)
         .join(calendars, list(PLAYER), "left")
@@ -54,7 +59,7 @@ def acquisition_source_revenue(spark: SparkSession, data_dir: str, warehouse_dir
         .agg(
             F.count("*").alias("players"),
             F.expr("count_if(size(spent) > 0) AS payers"),
-            F.expr("sum(aggregate(spent.cents, 0L, (total, cents) -> total + cents)) AS revenue_cents"),
+            F.sum(cents).try_cast("bigint").alias("revenue_cents"),
             F.expr("sum(aggregate(spent.unpriced, 0L, (total, count) -> total + count)) AS unpriced_purchases"),
         )
     )
@@ -74,11 +79,12 @@ def _players_by_source(house: Warehouse) -> DataFrame:
 
 def _daily_spending(events: DataFrame) -> DataFrame:
     """Per player and day, the purchases that were first delivered on it."""
+    price = whole_number_param("_params", "price_cents")
     return (
         of_players(events)
         .where(F.col("event") == PURCHASE)
-        .groupBy(*PLAYER, "time")
-        .agg(F.min("date").alias("date"), F.max(whole_number_param("_params", "price_cents")).alias("price"))
+        .groupBy(*PLAYER, "play_session_id", "time", string_param("_params", F.lit("sku")), price.alias("price"))
+        .agg(F.min("date").alias("date"))
         .groupBy(*PLAYER, "date")
-        .agg(F.expr("coalesce(sum(price), 0) AS cents"), F.expr("count_if(price IS NULL) AS unpriced"))
+        .agg(F.expr(f"coalesce(sum(price::{_CENTS}), 0) AS cents"), F.expr("count_if(price IS NULL) AS unpriced"))
     )

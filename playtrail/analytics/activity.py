@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtrail.functions.dates import week_start
-from playtrail.marts.interactions import by_others
+from playtrail.functions.dates import event_day, week_start
 from playtrail.marts.players import PLAYER, active_days, of_players
 from playtrail.marts.warehouse import Warehouse
 from playtrail.sources.feeds import PURCHASE, RawTables
@@ -76,12 +75,17 @@ def lapsed_player_comebacks(spark: SparkSession, data_dir: str, warehouse_dir: s
     The ``prompt`` is ``social`` if they visited someone else's session that day, else ``notification``
     if they opened one, else ``other``. ``stayed`` counts those who were active again within a week,
     and ``undecided`` those who have not been but still have time.
+
+    An event counts on the day it happened, so one that is delivered late or again is no comeback. If its clock
+    is implausible, it counts on the day it first arrived.
     """
     house = Warehouse(spark, data_dir, warehouse_dir)
     in_order = Window.partitionBy(*PLAYER).orderBy("date")
     comebacks = (
         of_players(house.play_events())
-        .groupBy(*PLAYER, "date")
+        .groupBy(*PLAYER, "play_session_id", "time", "event")
+        .agg(F.min("date").alias("arrival"))
+        .groupBy(*PLAYER, event_day("arrival", "time").alias("date"))
         .agg(
             F.expr("bool_or(event = 'local_notification_open') AS was_notified"),
             F.expr(f"bool_or(event = '{PURCHASE}') AS has_paid"),
@@ -90,7 +94,7 @@ def lapsed_player_comebacks(spark: SparkSession, data_dir: str, warehouse_dir: s
         .where(F.datediff("date", "previous_date") > LAPSE_DAYS)
         .withColumn("days_observed", F.datediff(house.last_play_day(), "date"))
     )
-    social_days = by_others(house.visits()).selectExpr(*PLAYER, "date_interaction AS date", "true AS has_visited")
+    social_days = house.guest_visits().selectExpr(*PLAYER, "date", "true AS has_visited")
     prompt = F.expr("CASE WHEN has_visited THEN 'social' WHEN was_notified THEN 'notification' ELSE 'other' END")
     return (
         comebacks.join(social_days.distinct(), [*PLAYER, "date"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.dates import MINUTE, micros_between, time_slot
 from playtrail.marts.players import PLAYER, player_sessions
 from playtrail.marts.warehouse import Warehouse
-from playtrail.operators.joins import spread_join
+from playtrail.operators.joins import key_splits, spread_join
 from playtrail.operators.percentiles import exact_percentiles
 from playtrail.operators.sequences import join_spans, with_next
 from playtrail.sources.feeds import RawTables
@@ -17,6 +17,9 @@ from playtrail.storage.scratch import materialize
 INACTIVITY_GAP = 30 * MINUTE
 RETURN_DAYS = 7
 
+_TRANSITION_SLOT = 10 * MINUTE
+_HEAVY_SLOT = MINUTE // 600
+
 
 def session_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sessions that get from entry to play to purchase, in that order, by day, game and channel."""
@@ -120,11 +123,14 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         RawTables(spark, data_dir)
         .play_events()
         .where("play_session_id IS NOT NULL AND time IS NOT NULL AND event IS NOT NULL")
-        .select("play_session_id", "time", "event")
-        .distinct()
+        .select("play_session_id", "time", "event", time_slot("time", _TRANSITION_SLOT).alias("slot"))
     )
+    # A session's ten minutes go to one task, unless they are too many rows for it; then a tenth of a second does.
+    splits = key_splits(entries, ["play_session_id", "slot"])
+    is_heavy = F.lit(False) if splits is None else splits > 1
+    start = F.when(is_heavy, time_slot("time", _HEAVY_SLOT) * _HEAVY_SLOT).otherwise(F.col("slot") * _TRANSITION_SLOT)
     pairs = (
-        with_next(entries, ["play_session_id"], "time", "event", time_slot("time", 10 * MINUTE))
+        with_next(entries.distinct(), ["play_session_id"], "time", "event", start)
         .groupBy("event", "next_event")
         .agg(F.count("*").alias("transitions"), F.count_distinct("play_session_id").alias("sessions"))
     )

@@ -2,10 +2,10 @@ WITH ${marts},
 purchases AS (
     SELECT
         user_id, game, min(date) AS date,
-        max(nullif(regexp_extract(_params, '"price_cents": *([0-9]{1,9}) *[,}]', 1), '')::BIGINT) AS price
+        try_cast(regexp_extract(_params, '"price_cents": *(-?[0-9]+) *[,}]', 1) AS BIGINT) AS price
     FROM (${floored_deliveries})
     WHERE event = 'iap_request_payment_success'
-    GROUP BY user_id, game, time
+    GROUP BY user_id, game, play_session_id, time, regexp_extract_all(_params, '"sku":"([^"\n]*)"', 1)[1], price
 ),
 sourced AS (
     SELECT

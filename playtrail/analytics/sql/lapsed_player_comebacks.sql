@@ -1,18 +1,21 @@
 WITH ${marts},
-days AS (
-    SELECT user_id, game, date, list(DISTINCT event) AS events
+first_deliveries AS (
+    SELECT user_id, game, event, timezone('UTC', time)::DATE AS own_day, min(date) AS arrival
     FROM play_rows SEMI JOIN activity USING (user_id, game, date)
+    GROUP BY user_id, game, play_session_id, time, event
+),
+days AS (
+    SELECT
+        user_id, game, if(arrival - own_day BETWEEN 0 AND 30, own_day, arrival) AS date, list(DISTINCT event) AS events
+    FROM first_deliveries
     GROUP BY ALL
 ),
 judged AS (
     SELECT
         *,
-        (SELECT max(date) FROM activity WHERE user_id = d.user_id AND game = d.game AND date < d.date) AS prior,
-        (SELECT min(date) FROM activity WHERE user_id = d.user_id AND game = d.game AND date > d.date) AS later,
-        EXISTS (
-            FROM interactions
-            WHERE user_id = d.user_id AND game = d.game AND date_interaction = d.date AND session_creator <> d.user_id
-        ) AS has_visited
+        (SELECT max(date) FROM days WHERE user_id = d.user_id AND game = d.game AND date < d.date) AS prior,
+        (SELECT min(date) FROM days WHERE user_id = d.user_id AND game = d.game AND date > d.date) AS later,
+        EXISTS (FROM (${guest_visits}) WHERE user_id = d.user_id AND game = d.game AND date = d.date) AS has_visited
     FROM days d
 )
 SELECT
