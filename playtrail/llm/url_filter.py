@@ -72,7 +72,7 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
     min_confidence: float = 0.9,
-    min_urls: int = 5,
+    min_urls: int = 10,
     tokens_per_url: int = 6,
 ) -> DataFrame:
     """Rules from ``url`` and ``blocked``: their ``tokens``, rarest first, their ``support`` and ``confidence``.
