@@ -35,6 +35,11 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def as_list(texts: pa.Array) -> list[str]:
+    """Like ``to_pylist``, which is several times slower on short strings."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -52,9 +52,8 @@ class Decontaminator:
         window_words: int = 10,
         max_pattern_bytes: int = 4 << 20,
     ):
-        self._windows = benchmark.select(
-            F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text")
-        ).select("item_id", F.explode(_windows(window_words)).alias("window"))
+        texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text"))
+        self._windows = texts.select("item_id", F.explode(_windows(window_words)).alias("window"))
         size = self._windows.agg(F.sum(F.octet_length("window"))).first()[0]
         self._scans = math.ceil((size or 1) / max_pattern_bytes)
 

@@ -171,9 +171,8 @@ def _decide(
         totals[:, 0] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.int32)))
         for number, plane in enumerate(planes):
             masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            hits[:, number] += np.bincount(
-                owners << 8 | masks, minlength=len(texts) << 8
-            ).reshape(-1, 256) @ _BITS_OF_BYTE
+            histograms = np.bincount(owners << 8 | masks, minlength=len(texts) << 8).reshape(-1, 256)
+            hits[:, number] += histograms @ _BITS_OF_BYTE
     # A filter that truly holds the share s of the n-grams answers yes to s + (1 - s) * its false-positive rate.
     seen = hits.reshape(len(texts), -1)[:, : len(languages)] / totals.clip(min=1)
     shares = np.clip((seen - false_positives) / (1 - false_positives).clip(min=1e-9), 0, 1)

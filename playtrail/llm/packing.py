@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.llm.buffers import cut_at, flat_bytes, slices
+from playtrail.llm.buffers import as_list, cut_at, flat_bytes, slices
 from playtrail.llm.documents import whole_text
 from playtrail.llm.tokenization import SplitTokenizer
 from playtrail.storage.scratch import materialize
@@ -99,7 +99,7 @@ def _tokenize(tokenizer: SplitTokenizer, end_id: int, batches: Iterator[pa.Recor
         for rows in slices(batch["text"], _SLICE_BYTES):
             pre_tokens, bounds = tokenizer.pre_tokens(batch["text"][rows])
             distinct = [
-                *map(ids_of.__getitem__, pre_tokens.dictionary.to_pylist()), end_id.to_bytes(_ID_BYTES, "little")
+                *map(ids_of.__getitem__, as_list(pre_tokens.dictionary)), end_id.to_bytes(_ID_BYTES, "little")
             ]
             with_ends = np.insert(pre_tokens.indices.to_numpy(), bounds[1:], len(distinct) - 1)
             ids, id_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(with_ends))

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.buffers import slices
+from playtrail.llm.buffers import as_list, slices
 from playtrail.llm.documents import whole_text
 from playtrail.llm.tallies import summed
 from playtrail.llm.tokenization import SplitTokenizer
@@ -71,7 +71,7 @@ def pre_token_vocabulary(docs: DataFrame, tokenizer: SplitTokenizer) -> DataFram
 
     @F.arrow_udf("bigint")
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.count(pre_token) for pre_token in pre_tokens.to_pylist()], pa.int64())
+        return pa.array([tokenizer.count(pre_token) for pre_token in as_list(pre_tokens)], pa.int64())
 
     return (
         docs.select(whole_text().alias("text"))
@@ -91,9 +91,8 @@ def _sum_common(
         for rows in slices(batch["text"], _SLICE_BYTES):
             found, bounds = tokenizer.pre_tokens(batch["text"][rows])
             entries, size = found.indices.to_numpy(), len(bounds) - 1
-            pieces = np.array(
-                [pieces_of(pre_token, -1) for pre_token in found.dictionary.to_pylist()], np.int64
-            )[entries]
+            known = [pieces_of(pre_token, -1) for pre_token in as_list(found.dictionary)]
+            pieces = np.array(known, np.int64)[entries]
             owners = np.repeat(np.arange(size), np.diff(bounds))
             pairs, frequencies = np.unique(owners[pieces < 0] << 32 | entries[pieces < 0], return_counts=True)
             rare = pa.StructArray.from_arrays(

@@ -59,9 +59,8 @@ def test_base_spans_match_brute_force(spark, samples, tmp_path):
 
     expected = [(doc_id, base_spans(text)) for doc_id, text in rows]
     assert [row[:-1] for row in result] == in_order(
-        (
-            doc_id, *(sum(span.startswith(kind) for span in spans) for kind in BASE), digest(spans)
-        ) for doc_id, spans in expected
+        (doc_id, *(sum(span.startswith(kind) for span in spans) for kind in BASE), digest(spans))
+        for doc_id, spans in expected
     )
     assert all(digest(span for span in row[-1].split(",") if span.split(":")[0] in BASE) == row[-2] for row in result)
 

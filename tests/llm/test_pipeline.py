@@ -80,10 +80,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert tuples(docs, "doc_id", "text", "n_chars") == [
         (0, texts[0], len(texts[0])), (5, prose(4, 100), len(prose(4, 100)))
     ]
-    summary = "doc_id", "doc_tokens"
-    assert set(
-        tuples(corpus_pipeline.run(spark, folder), *summary)
-    ) == set(tuples(queries.training_pieces(docs), *summary))
+    whole, by_stage = corpus_pipeline.run(spark, folder), corpus_pipeline.packing(spark, docs, folder)
+    assert set(tuples(whole, "doc_id", "doc_tokens")) == set(tuples(by_stage, "doc_id", "doc_tokens"))
 
 
 @pytest.fixture(scope="module")

@@ -73,9 +73,8 @@ def test_rules_are_ordered_by_what_they_still_reject_per_cost():
 
 def test_tuning_puts_a_cheap_rule_before_a_costly_one_that_rejects_the_same(spark):
     def slowly_short(text):
-        return F.length(
-            F.aggregate(F.sequence(F.lit(1), F.lit(10_000)), text, lambda so_far, _: F.md5(so_far))
-        ) > F.length(text)
+        digest = F.aggregate(F.sequence(F.lit(1), F.lit(10_000)), text, lambda so_far, _: F.md5(so_far))
+        return F.length(digest) > F.length(text)
 
     rules = [
         Rule("costly", slowly_short),

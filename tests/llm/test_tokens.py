@@ -98,9 +98,8 @@ def test_sequences_give_back_every_row_and_pad_only_the_last(spark):
         (1, "one two three"), (2, "one two three four five six seven"), (None, "hello"), (2, None), (3, "a"), (3, "a")
     ]
     tokenizer, ids = load_tokenizer(spark, tokenizer_path(PACKING_TOKENIZER)), library_ids(PACKING_TOKENIZER)
-    sequences = assemble_sequences(
-        pack(documents(spark, rows), tokenizer, 4, end_id=1), 4, pad_id=7
-    ).sort("sequence_id").collect()
+    pieces = pack(documents(spark, rows), tokenizer, 4, end_id=1)
+    sequences = assemble_sequences(pieces, 4, pad_id=7).sort("sequence_id").collect()
     restored = []
     for sequence in sequences:
         for offset, length, doc_id, start in sequence.boundaries:
