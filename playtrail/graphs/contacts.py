@@ -19,9 +19,8 @@ def invite_suggestions(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     Users are contacts if either has visited a social session of the other. Ties go to the least id.
     """
-    visits = by_others(
-        Warehouse(spark, data_dir, warehouse_dir).visits()
-    ).where("user_id != '' AND session_creator != ''")
+    visits = by_others(Warehouse(spark, data_dir, warehouse_dir).visits())
+    visits = visits.where("user_id != '' AND session_creator != ''")
     contacts = visits.selectExpr("stack(2, user_id, session_creator, session_creator, user_id) AS (user, contact)")
     return materialize_result(spark, lambda: suggestions(materialize(contacts.distinct())))
 
@@ -51,17 +50,13 @@ def suggestions(contacts: DataFrame) -> DataFrame:
         return materialize(spread_join(links, among, ["user"]).where("contact != hub").select("contact", "user", "hub"))
 
     # Users with the very same contacts tie everywhere, so only the first few of them can ever be suggested.
-    eligible = without_hubs(
-        top_ranked(users, ["circle"], ["user"], SUGGESTIONS + 1)
-    ).toDF("contact", "other", "other_hub")
-    pairs = spread_join(without_hubs(users), eligible, ["contact"]).where("user != other")
-    pairs = stored = materialize(pairs.groupBy("user", "hub", "other", "other_hub").count())
-    for flag, keys in {
-        "known": ["user", "other"], "shares_hub": ["other", "hub"], "shares_other": ["user", "other_hub"]
-    }.items():
-        pairs = spread_join(
-            pairs, links.select("user", "contact", F.lit(1)).toDF(*keys, flag), keys, "left", measured_on=stored
-        )
+    eligible = without_hubs(top_ranked(users, ["circle"], ["user"], SUGGESTIONS + 1))
+    paths = spread_join(without_hubs(users), eligible.toDF("contact", "other", "other_hub"), ["contact"])
+    pairs = stored = materialize(paths.where("user != other").groupBy("user", "hub", "other", "other_hub").count())
+    lookups = {"known": ["user", "other"], "shares_hub": ["other", "hub"], "shares_other": ["user", "other_hub"]}
+    for flag, keys in lookups.items():
+        are_contacts = links.select("user", "contact", F.lit(1)).toDF(*keys, flag)
+        pairs = spread_join(pairs, are_contacts, keys, "left", measured_on=stored)
     candidates = pairs.where("known IS NULL").selectExpr(
         "user AS user_id",
         "other AS suggested_user_id",

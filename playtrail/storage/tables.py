@@ -33,8 +33,8 @@ Day = date | str | None
 MAX_LOADS_SETTING = "spark.playtrail.compaction.maxLoads"
 DEFAULT_MAX_LOADS = 48
 
-# Each day is a folder. More of them in one run, a century's worth, mean that the clocks give noise.
-_MAX_DAYS = 36_500
+# Each day is a folder. More of them in one run, twice what a 32-bit clock can show, mean that the times are noise.
+_MAX_DAYS = 100_000
 
 _COMPACTION = "compaction_after_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -132,10 +132,11 @@ class DayTable:
         self._update_index(None)
         self._finish(run, is_build=True, last_day=last_day)
 
-    def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str) -> None:
+    def replace_days(self, rows: DataFrame, days: Sequence[Day], run: str, is_indexed: bool = False) -> None:
         """Make each of ``days`` hold exactly its share of ``rows``, which may be nothing."""
         self._replace(rows.where(on_days(self.spec.day, days)), FULL_BUILD, self._leaves(days))
-        self._update_index(lambda: self._folders(days))
+        if not is_indexed:
+            self._update_index(lambda: self._scan_folders(self._folders(days)))
         self._finish(run)
 
     def upsert(self, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], run: str) -> None:
@@ -148,12 +149,13 @@ class DayTable:
             return
         day, rows = self.spec.day, materialize(rows)
         days = distinct_days(compare_rows(outdated, rows, day).where("only_left + only_right > 0"), day)
+        self._update_index(lambda: rows)
         self.rewrite_days(
             unseen(self.read(days), outdated, keys).unionByName(rows.where(on_days(day, days))), days, run
         )
 
     def rewrite_days(self, rows: DataFrame, days: Sequence[Day], run: str) -> None:
-        """Like :meth:`replace_days`, for ``rows`` that are made from what those days hold.
+        """Like :meth:`replace_days`, for ``rows`` that are made from what those days hold and bring no new key.
 
         They are staged first, so that a failure while the partitions are swapped loses nothing:
         :meth:`recover` completes the swap.
@@ -188,12 +190,12 @@ class DayTable:
         (staging / "target.json").write_text()
 
     def _swap_in(self, staged: DataFrame, days: Sequence[Day], run: str) -> None:
-        self.replace_days(staged, days, run)
+        self.replace_days(staged, days, run, is_indexed=True)
 
-    def _update_index(self, written: Callable[[], Sequence[Location]] | None) -> None:
-        """Enter the keys in the folders just ``written``, or those of the whole table."""
-        if self._index and written and self._index.is_usable():
-            self._index.add(self._scan_folders(written()))
+    def _update_index(self, new_rows: Callable[[], DataFrame] | None) -> None:
+        """Enter the keys of ``new_rows``, or those of the whole table."""
+        if self._index and new_rows and self._index.is_usable():
+            self._index.add(new_rows())
         elif self._index:
             self._listed = self._scan_folders([self.location])
             self._index.rebuild(self._listed)
@@ -232,9 +234,8 @@ class DayTable:
 
     def _fingerprint(self) -> str:
         """A value that changes whenever a partition is added, replaced or emptied."""
-        return hashlib.sha256(
-            " ".join(sorted(file.name for file in _one_file_each(self._leaves(None)))).encode()
-        ).hexdigest()
+        names = sorted(file.name for file in _one_file_each(self._leaves(None)))
+        return hashlib.sha256(" ".join(names).encode()).hexdigest()
 
     def _partition_schema(self) -> Schema:
         return {self.spec.day: "date"}
@@ -294,7 +295,7 @@ class AppendableTable(DayTable):
         """
         self._days_of_run = {run: days}
         self._replace(rows, run, [*self._leaves(emptying), *self._added_by(run)])
-        self._update_index(lambda: self._added_by(run))
+        self._update_index(lambda: self.read_added(run))
         self._finish(run)
 
     def append_unseen(self, rows: DataFrame, run: str, keys: Sequence[str] = ()) -> None:

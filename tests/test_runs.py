@@ -168,9 +168,8 @@ def test_a_daily_merge_writes_only_the_players_who_changed(spark, tmp_path, monk
     players = user_properties_daily(spark, data_dir, str(tmp_path), [day(1), day(2), day(3)])
     assert values(players, "sessions") == [*[(1,)] * 49, (3,)]
     versions = Warehouse(spark, data_dir, str(tmp_path)).table(PLAYER_VERSIONS).read()
-    assert values(
-        versions.groupBy("changed_on").count(), "changed_on", "count"
-    ) == [(None, 49), (day(2), 1), (day(3), 1)]
+    per_day = values(versions.groupBy("changed_on").count(), "changed_on", "count")
+    assert per_day == [(None, 49), (day(2), 1), (day(3), 1)]
 
 
 def test_retention_reads_the_stored_players_and_their_days_instead_of_the_feeds(spark, small_dir, tmp_path):

@@ -162,7 +162,7 @@ def test_upsert_moves_a_row_and_rewrites_only_days_that_change(notes, rows):
 
 
 def test_an_upsert_that_fails_between_two_partitions_is_completed(spark, tmp_path, notes, rows, monkeypatch):
-    def lose_a_day(*_):
+    def lose_a_day(*_, **__):
         DayTable.replace_days(notes, rows(""), [day(1)], "crash")
         raise OSError("lost the connection")
 

@@ -26,9 +26,8 @@ def test_invitations_match_brute_force_around_two_hubs(spark):
     contacts = spark.createDataFrame(
         [(user, other) for user in circles for other in circles[user]], ["user", "contact"]
     )
-    assert values(
-        suggestions(contacts), "user_id", "suggestion_rank", "suggested_user_id", "mutual_contacts"
-    ) == expected
+    found = values(suggestions(contacts), "user_id", "suggestion_rank", "suggested_user_id", "mutual_contacts")
+    assert found == expected
 
 
 def test_games_that_go_together_come_before_merely_popular_ones(spark):
