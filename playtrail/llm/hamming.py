@@ -10,18 +10,25 @@ caller has joined those into components, only the pairs between different compon
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from functools import partial
+from itertools import accumulate, combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import key_splits, spread_join
 from playtrail.storage.scratch import materialize
 
+Items = dict[str, np.ndarray]
+"""Some items, as an array for each column. Two of them are compared by NumPy's rules of broadcasting."""
+
+_AFTER_ALL_NODES = 2**63 - 1
+_ROWS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class SignatureLayout:
@@ -45,50 +52,49 @@ class SignatureLayout:
         choices = combinations(range(self.symbols), self.symbols - self.errors)
         return [sum((1 << self.bits) - 1 << self.bits * symbol for symbol in kept) for kept in choices]
 
-    def distance(self, left: Column, right: Column) -> Column:
-        """The number of symbols in which two signatures differ."""
+    def distance(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of symbols in which signatures differ; their chunks lie along the last axis."""
         ones = sum(1 << self.bits * symbol for symbol in range(self.symbols))
         top_bits = ones << self.bits - 1
-        low_bits = top_bits - ones
-
-        def differing(change: Column) -> Column:
-            # The addition carries into the top bit of each symbol that has any lower bit set.
-            return F.bit_count((change.bitwiseAND(low_bits) + low_bits).bitwiseOR(change).bitwiseAND(top_bits))
-
-        return reduce(operator.add, (differing(left[chunk].bitwiseXOR(right[chunk])) for chunk in range(self.chunks)))
+        low_bits, change = top_bits - ones, left ^ right
+        # The addition carries into the top bit of each symbol that has any lower bit set.
+        return np.bitwise_count(((change & low_bits) + low_bits | change) & top_bits).sum(axis=-1, dtype=np.int32)
 
 
 class HammingIndex:
-    """An index of stored ``items``, which have a unique bigint ``node``, a ``signature`` and any other columns.
+    """An index of stored ``items`` with a unique bigint ``node`` and a ``signature``.
 
-    Both searches give distinct pairs of nodes ``a`` and ``b`` within the radius for which ``may_match``, a
-    function of the two items as structs, holds.
+    Any other array column of theirs has a fixed length too. Both searches give distinct pairs of nodes ``a``
+    and ``b`` within the radius that ``may_match`` does not rule out.
     """
 
-    def __init__(self, items: DataFrame, layout: SignatureLayout, may_match: Callable[[Column, Column], Column]):
+    def __init__(self, items: DataFrame, layout: SignatureLayout, may_match: Callable[[Items, Items], np.ndarray]):
         self._items = items.select("node", F.struct("*").alias("item"))
-        distance = layout.distance(F.col("item.signature"), F.col("other.signature"))
-        self._is_close = (distance <= layout.radius) & may_match(F.col("item"), F.col("other"))
+        self._are_close = partial(_are_close, layout, may_match)
         members = materialize(_shared_buckets(items, layout))
         hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
         self._spokes = materialize(spread_join(members.drop("company"), hubs, ["bucket"]).where("node != hub"))
 
     def hub_pairs(self) -> DataFrame:
         """Every member with the hubs of its buckets: at most one pair per entry of the index."""
-        pairs = self._spokes.select("node", "hub").distinct().join(self._items, "node")
+        are_close = self._are_close
+
+        @F.arrow_udf("boolean")
+        def compare_with_hub(members: pa.Array, hubs: pa.Array) -> pa.Array:
+            return pa.array(are_close(_as_items(members), _as_items(hubs)))
+
+        pairs = self._spokes.select("node", "hub").repartition("node").distinct().join(self._items, "node")
         pairs = spread_join(pairs, self._items.toDF("hub", "other"), ["hub"], measured_on=self._spokes)
-        return pairs.where(self._is_close).selectExpr("node AS a", "hub AS b")
+        return pairs.where(compare_with_hub("item", "other")).selectExpr("node AS a", "hub AS b")
 
-    def remaining_pairs(self, components: DataFrame, tile_side: int = 256) -> DataFrame:
+    def remaining_pairs(self, components: DataFrame, tile_side: int = 512) -> DataFrame:
         """All other pairs, but for those within one ``component``, which is given by ``node``.
 
         Within a bucket, the members outside its largest component meet all members. That work is cut into tiles
-        of about ``tile_side`` squared comparisons, and a pair leaves its tile only if it is close.
+        of about ``tile_side`` rows and columns, and a pair leaves its tile only if it is close.
         """
-        members = self._spokes.join(components, "node", "left").selectExpr(
-            "bucket", "node", "nvl(component, node) AS component"
-        )
-        members = materialize(members)
+        members = self._spokes.join(components, "node", "left")
+        members = members.selectExpr("bucket", "node", "nvl(component, node) AS component")
         mixed = (
             members.groupBy("bucket", "component")
             .count()
@@ -102,27 +108,54 @@ class HammingIndex:
                 f"ceil(size / {tile_side}) AS columns",
             )
         )
-        members = materialize(spread_join(members, mixed, ["bucket"]).join(self._items, "node"))
-        outsiders = members.where("component != largest").selectExpr(
-            "bucket",
-            "pmod(xxhash64(node), rows) AS row",
-            "explode(sequence(0, columns - 1)) AS column",
-            "component",
-            "item",
-        )
-        everyone = members.selectExpr(
-            "bucket",
-            "explode(sequence(0, rows - 1)) AS row",
-            "pmod(xxhash64(node), columns) AS column",
-            "nullif(component, largest) AS other_component",
-            "item AS other",
-        )
-        return (
-            outsiders.join(everyone, ["bucket", "row", "column"])
-            .where(F.coalesce(F.col("component") < F.col("other_component"), F.lit(True)) & self._is_close)
-            .selectExpr("least(item.node, other.node) AS a", "greatest(item.node, other.node) AS b")
-            .distinct()
+        tiles = (
+            spread_join(members, mixed, ["bucket"], measured_on=self._spokes)
+            .join(self._items, "node")
+            .selectExpr(
+                "bucket",
+                "item",
+                f"if(component = largest, {_AFTER_ALL_NODES}, component) AS component",
+                "if(component = largest, -1, pmod(xxhash64(node), rows)) AS row",
+                "pmod(xxhash64(node), columns) AS column",
+                "transform(sequence(0, rows - 1), each -> array(each, column)) AS down",
+                "transform(sequence(0, columns - 1), each -> array(row, each)) AS across",
+            )
+            .withColumn("tile", F.expr("explode(if(row < 0, down, array_union(down, across)))"))
+            .groupBy("bucket", "tile")
+            .agg(F.expr("collect_list(struct(item, component, tile[0] = row, tile[1] = column)) AS members"))
         )
+        pairs = tiles.select("members").mapInArrow(partial(_pairs_of_tiles, self._are_close), "a long, b long")
+        return pairs.distinct()
+
+
+def _as_items(structs: pa.StructArray) -> Items:
+    def as_array(values: pa.Array) -> np.ndarray:
+        if pa.types.is_nested(values.type):
+            return values.flatten().to_numpy().reshape(len(values), -1)
+        return values.to_numpy(zero_copy_only=False)
+
+    return dict(zip(structs.type.names, map(as_array, structs.flatten())))
+
+
+def _are_close(layout: SignatureLayout, may_match: Callable, left: Items, right: Items) -> np.ndarray:
+    return (layout.distance(left["signature"], right["signature"]) <= layout.radius) & may_match(left, right)
+
+
+def _pairs_of_tiles(are_close: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The close pairs of each tile's rows and columns. Of two components, the lesser takes the rows."""
+    for batch in batches:
+        structs, *others = batch["members"].flatten().flatten()
+        items, (components, is_row, is_column) = _as_items(structs), (each.to_numpy(False) for each in others)
+        for start, end in pairwise(accumulate(batch["members"].value_lengths().to_pylist(), initial=0)):
+            all_rows, all_columns = (start + np.flatnonzero(role[start:end]) for role in (is_row, is_column))
+            all_rows = all_rows[np.argsort(components[all_rows])]
+            for first in range(0, len(all_rows), _ROWS_AT_ONCE):
+                rows = all_rows[first : first + _ROWS_AT_ONCE, None]
+                columns = all_columns[components[all_columns] > components[rows[0]]]
+                left, right = ({name: values[at] for name, values in items.items()} for at in (rows, columns))
+                row, column = np.nonzero((components[rows] < components[columns]) & are_close(left, right))
+                if len(row):
+                    yield pa.record_batch([*np.sort([left["node"][row, 0], right["node"][column]], axis=0)], ["a", "b"])
 
 
 def _shared_buckets(items: DataFrame, layout: SignatureLayout) -> DataFrame:

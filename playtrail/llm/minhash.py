@@ -6,9 +6,7 @@ shingle has them all as its one shingle, and a text without words has the empty
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtrail.llm.buffers import mixed
-from playtrail.llm.hamming import SignatureLayout
+from playtrail.llm.hamming import Items, SignatureLayout
 
 _PARITY_WORDS = 32
 _BLOCK_SHINGLES = 1024
@@ -65,16 +63,14 @@ class Similarity:
 
         return profile_shingles(text)
 
-    def is_possible(self, left: Column, right: Column) -> Column:
+    def is_possible(self, left: Items, right: Items) -> np.ndarray:
         """False only if two profiles prove that their sets are not similar enough.
 
         Each bit of ``parities`` says whether an odd number of shingles hash to it, so every bit that differs needs
         a shingle that just one set has. This spares most near misses the comparison of their texts.
         """
-        changes = (left["parities"][word].bitwiseXOR(right["parities"][word]) for word in range(_PARITY_WORDS))
-        unshared = F.greatest(
-            reduce(operator.add, map(F.bit_count, changes)), F.abs(left["n_shingles"] - right["n_shingles"])
-        )
+        changes = np.bitwise_count((left["parities"] ^ right["parities"]).view(np.uint64)).sum(axis=-1, dtype=np.int64)
+        unshared = np.maximum(changes, abs(left["n_shingles"] - right["n_shingles"]))
         return (100 + self.min_percent) * unshared <= (100 - self.min_percent) * (
             left["n_shingles"] + right["n_shingles"]
         )
