@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.llm.components import stars
 from playtrail.llm.documents import KEY, document_key, whole_text
 from playtrail.llm.hamming import HammingIndex
 from playtrail.llm.minhash import Similarity
-from playtrail.operators.clusters import connected_components
 from playtrail.operators.joins import spread_join
 from playtrail.storage.scratch import materialize, materialize_result
 
@@ -55,16 +55,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _linked_classes(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``node`` of every class that has a link, with the first class of its component as ``keeper``."""
+    """The ``node`` of every class but the first of its component, which is its ``keeper``."""
     index = HammingIndex(
         classes.select("node", "n_shingles", "signature", "parities"), similarity.layout, similarity.is_possible
     )
-    hub_pairs = materialize(index.hub_pairs())
-    components = _components(_confirmed(hub_pairs, docs, classes, similarity))
-    remaining = materialize(index.remaining_pairs(components.selectExpr("node.node", "cluster.node AS component")))
+    linked = stars(_confirmed(materialize(index.hub_pairs()), docs, classes, similarity))
+    remaining = materialize(index.remaining_pairs(linked.selectExpr("node.node", "root.node AS component")))
     if not remaining.isEmpty():
-        components = _components(_confirmed(remaining, docs, classes, similarity).union(components))
-    return components.selectExpr("node.node", "cluster AS keeper")
+        further = _confirmed(remaining, docs, classes, similarity)
+        linked = linked if further.isEmpty() else stars(further.union(linked))
+    return linked.selectExpr("node.node", "root AS keeper")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -77,8 +77,3 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, similarity
     return materialize(
         with_both.where(similarity.holds(F.col("text_a"), F.col("text_b"))).selectExpr("end_a AS a", "end_b AS b")
     )
-
-
-def _components(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return materialize(connected_components(nodes, links).select("node", "cluster"))

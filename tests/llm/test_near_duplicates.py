@@ -1,10 +1,11 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playtrail.llm.components import stars
 from playtrail.llm.hamming import HammingIndex, SignatureLayout
 from playtrail.llm.minhash import Similarity
 from playtrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -79,7 +80,7 @@ def test_the_index_finds_every_pair_within_the_radius(shuffling_spark, errors):
         [sum(symbol << 2 * at for at, symbol in enumerate(chunk)) for chunk in (row[:4], row[4:])] for row in symbols
     ]
     items = materialize(session.createDataFrame(pa.table({"node": range(120), "signature": signatures})))
-    index = HammingIndex(items, layout, lambda left, right: F.lit(True))
+    index = HammingIndex(items, layout, lambda left, right: True)
     joined = session.range(60).selectExpr("id AS node", "id div 40 * 40 AS component")
 
     def is_wanted(a, b):
@@ -102,3 +103,11 @@ def test_many_edits_of_one_original_give_pairs_in_proportion(spark):
     index = HammingIndex(materialize(items.select("node", "profile.*")), similarity.layout, similarity.is_possible)
     pairs = tuples(index.hub_pairs())
     assert {(copy, 400) for copy in range(400)} <= set(pairs) and len(pairs) < 1200
+
+
+def test_long_chains_in_any_order_become_stars(spark):
+    nodes = random.Random(3).sample(range(1_000), 1_000)
+    chains = [nodes[:700], sorted(nodes[700:])]
+    a, b = zip(*(link for chain in chains for link in pairwise(chain)), (5, 5))
+    expected = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+    assert tuples(stars(spark.createDataFrame(pa.table({"a": a, "b": b})))) == expected
