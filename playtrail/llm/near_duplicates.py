@@ -13,6 +13,7 @@ from playtrail.llm.components import stars
 from playtrail.llm.documents import KEY, document_key, whole_text
 from playtrail.llm.hamming import HammingIndex
 from playtrail.llm.minhash import Similarity
+from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.joins import spread_join
 from playtrail.storage.scratch import materialize, materialize_result
 
@@ -69,8 +70,9 @@ def _linked_classes(docs: DataFrame, classes: DataFrame, similarity: Similarity)
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose texts are near copies, with each end as a struct that sorts like its document."""
-    wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
-    texts = docs.select(*document_key(), whole_text().alias("text")).join(materialize(wanted.select(*KEY, "node")), KEY)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(classes.join(ends, "node").select(*KEY, "node"))
+    texts = narrowed_to(docs.select(*document_key(), whole_text().alias("text")), wanted, KEY).join(wanted, KEY)
     texts = materialize(texts.dropDuplicates(KEY).select("node", F.struct(*KEY, "node").alias("end"), "text"))
     with_first = spread_join(pairs, texts.toDF("a", "end_a", "text_a"), ["a"])
     with_both = spread_join(with_first, texts.toDF("b", "end_b", "text_b"), ["b"], measured_on=pairs)
