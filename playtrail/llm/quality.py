@@ -5,7 +5,7 @@ A word is a run of characters other than ASCII white space. A null or empty text
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,31 +53,32 @@ def duplicate_line_count(text: Column) -> Column:
 
 
 def repeated_word_count(text_words: Column, size: int = 3) -> Column:
-    """The words inside any window of ``size`` words that the text holds more than once."""
+    """The words inside any window of ``size`` words that the text holds more than once.
 
-    def windows_in_order(all_words: Column) -> Column:
-        # Sorting brings equal windows together; the hash in front spares most comparisons the words.
-        count = F.size(all_words) - size + 1
-        windows = F.arrays_zip(*(F.slice(all_words, first + 1, count) for first in range(size)))
-        placed = F.transform(
-            windows, lambda window, at: F.struct(F.hash(window), window.alias("window"), at.alias("at"))
-        )
-        return F.sort_array(placed)
+    Sorting brings equal windows together. Plain numbers sort far faster than words, so each window is first a hash
+    and a position in one bigint, and only those whose hash repeats are sorted by their words.
+    """
 
-    def covered(windows: Column) -> Column:
-        def equals_neighbour(entry: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1)["window"], F.get(windows, at + 1)["window"]
-            return (entry["window"] == before) | (entry["window"] == after)
+    def of_words(all_words: Column) -> Column:
+        def window(start: Column) -> list[Column]:
+            return [F.get(all_words, start + step if step else start) for step in range(size)]
+
+        def packed(start: Column) -> Column:
+            return F.shiftleft(F.hash(*window(start)).cast("bigint"), 32) + start
+
+        def spelled_out(key: Column) -> Column:
+            start = key.bitwiseAND(2**31 - 1).cast("int")
+            return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-        return let(F.sort_array(F.filter(windows, equals_neighbour)["at"]), total_reach)
+        keys = F.transform(F.sequence(F.lit(0), F.size(all_words) - size), packed)
+        suspects = F.transform(_repeated(keys, lambda key: F.shiftright(key, 32)), spelled_out)
+        starts = F.sort_array(_repeated(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(F.size(all_words) > size, let(starts, total_reach)).otherwise(0)
 
     def total_reach(starts: Column) -> Column:
         reaches = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(size)))
         return F.aggregate(reaches, F.lit(0), lambda total, reach: total + reach)
 
-    def of_words(all_words: Column) -> Column:
-        return F.when(F.size(all_words) > size, let(windows_in_order(all_words), covered)).otherwise(0)
-
     return let(text_words, of_words).cast("bigint")
 
 
@@ -105,6 +106,19 @@ def _characters(text: Column, character_class: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("bigint")
 
 
+def _repeated(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose ``leading_part``, which decides their order, is also that of another item."""
+
+    def of_sorted(in_order: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(in_order, at + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(items), of_sorted)
+
+
 def _duplicates(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
