@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.sizes import fits_broadcast
 from playtrail.storage.scratch import materialize
 
 # A filter is broadcast as at most this many rows of two bigints. With this many keys, it lets about 1% of the
@@ -35,7 +36,9 @@ def narrowed_to(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"pmod({hashed}, {_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in _BIT_PLACES)
-    filters = wanted.selectExpr(f"approx_count_distinct({hashed}, 0.1)").first()[0] // _KEYS_PER_FILTER + 1
+    # Keys from an input that could itself be broadcast fit one filter without being counted.
+    count = 0 if fits_broadcast(wanted) else wanted.selectExpr(f"approx_count_distinct({hashed}, 0.1)").first()[0]
+    filters = count // _KEYS_PER_FILTER + 1
     if filters > _MAX_FILTERS:
         _log.warning("too many values of %s to filter by; all rows will be shuffled", ", ".join(keys))
         return history

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from playtrail.marts.instances import SOCIAL_SESSION, social_instances, with_pla
 from playtrail.marts.merged_sessions import MERGE_STATE, MERGED_SESSIONS, mergeable_properties, revise_sessions
 from playtrail.marts.players import (
     COHORT,
+    COHORT_AGES,
     COHORT_RETENTION,
     PLAYER,
     PLAYER_DAYS,
@@ -39,12 +40,14 @@ from playtrail.marts.players import (
 from playtrail.marts.properties import once_per_session
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.bloom import narrowed_to
+from playtrail.operators.counts import compare_rows
 from playtrail.operators.joins import matching, spread_join, unseen
 from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.steps import Run, Step, run_each_day
 from playtrail.sources.schemas import parse_schema
+from playtrail.sources.scope import day_range, on_days
 from playtrail.storage.scratch import materialize
-from playtrail.storage.tables import TableSpec
+from playtrail.storage.tables import TableSpec, distinct_days
 
 STABLE_CREATORS = replace(SESSION_CREATORS, name="session_creators_stable", indexed_by=SOCIAL_SESSION)
 MERGED_RETENTION = replace(
@@ -161,20 +164,38 @@ def _replace_player_days(house: Warehouse, run: Run) -> None:
     house.table(PLAYER_DAYS).replace_days(player_days(house.play_events(run.days)), run.days, run.name)
 
 
-def _players_in_scope(house: Warehouse) -> DataFrame:
-    versions = house.table(PLAYER_VERSIONS).read()
-    return current_players(versions.where(F.isnull("changed_on") | house.scope.admits("changed_on")))
+def _versions_in_scope(house: Warehouse) -> DataFrame:
+    return house.table(PLAYER_VERSIONS).read().where(F.isnull("changed_on") | house.scope.admits("changed_on"))
 
 
 def _all_retention(house: Warehouse) -> DataFrame:
-    return _undated(retention_of_cohorts(_players_in_scope(house), house.player_days()), "changed_on")
+    return _undated(retention_of_cohorts(current_players(_versions_in_scope(house)), house.player_days()), "changed_on")
 
 
 def _merge_retention(house: Warehouse, run: Run) -> None:
-    table, columns = house.table(MERGED_RETENTION), list(COHORT_RETENTION.schema)
-    after = materialize(retention_of_cohorts(_players_in_scope(house), house.player_days()))
-    changed = unseen(after, table.read(), columns).withColumn("changed_on", F.lit(run.last_day))
-    table.upsert(unseen(table.read(), after, columns), changed, [*COHORT, "age"], run.name)
+    """Count the cohorts of the days that can have changed again, from just the player days that they need."""
+    table, activity = house.table(MERGED_RETENTION), house.table(PLAYER_DAYS)
+    days = [] if activity.read(run.days).isEmpty() else _changing_cohort_days(house, run)
+    in_cohorts, versions = on_days("acquisition_date", days), _versions_in_scope(house)
+    players = current_players(narrowed_to(versions, versions.where(in_cohorts), PLAYER)).where(in_cohorts)
+    needed = {min(day + timedelta(age), run.last_day) for day in days for age in COHORT_AGES} | {run.last_day}
+    before, after = table.read(days), materialize(retention_of_cohorts(players, activity.read(needed)))
+    columns = list(COHORT_RETENTION.schema)
+    changed = unseen(after, before, columns).withColumn("changed_on", F.lit(run.last_day))
+    table.upsert(unseen(before, after, columns), changed, [*COHORT, "age"], run.name)
+
+
+def _changing_cohort_days(house: Warehouse, run: Run) -> list[date]:
+    """The acquisition dates of the cohorts that reach a new age, or that a player joins or leaves."""
+    changed = house.table(PLAYER_VERSIONS).read(run.days).select("user_id", *COHORT)
+    earlier = current_players(_versions_before(house, run, changed)).select(*changed.columns)
+    moves = compare_rows(earlier, changed, "acquisition_date").where("only_left + only_right > 0")
+    moved = {date.fromisoformat(day) for day in distinct_days(moves, "acquisition_date") if day}
+
+    stored = house.table(MERGED_RETENTION).read()
+    counted_up_to = min(stored.agg(F.max(F.date_add("acquisition_date", "age"))).first()[0] or run.eve, run.eve)
+    new_days = day_range(counted_up_to, run.last_day)[1:]
+    return sorted(moved | {day - timedelta(age) for day in new_days for age in COHORT_AGES})
 
 
 def _add_instances(house: Warehouse, run: Run) -> None:
@@ -210,7 +231,7 @@ _PLAYERS = Step(PLAYER_VERSIONS, _all_players, _merge_players)
 _PLAYER_DAYS = Step(
     PLAYER_DAYS, lambda house: player_days(house.play_events()), _replace_player_days, needs_every_day=True
 )
-_RETENTION = Step(MERGED_RETENTION, _all_retention, _merge_retention)
+_RETENTION = Step(MERGED_RETENTION, _all_retention, _merge_retention, needs_every_day=True)
 _CREATORS = Step(
     STABLE_CREATORS,
     lambda house: with_merged_details(house, _openers_of(house)),

@@ -1,6 +1,7 @@
 """Runs against a lasting warehouse: repeats, failures, and what they must leave alone."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -184,6 +185,18 @@ def test_retention_reads_the_stored_players_and_their_days_instead_of_the_feeds(
     assert tables_read() == {"user_properties", "player_days"}
 
 
+def test_daily_retention_follows_late_rows_and_silent_days_without_reading_old_activity(spark, tmp_path):
+    old = datetime(2022, 1, 5, tzinfo=UTC)
+    rows = [play(old, user_id=7, play_session_id="old"), play(at(1)), play(at(1), user_id=3, play_session_id="p3")]
+    data_dir = write_tables(tmp_path / "raw", play_feed_1=[*rows, play(at(1, "08:00"), user_id=2, date=day(3))])
+    JOBS["retention_daily_run"](spark, data_dir, str(tmp_path), [day(1)])
+    for file in data_files(tmp_path, f"player_days/date={old.date()}"):
+        file.write_text("made-up damage")
+    stored = JOBS["retention_daily_run"](spark, data_dir, str(tmp_path), [day(2), day(3)])
+    april = values(stored.where("month(acquisition_date) = 4"), "acquisition_date", "age", "cohort_size", "changed_on")
+    assert april == [*((day(1), age, 1, day(3)) for age in range(3)), (day(3), 0, 1, day(3))]
+
+
 def test_erasure_deletes_own_rows_masks_the_creator_and_spares_other_days(spark, small_dir, tmp_path):
     run_marts(spark, small_dir, str(tmp_path / "marts"), Mode.FULL)
     untouched = data_files(tmp_path / "marts", f"social_instances/date={day(2)}/**")
