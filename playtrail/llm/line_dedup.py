@@ -98,7 +98,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
     line = F.col("line.text")
     worded = F.filter(numbered, lambda each: each["text"] != "")
-    return docs.select(*document_key(), F.posexplode(worded).alias("place", "line")).select(
+    # The key comes first: beside the explode, Spark would hash the whole text again for every line.
+    keyed = docs.select(*document_key(), "text")
+    return keyed.select(*KEY, F.posexplode(worded).alias("place", "line")).select(
         *KEY,
         "place",
         "line.number",
