@@ -73,7 +73,9 @@ class HammingIndex:
         self._are_close = partial(_are_close, layout, may_match)
         members = materialize(_shared_buckets(items, layout))
         hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-        self._spokes = materialize(spread_join(members.drop("company"), hubs, ["bucket"]).where("node != hub"))
+        spokes = spread_join(members.drop("company"), hubs, ["bucket"]).where("node != hub")
+        self._spokes = materialize(spokes.groupBy("node", "hub").agg(F.collect_list("bucket").alias("buckets")))
+        self._buckets_per_item = layout.chunks * len(layout.masks())
 
     def hub_pairs(self) -> DataFrame:
         """Every member with the hubs of its buckets: at most one pair per entry of the index."""
@@ -83,7 +85,7 @@ class HammingIndex:
         def compare_with_hub(members: pa.Array, hubs: pa.Array) -> pa.Array:
             return pa.array(are_close(_as_items(members), _as_items(hubs)))
 
-        pairs = self._spokes.select("node", "hub").repartition("node").distinct().join(self._items, "node")
+        pairs = self._spokes.select("node", "hub").join(self._items, "node")
         pairs = spread_join(pairs, self._items.toDF("hub", "other"), ["hub"], measured_on=self._spokes)
         return pairs.where(compare_with_hub("item", "other")).selectExpr("node AS a", "hub AS b")
 
@@ -93,8 +95,8 @@ class HammingIndex:
         Within a bucket, the members outside its largest component meet all members. That work is cut into tiles
         of about ``tile_side`` rows and columns, and a pair leaves its tile only if it is close.
         """
-        members = self._spokes.join(components, "node", "left")
-        members = members.selectExpr("bucket", "node", "nvl(component, node) AS component")
+        members = self._merged_buckets().join(components, "node", "left")
+        members = materialize(members.selectExpr("bucket", "node", "nvl(component, node) AS component"))
         mixed = (
             members.groupBy("bucket", "component")
             .count()
@@ -109,7 +111,7 @@ class HammingIndex:
             )
         )
         tiles = (
-            spread_join(members, mixed, ["bucket"], measured_on=self._spokes)
+            spread_join(members, mixed, ["bucket"])
             .join(self._items, "node")
             .selectExpr(
                 "bucket",
@@ -127,6 +129,16 @@ class HammingIndex:
         pairs = tiles.select("members").mapInArrow(partial(_pairs_of_tiles, self._are_close), "a long, b long")
         return pairs.distinct()
 
+    def _merged_buckets(self) -> DataFrame:
+        """Each ``bucket`` and ``node`` but for the hubs, with the buckets of a hub as one where they mostly coincide.
+
+        Similar items meet in dozens of buckets, and would be compared in each. The union of n buckets has fewer
+        pairs than they have together once its members are in the square root of n of them on average.
+        """
+        overlaps = self._spokes.groupBy("hub").agg(F.avg(F.size("buckets")).alias("overlap"))
+        buckets = f"if(overlap * overlap >= {self._buckets_per_item}, array(xxhash64(hub)), buckets)"
+        return spread_join(self._spokes, overlaps, ["hub"]).selectExpr(f"explode({buckets}) AS bucket", "node")
+
 
 def _as_items(structs: pa.StructArray) -> Items:
     def as_array(values: pa.Array) -> np.ndarray:
