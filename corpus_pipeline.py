@@ -20,15 +20,15 @@ from playtrail.llm.documents import read_table
 from playtrail.llm.line_dedup import remove_repeated_lines
 from playtrail.llm.near_duplicates import drop_near_duplicates
 from playtrail.llm.packing import assemble_sequences
-from playtrail.llm.quality import drop_low_quality
-from playtrail.llm.queries import SEQUENCE_LENGTH, training_pieces
+from playtrail.llm.quality import BASE_RULES, drop_low_quality
+from playtrail.llm.queries import SEQUENCE_LENGTH, content_rules, training_pieces
 from playtrail.session import build_session
 from playtrail.storage.scratch import materialize_steps
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows stay."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, BASE_RULES + content_rules(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and write it as padded training sequences.")
-    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("data_dir", help="folder with documents.parquet, benchmark.parquet and any labels.parquet")
     parser.add_argument("output_dir", help="new folder for the sequences")
     parser.add_argument("--pad-id", type=int, default=0, help="token id that fills the last sequence")
     options = parser.parse_args()

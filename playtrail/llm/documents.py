@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.storage.locations import Location
+
 # The names of the columns of :func:`document_key`.
 KEY = ["id", "digest"]
 
@@ -16,6 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def whole_text() -> Column:
     """The text, empty for null, with a replacement character for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))

@@ -5,13 +5,14 @@ A word is a run of characters other than ASCII white space. A null or empty text
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.arrays import let
 from playtrail.llm.cascade import Cascade, Rule
+from playtrail.llm.insults import insult_count
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -19,12 +20,6 @@ MAX_REPEATED_PERCENT = 50
 # Characters of markup and decoration that prose hardly uses.
 SYMBOLS = "#*$%&|<>"
 
-# Common English insults.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum scumbag "
-    "stupid trash worthless"
-).split()
-
 
 def words(text: Column) -> Column:
     return F.array_remove(F.split(_with_plain_blanks(text), " "), "")
@@ -127,10 +122,6 @@ def _exceeds_share_of_words(count: Column, text: Column, share: float, at_least:
     return let(count, lambda found: (found >= at_least) & (found > share * word_count(text)))
 
 
-def _insult_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(rf"(?i)(?<![a-z])(?:{'|'.join(INSULTS)})s?\b"))
-
-
 BASE_RULES = (
     Rule("few_words", lambda text: _has_few_words(word_count(text))),
     Rule(
@@ -150,10 +141,17 @@ STYLE_RULES = (
     Rule(
         "duplicate_lines", lambda text: let(worded_lines(text), lambda lines: _duplicates(lines) > 0.5 * F.size(lines))
     ),
-    Rule("insults", lambda text: _exceeds_share_of_words(_insult_count(text), text, 0.005, at_least=2)),
 )
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES) -> DataFrame:
+def abuse_rule(learned: Collection[str] = ()) -> Rule:
+    """Rejects a text with two or more insults, listed or ``learned``, that make over one in 200 of its words."""
+    return Rule("insults", lambda text: _exceeds_share_of_words(insult_count(text, learned), text, 0.005, at_least=2))
+
+
+DEFAULT_RULES = (*BASE_RULES, *STYLE_RULES, abuse_rule())
+
+
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The rows of ``docs`` that pass all ``rules``, tried in the order that a sample shows to be cheapest."""
     return Cascade.tuned(docs, rules).keep(docs)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm import quality
-from playtrail.llm.cascade import Cascade
+from playtrail.llm.cascade import Cascade, Rule
 from playtrail.llm.decontamination import Decontaminator
-from playtrail.llm.documents import read_table, whole_text
+from playtrail.llm.documents import has_table, read_table, whole_text
+from playtrail.llm.insults import learn_insults
 from playtrail.llm.language import LanguageFilters
 from playtrail.llm.line_dedup import remove_repeated_lines
 from playtrail.llm.minhash import Similarity
@@ -90,7 +91,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, and whether it passes the base rules and then the cascade of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", whole_text().alias("text"))
     text = F.col("text")
-    passes = Cascade.tuned(docs, quality.STYLE_RULES).first_rejection(text).isNull()
+    passes = Cascade.tuned(docs, content_rules(spark, data_dir)).first_rejection(text).isNull()
     return (
         docs.withColumn("words", quality.words(text))
         .withColumns(
@@ -108,6 +109,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def content_rules(spark: SparkSession, data_dir: str) -> tuple[Rule, ...]:
+    """The rules of style, and the one against abuse with the insults that ``labels`` teaches, if that table exists."""
+    learned = []
+    if has_table(spark, data_dir, "labels"):
+        learned = learn_insults(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return (*quality.STYLE_RULES, quality.abuse_rule(learned))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without later copies of repeated runs of lines, and how much of it went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars"))

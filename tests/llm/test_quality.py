@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from playtrail.llm.cascade import Cascade, Rule, cheapest_order
-from playtrail.llm.quality import BASE_RULES, STYLE_RULES, drop_low_quality
+from playtrail.llm.quality import DEFAULT_RULES, drop_low_quality
 from playtrail.llm.queries import quality_verdicts
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, numbered, prose, sample_rows, tuples, write_corpus
 
@@ -53,7 +53,7 @@ def test_measures_match_brute_force(spark, samples, tmp_path):
 
 def test_each_rule_rejects_its_kind_of_text(spark):
     docs = documents(spark, numbered([*SPOILT.values(), None, GOOD, f"{GOOD} take out the trash"]))
-    marked = Cascade(BASE_RULES + STYLE_RULES).mark(docs)
+    marked = Cascade(DEFAULT_RULES).mark(docs)
     assert tuples(marked, "doc_id", "rejected_by") == numbered([*SPOILT, "few_words", None, None])
 
 
