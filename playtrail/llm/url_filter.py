@@ -1,18 +1,19 @@
 """Filtering URLs by listed rules and, where none fits, by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent together with the label ``block``. Those with
-enough support and confidence, and no simpler rule that is as good, become rules. An inverted index lists each
-rule under its rarest token, so a URL meets only the few rules that can fit it.
+Pattern growth, the recursion of FP-growth with its conditional bases kept as rows, finds the combinations of tokens
+that are frequent in blocked URLs. Those with enough support and confidence, and no simpler rule that is as good,
+become rules. An inverted index lists each rule under its rarest token, so a URL meets only the few rules that can
+fit it.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.documents import annotated
@@ -24,9 +25,6 @@ ALLOW, BLOCK = "allow", "block"
 # Words that mark the host of an advertising, adult, gambling or drug-selling site.
 UNWANTED_HOST_WORDS = "ads adult bets betting casino pharmacy pills poker porn slots spam viagra xxx".split()
 
-# The item that stands for the label in a transaction. No token looks like it.
-_BLOCKED = "=block"
-
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -73,32 +71,30 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.9,
     min_urls: int = 10,
-    tokens_per_url: int = 6,
 ) -> DataFrame:
     """Rules from ``url`` and ``blocked``: their ``tokens``, rarest first, their ``support`` and ``confidence``.
 
     A URL counts once, as blocked if any of its rows says so; rows with a null are ignored. A rule needs the share
-    ``min_support`` of the URLs, and at least ``min_urls``, to be blocked and hold all its tokens. Frequent sets
-    double with every token that URLs have in common, so each URL is mined with the ``tokens_per_url`` tokens that
-    alone best predict a block. That leaves at most ``2**tokens_per_url / min_support`` sets. Their support and
-    confidence are then counted on all tokens.
+    ``min_support`` of the URLs, and at least ``min_urls``, to be blocked and hold all its tokens. All tokens of a
+    URL are mined, and every rule of which no other is a part is returned, however long. The search skips only sets
+    that cannot lead to one, so its time can still double with each weak token that URLs combine freely.
     """
 
     def rules() -> DataFrame:
         urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
         urls = materialize(urls.withColumn("tokens", url_tokens(F.col("url"))))
-        total = max(urls.count(), min_urls)
-        support = max(min_support, (min_urls - 0.5) / total)
+        frequent = F.col("support") >= max(math.ceil(min_support * urls.count()), min_urls, 1)
+        confident = F.col("confidence") >= min_confidence
 
-        postings = urls.select("url", "blocked", F.explode("tokens").alias("token"))
-        frequent = materialize(_with_confidence(postings, "token").where(F.col("support") >= support * total))
-        transactions = materialize(_transactions(postings, frequent, tokens_per_url))
-        itemsets = FPGrowth(minSupport=support, numPartitions=_partitions(urls)).fit(transactions).freqItemsets
-        mined = itemsets.where(F.array_contains("items", _BLOCKED) & (F.col("freq") >= support * total))
-        candidates = materialize(_rarest_first(mined, frequent))
+        counts = F.col("blocked").cast("int").alias("support"), F.lit(1).alias("urls")
+        postings = urls.select("url", *counts, F.explode("tokens").alias("token"))
+        digest = F.bit_xor(F.xxhash64("url")).alias("digest")
+        tokens = materialize(_totals(postings, ["token"], digest).where(frequent))
+        single = tokens.where(confident).select(F.array("token").alias("tokens"), "support", "confidence")
 
-        measured = _with_confidence(_matches(urls.drop("tokens"), candidates), "tokens")
-        return _simplest(materialize(measured.where(F.col("confidence") >= min_confidence).drop("urls")))
+        items = materialize(_items(postings, tokens.where(~confident)))
+        grown = materialize(_grown_rules(_transactions(postings, items), tokens, frequent, confident))
+        return single.unionByName(_spelled_out(materialize(_simplest(grown)), items))
 
     return materialize_result(labelled.sparkSession, rules)
 
@@ -119,7 +115,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
 
     # With the page in the key, a URL that many pages share is no hot key.
     key = {"page": F.xxhash64("page_id"), "url": F.col("url")}
-    matches = _matches(pages.select(*(value.alias(name) for name, value in key.items())), mined)
+    urls = pages.select(*(value.alias(name) for name, value in key.items()))
+    matches = _matches(urls.withColumn("held", url_tokens(F.col("url"))), mined)
     best = matches.groupBy(*key).agg(
         F.max(F.struct("confidence", F.array_join("tokens", " ").alias("rule"))).alias("best")
     )
@@ -139,43 +136,82 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", number), F.lit(""))
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _totals(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Per key, the number of ``urls``, the ``support`` of the blocked ones, and its share, the ``confidence``."""
+    counts = rows.groupBy(*keys).agg(F.sum("support").alias("support"), F.sum("urls").alias("urls"), *more)
+    return counts.withColumn("confidence", F.col("support") / F.col("urls"))
+
 
+def _items(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each ``token``, the number of its ``holders``, and its ``item``: one token for all that have the same URLs."""
+    held = spread_join(postings, tokens.select("token", F.col("urls").alias("holders"), "digest"), ["token"])
+    held = held.withColumn("twin", F.min("token").over(Window.partitionBy("url", "holders", "digest")))
+    # The digest only proposes a twin. One that has as many URLs as the token, and is in all of them, is proven.
+    item = F.when(F.min("twin") == F.max("twin"), F.min("twin")).otherwise(F.col("token"))
+    return held.groupBy("token", "holders").agg(item.alias("item"))
 
-def _with_confidence(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).agg(F.count_if("blocked").alias("support"), F.count("*").alias("urls"))
-    return counts.withColumn("confidence", F.col("support") / F.col("urls"))
 
+def _transactions(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """The conditional base of the empty ``prefix``: the ``rest`` of each URL is all its items, rarest first."""
+    held = spread_join(postings, items.where(F.col("token") == F.col("item")), ["token"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+    transactions = held.groupBy("url", "support", "urls").agg(rarest_first.alias("rest"))
+    return transactions.select(F.array().cast("array<string>").alias("prefix"), "rest", "support", "urls")
 
-def _transactions(postings: DataFrame, frequent: DataFrame, tokens_per_url: int) -> DataFrame:
-    best_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    tokens = spread_join(postings, frequent, ["token"]).groupBy("url", "blocked").agg(best_first.alias("tokens"))
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    return tokens.select(F.concat(F.slice("tokens", 1, tokens_per_url), label).alias("items"))
 
+def _branches(bases: DataFrame) -> DataFrame:
+    """The conditional bases of all prefixes that are one item longer. Equal rows are merged, as in an FP-tree."""
+    steps = _totals(bases, ["prefix", "rest"]).select("*", F.posexplode("rest").alias("at", "token"))
+    longer = steps.withColumns(
+        {"prefix": F.array_append("prefix", F.col("token")), "rest": F.slice("rest", F.col("at") + 2, F.size("rest"))}
+    )
+    return _totals(longer.where(F.size("rest") > 0), ["prefix", "rest"]).drop("confidence")
 
-def _rarest_first(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
-    members = itemsets.select("items", F.explode("items").alias("token")).join(frequent, "token")
-    tokens = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
-    return members.groupBy("items").agg(tokens.alias("tokens")).select("tokens")
 
+def _grown_rules(bases: DataFrame, tokens: DataFrame, frequent: Column, confident: Column) -> DataFrame:
+    """Rules of two or more items, among them all of which no other rule is a part.
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row of ``urls`` with every rule whose tokens it holds, found through the rule's rarest token."""
-    postings = urls.withColumn("held", url_tokens(F.col("url"))).withColumn("token", F.explode("held"))
+    An item leaves the base of a prefix if the two together are rare, or are a rule already, or if every allowed URL
+    with the prefix holds the item: any rule with both is then at least as confident without the item.
+    """
+    allowed = F.col("urls") - F.col("support")
+    weak = tokens.where(~confident).withColumn("tokens", F.array("token"))
+    rules = weak.select("tokens", "support", "confidence").limit(0)
+    while not weak.isEmpty():
+        bases = materialize(_branches(bases))
+        sets = _totals(bases.withColumn("token", F.explode("rest")), ["prefix", "token"]).where(frequent)
+        prefixes = weak.select(F.col("tokens").alias("prefix"), allowed.alias("allowed_before"))
+        sets = sets.join(prefixes, "prefix").where(allowed < F.col("allowed_before"))
+        sets = materialize(sets.withColumn("tokens", F.array_append("prefix", F.col("token"))))
+        rules = rules.unionByName(sets.where(confident).select(*rules.columns))
+
+        weak = sets.where(~confident)
+        onward = weak.groupBy("prefix").agg(F.collect_list("token").alias("onward"))
+        rest = F.filter("rest", lambda token: F.array_contains("onward", token))
+        bases = spread_join(bases, onward, ["prefix"]).withColumn("rest", rest)
+    return rules
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule of items once for every choice of one token per item, with the ``tokens`` rarest first."""
+    members = items.groupBy("item").agg(F.collect_list(F.struct("holders", "token")).alias("members"))
+    choices = rules.withColumn("item", F.explode("tokens"))
+    choices = spread_join(choices, members, ["item"]).groupBy(*rules.columns).agg(F.collect_list("members").alias("of"))
+    places = [f"token_{at}" for at in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)]
+    for at, place in enumerate(places):
+        choices = choices.withColumn(place, F.explode_outer(F.get("of", at)))
+    tokens = F.sort_array(F.array_compact(F.array(*places)))["token"]
+    return choices.select(tokens.alias("tokens"), "support", "confidence")
+
+
+def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each of ``rows`` with every rule whose tokens are all in its ``held``, found through the rule's rarest token."""
+    postings = rows.withColumn("token", F.explode("held"))
     index = rules.withColumn("token", F.col("tokens")[0])
-    # The bound on mined sets is what allows this broadcast.
-    return postings.join(F.broadcast(index), "token").where(F.size(F.array_except("tokens", "held")) == 0)
+    return spread_join(postings, index, ["token"]).where(F.size(F.array_except("tokens", "held")) == 0)
 
 
 def _simplest(rules: DataFrame) -> DataFrame:
     """The rules of which no other rule is a part; the rest could block nothing further."""
-    parts = F.expr(
-        "transform(sequence(0, shiftleft(1, size(tokens)) - 2),"
-        " subset -> filter(tokens, (token, at) -> getbit(subset, at) = 1))"
-    )
-    redundant = rules.select("tokens", F.explode(parts).alias("part")).join(
-        rules.select(F.col("tokens").alias("part")), "part"
-    )
-    return rules.join(redundant, "tokens", "left_anti")
+    parts = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.size("tokens") < F.size("held"))
+    return rules.join(parts.select(F.col("held").alias("tokens")), "tokens", "left_anti")

@@ -1,5 +1,9 @@
 """All addresses here are made up."""
 
+import random
+from collections import Counter
+from itertools import combinations, product
+
 import pyarrow as pa
 import pytest
 
@@ -26,6 +30,33 @@ LISTED = {
     None: ("", "", None, "allow"),
 }
 
+WORDS = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+
+
+def labelled_paths(spark, paths):
+    """One URL for each pair of path words and label."""
+    urls = [f"x:///{'/'.join(words)}/{at}" for at, (words, _) in enumerate(paths)]
+    return spark.createDataFrame(pa.table({"url": urls, "blocked": [blocked for _, blocked in paths]}))
+
+
+def path_rule(words, support, confidence):
+    return [f"path:{word}" for word in words], support, confidence
+
+
+def rules_by_brute_force(paths, min_urls, min_confidence):
+    urls, support = Counter(), Counter()
+    for words, blocked in paths:
+        parts = [frozenset(part) for size in range(len(words)) for part in combinations(words, size + 1)]
+        urls.update(parts)
+        support.update(parts if blocked else [])
+    good = [part for part, count in support.items() if count >= min_urls and count / urls[part] >= min_confidence]
+    rarity = {word: (count, word) for (word, *others), count in urls.items() if not others}
+    return sorted(
+        path_rule(sorted(part, key=rarity.get), support[part], support[part] / urls[part])
+        for part in good
+        if not any(other < part for other in good)
+    )
+
 
 @pytest.fixture(scope="module")
 def mined(spark):
@@ -69,11 +100,49 @@ def test_mined_rules_judge_unseen_urls_that_no_listed_rule_fits(spark, mined):
 
 
 def test_urls_with_many_tokens_in_common_do_not_flood_the_mining(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    path = "/".join(WORDS)
     labelled = spark.range(40).selectExpr(
         f"concat('x://h/', if(id < 20, '{path}', ''), id) AS url", "id < 20 AS blocked"
     )
-    assert [len(tokens) for tokens, *_ in tuples(mine_rules(labelled))] == [1] * 6
+    assert tuples(mine_rules(labelled)) == [path_rule([word], 20, 1.0) for word in WORDS]
+
+
+def test_a_pair_of_weak_tokens_is_found_inside_long_urls(spark):
+    paths = [([*WORDS, "free", "prize"], True)] * 20 + [(["free"], False), (["prize"], False)] * 30
+    rules = mine_rules(labelled_paths(spark, paths))
+    expected = [path_rule(words, 20, 1.0) for words in [*combinations(WORDS, 1), ("free", "prize")]]
+    assert sorted(tuples(rules)) == sorted(expected)
+    pages = spark.createDataFrame(as_table("pages", numbered(["x://new/prize/free", "x://new/free"])))
+    assert tuples(judge_urls(pages, [], rules), "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
+def test_many_weak_tokens_in_common_give_all_their_pairs(spark):
+    paths = [(WORDS, True)] * 20 + [([word], False) for word in WORDS] * 5
+    rules = mine_rules(labelled_paths(spark, paths))
+    assert sorted(tuples(rules)) == [path_rule(pair, 20, 1.0) for pair in combinations(WORDS, 2)]
+
+
+def test_tokens_that_always_come_together_each_get_their_rules(spark):
+    groups = WORDS[:20], WORDS[20:30], WORDS[30:33]
+    paths = [(WORDS[:33], True)] * 20 + [(one + other, False) for one, other in combinations(groups, 2)] * 5
+    rules = mine_rules(labelled_paths(spark, paths))
+    assert sorted(tuples(rules)) == [path_rule(words, 20, 1.0) for words in product(*groups)]
+
+
+def test_a_rule_holds_as_many_tokens_as_it_needs(spark):
+    paths = [(WORDS[:8], True)] * 20 + [(words, False) for words in combinations(WORDS[:8], 7)] * 5
+    assert tuples(mine_rules(labelled_paths(spark, paths))) == [path_rule(WORDS[:8], 20, 1.0)]
+
+
+@pytest.mark.parametrize("seed, min_confidence", [(1, 0.9), (2, 0.7)])
+def test_mined_rules_equal_a_brute_force(shuffling_spark, seed, min_confidence):
+    draw = random.Random(seed)
+    groups = [WORDS[:2], WORDS[2:4], *combinations(WORDS[4:11], 1)]
+    held = [[word for group in groups if draw.random() < 0.65 for word in group] for _ in range(200)]
+    paths = [(words, draw.random() < (0.95 if len(words) > 7 else 0.3)) for words in held]
+    expected = rules_by_brute_force(paths, 10, min_confidence)
+    rules = mine_rules(labelled_paths(shuffling_spark, paths), min_confidence=min_confidence)
+    assert expected and sorted(tuples(rules)) == expected
 
 
 def test_pages_take_the_label_of_their_document_or_host(spark):
