@@ -16,6 +16,7 @@ from playtrail.marts.warehouse import Warehouse
 from playtrail.plans.steps import PROPERTIES
 from playtrail.sources.feeds import RawStreams
 from playtrail.storage.scratch import materialize
+from playtrail.storage.splits import small_splits
 from playtrail.storage.tables import TableSpec, distinct_days
 from playtrail.streaming.runner import keep_current
 
@@ -29,6 +30,7 @@ LIVE_MESSAGES = TableSpec(
     {**_MESSAGE, "event_date": "date", **dict.fromkeys(_MESSAGE_HASH, "bigint")},
     day="event_date",
     appendable=True,
+    in_day_order=True,
 )
 
 
@@ -60,6 +62,7 @@ def stream_feed_ingest(
 
     The table is its own memory. A redelivery has its original's time, so a batch is compared only
     with the stored days that its own times fall on, and of those it reads just a 128-bit hash of each message.
+    A message whose hash comes only once goes from its feed to the table without a shuffle.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).table(LIVE_MESSAGES)
     deliveries = RawStreams(spark, data_dir).play_events().withColumn("event_date", utc_day("time"))
@@ -67,7 +70,8 @@ def stream_feed_ingest(
     content = [*_MESSAGE, *map(F.isnull, _MESSAGE)]
     hashes = {name: F.xxhash64(F.lit(name), *content) for name in _MESSAGE_HASH}
     messages = deliveries.withColumns(hashes).select(*LIVE_MESSAGES.schema)
-    return keep_current(table, messages, partial(table.append_unseen, keys=_MESSAGE_HASH), interval).drop(*hashes)
+    with small_splits(spark):
+        return keep_current(table, messages, partial(table.append_unseen, keys=_MESSAGE_HASH), interval).drop(*hashes)
 
 
 def stream_session_properties(
