@@ -7,7 +7,9 @@ first user and entry point were seen, and the greatest values before they were l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playtrail.functions.text import surrogate_key
 from playtrail.marts.properties import (
     PROPERTIES_KEY,
     SESSION_PROPERTIES,
@@ -38,6 +40,11 @@ def mergeable_properties(events: DataFrame) -> DataFrame:
     return _spelled_out(session_summaries(events))
 
 
+def first_channel_rows(merged: DataFrame) -> DataFrame:
+    """One row per session, without a shuffle: merges keep its channels alike, and the first is one of them."""
+    return merged.where(F.col("id") == surrogate_key("play_session_id", "first_channel")).drop("id")
+
+
 def revise_sessions(table: DayTable, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows of the sessions that ``events`` touch, and the rows that take their place.
 

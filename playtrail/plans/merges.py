@@ -22,7 +22,13 @@ from playtrail.marts.arrivals import (
 )
 from playtrail.marts.creators import SESSION_CREATORS, openers
 from playtrail.marts.instances import SOCIAL_SESSION, social_instances, with_plausible_date
-from playtrail.marts.merged_sessions import MERGE_STATE, MERGED_SESSIONS, mergeable_properties, revise_sessions
+from playtrail.marts.merged_sessions import (
+    MERGE_STATE,
+    MERGED_SESSIONS,
+    first_channel_rows,
+    mergeable_properties,
+    revise_sessions,
+)
 from playtrail.marts.players import (
     COHORT,
     COHORT_AGES,
@@ -37,11 +43,10 @@ from playtrail.marts.players import (
     retention_of_cohorts,
     user_properties,
 )
-from playtrail.marts.properties import once_per_session
 from playtrail.marts.warehouse import Warehouse
 from playtrail.operators.bloom import narrowed_to
 from playtrail.operators.counts import compare_rows
-from playtrail.operators.joins import matching, spread_join, unseen
+from playtrail.operators.joins import matching, unseen
 from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.steps import Run, Step, run_each_day
 from playtrail.sources.schemas import parse_schema
@@ -127,9 +132,11 @@ def _merge_sessions(house: Warehouse, run: Run) -> None:
 def _players(house: Warehouse, among: DataFrame | None = None) -> DataFrame:
     """User properties from the merged sessions, of all players or of those in ``among``."""
     owned = player_sessions(house.table(MERGED_SESSIONS).read().where("play_session_id IS NOT NULL"))
-    if among is not None:
-        owned = spread_join(narrowed_to(owned, among, PLAYER), among, PLAYER, "left_semi")
-    return user_properties(once_per_session(owned))
+    if among is None:
+        return user_properties(first_channel_rows(owned))
+    # Sessions are summed up before the exact join, which a player thus enters as one row however much they play.
+    players = user_properties(first_channel_rows(narrowed_to(owned, among, PLAYER)))
+    return players.join(among.select(*PLAYER).distinct(), list(PLAYER))
 
 
 def _all_players(house: Warehouse) -> DataFrame:
@@ -146,8 +153,11 @@ def _merge_players(house: Warehouse, run: Run) -> None:
 
     # Without a log that reaches back to this table's last run, anybody may have changed.
     touched = log.read([run.last_day]) if log.has_finished(run.name) and table.runs.has_applied(run.eve) else None
-    before = materialize(current_players(_versions_before(house, run, touched)))
-    after = materialize(_players(house, touched))
+    before, after = side_by_side(
+        house.spark,
+        lambda: materialize(current_players(_versions_before(house, run, touched))),
+        lambda: materialize(_players(house, touched)),
+    )
     changed = unseen(after, before, list(USER_PROPERTIES.schema)).withColumn("is_deleted", F.lit(False))
     gone = unseen(before, after, PLAYER).select(*PLAYER, F.lit(True).alias("is_deleted"))
     versions = changed.unionByName(gone, allowMissingColumns=True).withColumn("changed_on", F.lit(run.last_day))

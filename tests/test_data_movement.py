@@ -8,11 +8,19 @@ import pytest
 
 from playtrail.jobs import JOBS
 from playtrail.operators import bloom
+from playtrail.sources.schemas import parse_schema
+from playtrail.storage.locations import Location
 from playtrail.storage.splits import small_splits
+from playtrail.storage.tables import TableSpec
 from tests.comparing import values
 from tests.telemetry import at, day, play, write_tables
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+NUMBERS = TableSpec("numbers", parse_schema("day date, key bigint"), day="day", indexed_by=("key",))
+
+
+def numbers(spark, start, end):
+    return spark.range(start, end, numPartitions=1).selectExpr(f"DATE '{day(1)}' AS day", "id AS key")
 
 
 def per_file(folder, column):
@@ -52,3 +60,17 @@ def test_the_split_size_is_only_lowered_and_comes_back_after_a_failure(spark, ow
         assert session.conf.get(SPLIT_SETTING) == inside
         raise ZeroDivisionError
     assert session.conf.get(SPLIT_SETTING) == own
+
+
+def test_an_upsert_copies_the_other_rows_of_a_day_without_a_shuffle(shuffling_spark, tmp_path):
+    table = NUMBERS.open(Location(shuffling_spark, tmp_path))
+    table.overwrite(numbers(shuffling_spark, 0, 100))
+    table.upsert(numbers(shuffling_spark, 0, 2), numbers(shuffling_spark, 500, 501), ["key"], "run")
+    assert sorted(per_file(table.location.path, "key")) == [list(range(2, 100)), [500]]
+
+
+def test_a_merged_session_counts_once_whichever_channel_turns_out_to_be_its_first(shuffling_spark, tmp_path):
+    late = [play(at(1, "08:00"), channel=None, date=day(2)), play(at(2), channel="")]
+    data_dir = write_tables(tmp_path, play_feed_1=[play(at(1)), play(at(1), channel="web"), *late])
+    players = JOBS["user_properties_daily"](shuffling_spark, data_dir, days=[day(1), day(2)])
+    assert values(players, "sessions", "first_channel", "changed_on") == [(1, None, day(2))]
