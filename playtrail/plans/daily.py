@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from playtrail.marts.arrivals import interactions_so_far
 from playtrail.marts.metrics import campaign_metrics
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.merges import INSTANCES_SO_FAR, OPENERS_SO_FAR, SESSIONS
 from playtrail.plans.steps import CREATORS, INSTANCES, INTERACTIONS, METRICS, PROPERTIES, Run, in_order, run_each_day
+from playtrail.storage.scratch import materialize
 
 # The stored inputs of the last two jobs. Each day is merged into them, so none may be left out.
 _INPUTS_SO_FAR = ((SESSIONS, INSTANCES_SO_FAR), (OPENERS_SO_FAR,))
@@ -82,7 +84,11 @@ def _replace_interactions(house: Warehouse, run: Run) -> None:
 
 
 def _metrics_so_far(house: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
-    return campaign_metrics(interactions_so_far(house, days), house.labels())
+    # The metrics read the interactions twice: to find heavy creators, and to count.
+    interactions, labels = materialize(interactions_so_far(house, days)), house.labels()
+    if days is not None:
+        labels = narrowed_to(labels, interactions.selectExpr("session_creator AS user_id"), ["user_id"])
+    return campaign_metrics(interactions, labels)
 
 
 def _replace_metrics(house: Warehouse, run: Run) -> None:

@@ -74,3 +74,19 @@ def test_a_merged_session_counts_once_whichever_channel_turns_out_to_be_its_firs
     data_dir = write_tables(tmp_path, play_feed_1=[play(at(1)), play(at(1), channel="web"), *late])
     players = JOBS["user_properties_daily"](shuffling_spark, data_dir, days=[day(1), day(2)])
     assert values(players, "sessions", "first_channel", "changed_on") == [(1, None, day(2))]
+
+
+def test_a_lookup_drops_other_keys_before_the_join(shuffling_spark, tmp_path, capsys):
+    table = NUMBERS.open(Location(shuffling_spark, tmp_path))
+    table.overwrite(numbers(shuffling_spark, 0, 100))
+    found = table.read_matching(numbers(shuffling_spark, 98, 102))
+    found.explain()
+    above_the_scan = capsys.readouterr().out.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_scan.rpartition("Exchange")[2]
+    assert values(found, "key") == [(98,), (99,)]
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, tmp_path):
+    table = TableSpec("ids", parse_schema("day date, id string"), day="day").open(Location(spark, tmp_path))
+    table.overwrite(numbers(spark, 0, 5000).selectExpr("day", "md5(string(key)) AS id"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 20
