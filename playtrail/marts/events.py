@@ -26,7 +26,9 @@ _SESSION_COLUMNS = parse_schema(
     """acquisition_date date, first_user_id string, first_country_code string, first_entry_point string,
     session_ab_test string, session_ab_group string, micros_in_session bigint"""
 )
-ENRICHED_EVENTS = TableSpec("events_enriched", {**EVENT_COLUMNS, **_SESSION_COLUMNS}, day="date")
+
+# The join spreads the events evenly already, and shuffling them again by day would move as much once more.
+ENRICHED_EVENTS = TableSpec("events_enriched", {**EVENT_COLUMNS, **_SESSION_COLUMNS}, day="date", regrouped=False)
 
 
 def enrich(events: DataFrame, properties: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.marts.events import ENRICHED_EVENTS, PLAY_EVENTS, enrich
 from playtrail.marts.properties import SESSION_PROPERTIES, session_properties
 from playtrail.marts.warehouse import Warehouse
+from playtrail.operators.bloom import narrowed_to
 from playtrail.plans.calendar import DEFAULT_DAYS
 from playtrail.plans.steps import PROPERTIES, Run, Step, insert_unseen_sessions, run_each_day
 
@@ -38,7 +39,7 @@ def staging_daily_run(
 def enrich_days(house: Warehouse, run: Run, events: DataFrame) -> None:
     """Replace the run's days of the enriched events, reading only the days of properties that their sessions have."""
     properties = house.table(SESSION_PROPERTIES)
-    rows = enrich(events, properties.read(properties.days_holding(events)))
+    rows = enrich(events, narrowed_to(properties.read(properties.days_holding(events)), events, ["id"]))
     house.table(ENRICHED_EVENTS).replace_days(rows, run.days, run.name)
 
 

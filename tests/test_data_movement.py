@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtrail.jobs import JOBS
+from playtrail.marts.events import enrich
 from playtrail.operators import bloom
+from playtrail.plans import staging
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.locations import Location
 from playtrail.storage.splits import small_splits
@@ -90,3 +92,19 @@ def test_stored_ids_take_less_room_than_their_text(spark, tmp_path):
     table = TableSpec("ids", parse_schema("day date, id string"), day="day").open(Location(spark, tmp_path))
     table.overwrite(numbers(spark, 0, 5000).selectExpr("day", "md5(string(key)) AS id"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 20
+
+
+def test_a_day_meets_only_its_own_sessions_and_is_stored_as_it_leaves_the_join(spark, tmp_path, monkeypatch):
+    offered = []
+
+    def enrich_in_two_tasks(events, properties):
+        offered.append(properties.count())
+        return enrich(events, properties).repartitionByRange(2, "play_session_id")
+
+    monkeypatch.setattr(staging, "enrich", enrich_in_two_tasks)
+    plays = [play(at(1 + number // 50), play_session_id=f"p{number % 50}") for number in range(52)]
+    data_dir = write_tables(tmp_path / "raw", play_feed_1=plays)
+    stored = staging.staging_daily_run(spark, data_dir, str(tmp_path), [day(1), day(2)])
+    assert values(stored, "acquisition_date") == [(day(1),)] * 52
+    assert offered == [50, 2]
+    assert sorted(map(len, per_file(tmp_path / "events_enriched", "event"))) == [1, 1, 25, 25]
