@@ -110,13 +110,15 @@ def test_a_day_meets_only_its_own_sessions_and_is_stored_as_it_leaves_the_join(s
     assert sorted(map(len, per_file(tmp_path / "events_enriched", "event"))) == [1, 1, 25, 25]
 
 
-def most_rows_of_a_task(spark, folder, job, table, files):
+def most_rows_of_a_task(spark, folder, job, table, files, days=None):
     """Run a job on a day of ``files`` one-row files, each of which Spark counts as 4 MB, as if on a single core."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     for build in range(files):
         data_dir = write_tables(folder / "raw", play_feed_1=[play(at(1), app_build=build)])
     JOBS[job](session, data_dir, str(folder))
+    if days:
+        JOBS[job](session, data_dir, str(folder), days)
     written = per_file(folder / table, "app_build")
     assert sorted(build for builds in written for build in builds) == list(range(files))
     return max(map(len, written))
@@ -124,3 +126,8 @@ def most_rows_of_a_task(spark, folder, job, table, files):
 
 def test_validation_sorts_a_bounded_share_of_a_feed_per_task(spark, tmp_path):
     assert most_rows_of_a_task(spark, tmp_path, "feed_validation", "validated/play_feed_1", files=12) == 4
+
+
+@pytest.mark.parametrize("days", [None, [day(1)]])
+def test_staging_sorts_a_bounded_share_of_a_feed_per_task(spark, tmp_path, days):
+    assert most_rows_of_a_task(spark, tmp_path, "play_events_staged", "play_events", files=12, days=days) == 4
