@@ -26,12 +26,15 @@ def count_distinct_where(rows: DataFrame, keys: Sequence[str], value: str, condi
     return rows.groupBy(*keys, value).agg(*masks).groupBy(*keys).agg(*counts)
 
 
-def compare_rows(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
+def compare_rows(left: DataFrame, right: DataFrame, by: str, *, few_repeats: bool = False) -> DataFrame:
     """Compare two tables as multisets of whole rows, nulls being equal, per value of column ``by``.
 
-    Returns ``by``, ``in_both``, ``only_left`` and ``only_right``.
+    Returns ``by``, ``in_both``, ``only_left`` and ``only_right``. If each table has ``few_repeats``, rows are
+    counted only after the shuffle: before it, a task would hold all that it reads and find nothing to combine.
     """
     both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    if few_repeats:
+        both = both.repartition(*left.columns)
     copies = both.groupBy(*left.columns).agg(F.expr("count_if(_left) AS _m"), F.expr("count_if(NOT _left) AS _n"))
     return copies.groupBy(by).agg(
         F.expr("sum(least(_m, _n)) AS in_both"),

@@ -67,7 +67,7 @@ def incremental_drift_audit(
     side_by_side(spark, lambda: run_each_day(daily, days_to_run), lambda: rebuild_marts(rebuilt))
     return union_all(
         [
-            compare_rows(daily.table(spec).read(), rebuilt.table(spec).read(), spec.day).selectExpr(
+            compare_rows(daily.table(spec).read(), rebuilt.table(spec).read(), spec.day, few_repeats=True).selectExpr(
                 f"'{spec.name}' AS mart",
                 f"{spec.day} AS day",
                 "in_both AS same_rows",

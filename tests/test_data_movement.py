@@ -9,6 +9,7 @@ import pytest
 from playtrail.jobs import JOBS
 from playtrail.marts.events import enrich
 from playtrail.operators import bloom
+from playtrail.operators.counts import compare_rows
 from playtrail.plans import staging
 from playtrail.sources.schemas import parse_schema
 from playtrail.storage.locations import Location
@@ -131,3 +132,12 @@ def test_validation_sorts_a_bounded_share_of_a_feed_per_task(spark, tmp_path):
 @pytest.mark.parametrize("days", [None, [day(1)]])
 def test_staging_sorts_a_bounded_share_of_a_feed_per_task(spark, tmp_path, days):
     assert most_rows_of_a_task(spark, tmp_path, "play_events_staged", "play_events", files=12, days=days) == 4
+
+
+def test_nearly_distinct_rows_are_compared_exactly_without_being_held_by_the_tasks_that_read_them(spark, capsys):
+    left = numbers(spark, 0, 10).union(numbers(spark, 9, 10))
+    differences = compare_rows(left, numbers(spark, 4, 12), "day", few_repeats=True)
+    differences.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") <= 2 and "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert values(differences, "in_both", "only_left", "only_right") == [(6, 5, 2)]
